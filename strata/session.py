@@ -3,7 +3,7 @@
 Jobs never invent machine-local scratch space.  Lineage cuts go to the
 checkpoint folder the cluster names in ``spark.checkpoint.dir``; side outputs
 (exports, reports, lake zones) go under an output root that is either set
-explicitly (``strata.output.root``) or placed next to the checkpoint folder or
+explicitly (``spark.strata.output.root``) or placed next to the checkpoint folder or
 the SQL warehouse, both of which are shared locations on a real cluster.
 """
 
@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-OUTPUT_ROOT_CONF = "strata.output.root"
+OUTPUT_ROOT_CONF = "spark.strata.output.root"
 
 
 def build_session(app_name: str = "strata", master: str | None = None,
