@@ -87,11 +87,19 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", bom: bool = False,
 def write_lines(df: DataFrame, path: str, line: Column | str,
                 order: Sequence[Column | str], single_file: bool = True,
                 compression: str | None = None) -> None:
-    """One text line per row in ``order``."""
+    """One text line per row.
+
+    With ``single_file`` the rows are globally sorted by ``order`` into one
+    file (for bounded reports).  Otherwise each output file is sorted by
+    ``order`` on its own and files follow the input's partitions, which for
+    range-generated or range-partitioned input is already the global order;
+    no extra shuffle is spent.
+    """
     line_col = F.col(line) if isinstance(line, str) else line
-    out = df.orderBy(*order).select(F.coalesce(line_col, F.lit("")).alias("value"))
     if single_file:
-        out = out.coalesce(1)
+        out = df.orderBy(*order).select(F.coalesce(line_col, F.lit("")).alias("value")).coalesce(1)
+    else:
+        out = df.sortWithinPartitions(*order).select(F.coalesce(line_col, F.lit("")).alias("value"))
     writer = out.write.mode("overwrite")
     if compression:
         writer = writer.option("compression", compression)
