@@ -78,15 +78,15 @@ def number_rows(df: DataFrame, order: OrderSpec, col: str = "rank",
     pid = F.shiftright(F.col(_ID), 33)
     local = F.col(_ID) - F.shiftleft(pid, 33)
     with_pid = ranged.withColumn(_PID, pid)
-    counts = with_pid.groupBy(_PID).agg(F.count(F.lit(1)).alias("__n"))
+    counts = with_pid.groupBy(_PID).agg(F.count(F.lit(1)).alias("__strata_n"))
     # one row per partition: a bounded table, safe to number in one task
     offsets = counts.select(
         _PID,
-        (F.sum("__n").over(Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("__offset"))
+        (F.sum("__strata_n").over(Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)))
+        .alias("__strata_off"))
     out = (with_pid.join(F.broadcast(offsets), _PID)
-           .withColumn(col, (F.coalesce(F.col("__offset"), F.lit(0)) + local + 1).cast("bigint")))
-    return out.drop(_ID, _PID, "__offset")
+           .withColumn(col, (F.coalesce(F.col("__strata_off"), F.lit(0)) + local + 1).cast("bigint")))
+    return out.drop(_ID, _PID, "__strata_off")
 
 
 def running_total(df: DataFrame, order: OrderSpec, value: str, col: str,
@@ -103,18 +103,18 @@ def running_total(df: DataFrame, order: OrderSpec, value: str, col: str,
                 .sortWithinPartitions(*order_cols)
                 .withColumn(_ID, F.monotonically_increasing_id()))
     ranged = cut_lineage(ranged).withColumn(_PID, F.shiftright(F.col(_ID), 33))
-    totals = ranged.groupBy(_PID).agg(F.sum(value).alias("__t"))
+    totals = ranged.groupBy(_PID).agg(F.sum(value).alias("__strata_t"))
     offsets = totals.select(
         _PID,
-        F.coalesce(F.sum("__t").over(
+        F.coalesce(F.sum("__strata_t").over(
             Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-        .alias("__offset"))
+        .alias("__strata_off"))
     local = F.sum(value).over(Window.partitionBy(_PID).orderBy(_ID)
                               .rowsBetween(Window.unboundedPreceding, -1))
-    out = (ranged.withColumn("__local", F.coalesce(local, F.lit(0)))
+    out = (ranged.withColumn("__strata_loc", F.coalesce(local, F.lit(0)))
            .join(F.broadcast(offsets), _PID)
-           .withColumn(col, F.col("__offset") + F.col("__local")))
-    return out.drop(_ID, _PID, "__offset", "__local")
+           .withColumn(col, F.col("__strata_off") + F.col("__strata_loc")))
+    return out.drop(_ID, _PID, "__strata_off", "__strata_loc")
 
 
 def ranked_frequency(df: DataFrame, value: Column | str, value_name: str, count_name: str,
