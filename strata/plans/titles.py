@@ -54,7 +54,11 @@ def in_studied_genres(media_type: F.Column, genres: F.Column) -> F.Column:
 
 def trusted_titles_with_cast(pages: DataFrame) -> DataFrame:
     """Trusted titles plus the winning copy's cast (used by the refined model)."""
-    w = latest_copies(pages)
+    return typed_titles(latest_copies(pages))
+
+
+def typed_titles(w: DataFrame) -> DataFrame:
+    """Studied-genre titles typed from winning copies ``(media_type, title_id, fetched_at, r)``."""
     r = F.col("r")
     is_movie = F.col("media_type") == "movie"
     date_text = F.when(is_movie, r["release_date"]).otherwise(r["first_air_date"])
