@@ -175,30 +175,33 @@ def customers_masked(transactions: DataFrame) -> DataFrame:
 
 
 def distinct_customers_approx(transactions: DataFrame, rsd: float = 0.01,
-                              exact_below: int = 200) -> DataFrame:
+                              exact_lines: int = 2000, exact_below: int = 200) -> DataFrame:
     """Approximate distinct customers per seller and month, plus exact line counts.
 
-    One aggregation pass keeps a HyperLogLog++ sketch per group (fixed size,
-    mergeable, so the hot seller costs no more than any other).  Sketches are
-    close but not exact for small groups, so groups whose estimate is below
-    ``exact_below`` are recounted exactly from their rows only.
+    A first pass counts lines per group.  Groups with few lines (at most
+    ``exact_lines``) are counted exactly from their distinct
+    (seller, month, customer) triples, which are few by construction.  Large
+    groups get a HyperLogLog++ sketch (fixed size and mergeable, so the hot
+    seller costs no more than any other); a sketch estimate under
+    ``exact_below`` is recounted exactly so small distinct counts are never
+    approximate.
     """
-    rows = transactions.select("seller_id", F.trunc("sale_date", "month").alias("month"),
-                               "customer_id")
-    est = rows.groupBy("seller_id", "month").agg(
-        F.approx_count_distinct("customer_id", rsd).alias("est"),
-        F.count(F.lit(1)).alias("lines"))
-    small = est.where(F.col("est") < exact_below).select("seller_id", "month")
+    keys = ["seller_id", "month"]
+    rows = transactions.select("seller_id", F.trunc("sale_date", "month").alias("month"), "customer_id")
+    sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("lines"))
+    big = sizes.where(F.col("lines") > exact_lines).select(*keys)
+    est = (rows.join(big, keys, "left_semi").groupBy(*keys)
+               .agg(F.approx_count_distinct("customer_id", rsd).alias("est")))
+    exact_keys = (sizes.where(F.col("lines") <= exact_lines).select(*keys)
+                  .unionByName(est.where(F.col("est") < exact_below).select(*keys)))
     exact = (rows.where(F.col("customer_id").isNotNull())
-             .join(small, ["seller_id", "month"], "left_semi")
-             .select("seller_id", "month", "customer_id").distinct()
-             .groupBy("seller_id", "month").agg(F.count(F.lit(1)).alias("exact")))
-    small_zero = small.join(exact, ["seller_id", "month"], "left")
-    out = est.join(small_zero, ["seller_id", "month"], "left")
+             .join(exact_keys, keys, "left_semi")
+             .select(*keys, "customer_id").distinct()
+             .groupBy(*keys).agg(F.count(F.lit(1)).alias("exact")))
+    out = sizes.join(est, keys, "left").join(exact, keys, "left")
+    approx = F.when(F.col("est") >= exact_below, F.col("est"))
     return out.select(
-        "seller_id", "month",
-        F.when(F.col("est") < exact_below, F.coalesce(F.col("exact"), F.lit(0)))
-         .otherwise(F.col("est")).cast("bigint").alias("customers"),
+        *keys, F.coalesce(approx, F.col("exact"), F.lit(0)).cast("bigint").alias("customers"),
         F.col("lines").cast("bigint"))
 
 
