@@ -1,7 +1,7 @@
 """Text jobs over the document corpus: word frequencies and per-document profiles.
 
-Words are maximal runs of Unicode letters, found with one regular expression
-per document on the JVM (no Python per row).  Word frequencies explode the
+Words are maximal runs of Unicode letters, found by splitting each document
+on runs of non-letters on the JVM (no Python per row).  Word frequencies explode the
 words and count them with a partially aggregated group-by, so frequent words
 are combined map-side before the shuffle.
 """
@@ -13,13 +13,17 @@ from pyspark.sql import functions as F
 
 from strata.sources.tables import read_table
 
-WORD_PATTERN = r"\p{L}+"
+NON_LETTERS = r"\P{L}+"
 
 
 def words(text: Column) -> Column:
-    """Array of the maximal runs of Unicode letters in ``text`` (empty for NULL)."""
-    return F.coalesce(F.regexp_extract_all(text, F.lit(WORD_PATTERN), F.lit(0)),
-                      F.array().cast("array<string>"))
+    """Array of the maximal runs of Unicode letters in ``text`` (empty for NULL).
+
+    Splitting on runs of non-letters is cheaper than extracting letter runs;
+    dropping the empty pieces at the ends gives the same words.
+    """
+    pieces = F.filter(F.split(text, NON_LETTERS), lambda w: w != "")
+    return F.coalesce(pieces, F.array().cast("array<string>"))
 
 
 def word_count(documents: DataFrame, min_len: int = 4) -> DataFrame:
