@@ -95,3 +95,46 @@ def ordered_list(df: DataFrame, by: Sequence[str], item: Column, order: Sequence
                                     item.alias("item")).alias("__e"))
     grouped = keyed.groupBy(*by).agg(F.sort_array(F.collect_list("__e")).alias("__l"))
     return grouped.select(*by, F.array_join(F.transform("__l", lambda e: e["item"]), sep).alias(col))
+
+
+def arg_max(df: DataFrame, value: str, order: str, by: Sequence[str] = ()) -> DataFrame:
+    """The row (per group) holding the largest ``value``; the smallest ``order`` wins ties.
+
+    A distributed arg-max: ``min`` over a struct of (-value, order, row) is
+    combined map-side, so no group is gathered into one task.  NULL values
+    are ignored.
+    """
+    rest = [c for c in df.columns if c not in by]
+    keyed = df.where(F.col(value).isNotNull()).select(
+        *by, F.struct((-F.col(value)).alias("__k0"), F.col(order).alias("__k1"),
+                      F.struct(*rest).alias("row")).alias("__s"))
+    best = keyed.groupBy(*by).agg(F.min("__s").alias("__b")) if by else keyed.agg(F.min("__s").alias("__b"))
+    return best.select(*by, "__b.row.*").where(F.col(value).isNotNull())
+
+
+def summary_stats(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
+    """Min, max, mean and exact median (mean of the two middle values for even counts)."""
+    base = df.where(F.col(value).isNotNull())
+    basic = (base.groupBy(*by) if by else base.groupBy()).agg(
+        F.min(value).alias("min"), F.max(value).alias("max"), F.avg(value).cast("double").alias("mean"))
+    if not by:
+        key = F.lit(1).alias("__g")
+        med = exact_quantiles(base.select(key, value), ["__g"], value, {"median": 0.5}).drop("__g")
+        return basic.select("*", med.select("median").scalar().alias("median"))
+    med = exact_quantiles(base, by, value, {"median": 0.5})
+    return basic.join(med, list(by))
+
+
+def first_last(df: DataFrame, value: str, order: str, by: Sequence[str] = (),
+               first: str = "first", last: str = "last") -> DataFrame:
+    """The value on the first and on the last row by position ``order``."""
+    grouped = df.groupBy(*by) if by else df.groupBy()
+    return grouped.agg(F.min_by(value, order).alias(first), F.max_by(value, order).alias(last))
+
+
+def above_mean(df: DataFrame, value: str) -> DataFrame:
+    """Rows strictly above the mean of ``value``, compared exactly as value * n > sum."""
+    priced = df.where(F.col(value).isNotNull())
+    total = priced.agg(F.sum(value)).scalar()
+    n = priced.agg(F.count(F.lit(1))).scalar()
+    return priced.where(F.col(value) * n > total).orderBy(value)

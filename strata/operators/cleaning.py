@@ -79,3 +79,32 @@ def rejected_values(df: DataFrame, key: str, rules: Sequence[NumericRule]) -> Da
 
 def nan_to_null(c: str) -> Column:
     return F.when(~F.isnan(F.col(c)), F.col(c)).alias(c)
+
+
+def conform(df: DataFrame, renames: dict[str, str] | None = None, types: dict[str, str] | None = None,
+            null_tokens: Sequence[str] = (), fills: dict[str, object] | None = None) -> DataFrame:
+    """Raw to trusted in one projection: rename, treat null tokens, type, fill.
+
+    Text equal to any of ``null_tokens`` (after trimming) becomes NULL;
+    ``types`` casts leniently (unreadable values become NULL, never errors);
+    ``fills`` replaces the remaining NULLs.
+    """
+    renames, types, fills = renames or {}, types or {}, fills or {}
+    out = []
+    for c in df.columns:
+        name = renames.get(c, c)
+        col = F.col(c)
+        if null_tokens and dict(df.dtypes)[c] == "string":
+            col = F.when(F.trim(col).isin(*null_tokens), F.lit(None)).otherwise(col)
+        if name in types:
+            col = col.try_cast(types[name])
+        if name in fills:
+            col = F.coalesce(col, F.lit(fills[name]))
+        out.append(col.alias(name))
+    return df.select(*out)
+
+
+def mask_sha1(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Replace values by the hex SHA-1 of their UTF-8 text (a pseudonym, not encryption)."""
+    return df.select(*[F.sha1(F.col(c).cast("string")).alias(c) if c in columns else F.col(c)
+                       for c in df.columns])

@@ -8,23 +8,12 @@ are combined map-side before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.functions.text import palindrome_count, vowel_count, words
 from strata.sources.tables import read_table
 
-NON_LETTERS = r"\P{L}+"
-
-
-def words(text: Column) -> Column:
-    """Array of the maximal runs of Unicode letters in ``text`` (empty for NULL).
-
-    Splitting on runs of non-letters is cheaper than extracting letter runs;
-    dropping the empty pieces at the ends gives the same words.
-    """
-    pieces = F.filter(F.split(text, NON_LETTERS), lambda w: w != "")
-    return F.coalesce(pieces, F.array().cast("array<string>"))
-
 
 def word_count(documents: DataFrame, min_len: int = 4) -> DataFrame:
     """Occurrences of each lower-cased word of at least ``min_len`` characters."""
@@ -34,16 +23,6 @@ def word_count(documents: DataFrame, min_len: int = 4) -> DataFrame:
             .orderBy(F.col("occurrences").desc(), F.col("word")))
 
 
-def vowel_count(text: Column) -> Column:
-    """Plain vowels a, e, i, o, u in either case; accented vowels do not count."""
-    return F.coalesce(F.regexp_count(text, F.lit("[aeiouAEIOU]")), F.lit(0)).cast("bigint")
-
-
-def palindrome_count(text: Column) -> Column:
-    """Words equal to their own reversal, case-sensitively (one letter included)."""
-    return F.size(F.filter(words(text), lambda w: w == F.reverse(w))).cast("bigint")
-
-
 def word_profile(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", vowel_count(F.col("text")).alias("vowels"),
                             palindrome_count(F.col("text")).alias("palindromes"))

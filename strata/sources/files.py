@@ -146,3 +146,29 @@ def register_dataset(spark: SparkSession, name: str, path: str, fmt: str = "parq
     if partitioned:
         spark.catalog.recoverPartitions(name)
     return spark.table(name)
+
+
+def land_raw(df: DataFrame, root: str, origin: str, fmt: str, dataset: str, run_date: str) -> str:
+    """Land ``df`` unfiltered under ``raw/<origin>/<fmt>/<dataset>/yyyy/MM/dd``.
+
+    ``run_date`` is the run's local date (``yyyy-MM-dd``), taken by the caller
+    from its wall clock so a late-evening run is filed under its own day.
+    CSV columns are kept as text.  Returns the folder written.
+    """
+    yyyy, mm, dd = run_date.split("-")
+    path = f"{root.rstrip('/')}/raw/{origin}/{fmt}/{dataset}/{yyyy}/{mm}/{dd}"
+    writer = df.write.mode("overwrite")
+    if fmt == "csv":
+        writer = (writer.option("header", True).option("quote", '"').option("escape", '"')
+                  .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+    writer.format(fmt).save(path)
+    return path
+
+
+def archive_snapshot(df: DataFrame, root: str, run_date: str) -> str:
+    """A dated, gzip-compressed CSV copy of a day's input, replaced on rerun."""
+    path = f"{root.rstrip('/')}/{run_date.replace('-', '')}"
+    (df.write.mode("overwrite").option("header", True).option("compression", "gzip")
+       .option("quote", '"').option("escape", '"')
+       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+    return path
