@@ -93,6 +93,15 @@ def rental_revenue_by_month(facts: DataFrame, car_dimension: DataFrame) -> DataF
         F.sum("daily_count").cast("bigint").alias("days"))
 
 
+def seller_revenue(facts: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Rentals, days and revenue per seller from the star (facts aggregated before the join)."""
+    per = facts.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("rentals"), F.sum("daily_count").cast("bigint").alias("days"),
+        F.sum("total_amount").cast("decimal(18,2)").alias("revenue"))
+    return per.join(sellers.select("seller_id", "seller_name", "seller_state"), "seller_id", "left").select(
+        "seller_id", "seller_name", "seller_state", "rentals", "days", "revenue")
+
+
 def rental_constraint_violations(rentals: DataFrame) -> DataFrame:
     distinct = distinct_rentals(rentals)
     unique = distinct.agg(F.count(F.lit(1))).scalar()
@@ -157,6 +166,11 @@ def rental_car_dimension_job(spark: SparkSession, root: str) -> DataFrame:
     return write_report(rental_car_dimension(rentals), f"{star}/dim_car")
 
 
+def rental_seller_revenue_job(spark: SparkSession, root: str) -> DataFrame:
+    rentals = _rentals(spark, root)
+    return seller_revenue(rental_facts(rentals), entity_table(rentals, "seller"))
+
+
 def rental_revenue_by_month_job(spark: SparkSession, root: str) -> DataFrame:
     rentals = _rentals(spark, root)
     return rental_revenue_by_month(rental_facts(rentals), rental_car_dimension(rentals))
@@ -210,3 +224,9 @@ SELECT CAST(date_trunc('month', rental_start) AS DATE) AS month, car_class, COUN
        CAST(SUM(total_amount) AS DECIMAL(18,2)) AS revenue, CAST(SUM(daily_count) AS BIGINT) AS days
 FROM facts JOIN dim USING (car_id) WHERE rental_start IS NOT NULL GROUP BY ALL
 """
+
+RENTAL_SELLER_REVENUE_SQL = f"""WITH facts AS ({RENTAL_FACTS_SQL}), sellers AS ({RENTAL_SELLERS_SQL})
+SELECT f.seller_id, s.seller_name, s.seller_state, COUNT(*) AS rentals, CAST(SUM(f.daily_count) AS BIGINT) AS days,
+       CAST(SUM(f.total_amount) AS DECIMAL(18,2)) AS revenue
+FROM facts f LEFT JOIN sellers s USING (seller_id) GROUP BY f.seller_id, s.seller_name, s.seller_state
+"""

@@ -122,7 +122,7 @@ def daily_sales_report(rows: DataFrame) -> DataFrame:
         F.coalesce("sales_lines", F.lit(0)).cast("bigint").alias("sales_lines"))
 
 
-def daily_report_lines(rows: DataFrame, head: int = 10) -> DataFrame:
+def daily_report_lines(rows: DataFrame, head: int = 10, reports: DataFrame | None = None) -> DataFrame:
     """The consolidated text report, one row per output line with a global ``seq``.
 
     Per file: report time, first and last sale date, product runs, the header,
@@ -130,7 +130,8 @@ def daily_report_lines(rows: DataFrame, head: int = 10) -> DataFrame:
     report time, then name.  ``seq`` is a file's offset (a distributed running
     total of per-file line counts) plus the line's position in its block.
     """
-    reports = daily_sales_report(rows)
+    if reports is None:
+        reports = daily_sales_report(rows)
     # one text per line number: the earliest landing's, then the smallest text
     distinct = rows.groupBy("file_name", "line_no").agg(
         F.min_by("line", F.struct("landed_at", "line")).alias("line"))
@@ -207,7 +208,10 @@ def daily_sales_report_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_report_lines_job(spark: SparkSession, root: str) -> DataFrame:
-    lines = write_report(daily_report_lines(_rows(spark, root)),
+    """Write the per-file reports once, then the numbered lines and the text file."""
+    rows = _rows(spark, root)
+    reports = write_report(daily_sales_report(rows), output_path(spark, "sales_files", "reports"))
+    lines = write_report(daily_report_lines(rows, reports=reports),
                          output_path(spark, "sales_files", "report_lines"))
     write_lines(lines, output_path(spark, "sales_files", "report_txt"), "line", ["seq"],
                 single_file=True)

@@ -205,6 +205,16 @@ def distinct_customers_approx(transactions: DataFrame, rsd: float = 0.01,
         F.col("lines").cast("bigint"))
 
 
+def monthly_revenue(transactions: DataFrame) -> DataFrame:
+    """Completed revenue, units and lines per month and sales channel."""
+    lines = completed_lines(transactions, ["sale_date", "channel_id", "channel_name", "quantity", "unit_price"])
+    return lines.groupBy(F.trunc("sale_date", "month").alias("month"), "channel_id").agg(
+        F.max("channel_name").alias("channel_name"),
+        F.sum(amount()).cast("decimal(18,2)").alias("revenue"),
+        F.sum("quantity").cast("bigint").alias("units"),
+        F.count(F.lit(1)).alias("lines"))
+
+
 STORE_KEYS = [
     KeySpec("store_transactions", "sale_id", parent=("store_sellers", "seller_id")),
     KeySpec("store_sellers", "seller_id"),
@@ -274,6 +284,10 @@ def store_distinct_customers_approx_job(spark: SparkSession, root: str) -> DataF
     return distinct_customers_approx(_tx(spark, root))
 
 
+def store_monthly_revenue_job(spark: SparkSession, root: str) -> DataFrame:
+    return monthly_revenue(_tx(spark, root))
+
+
 def store_constraint_violations_job(spark: SparkSession, root: str) -> DataFrame:
     """Check keys, NULLs and seller references; write the report and return it."""
     tables = {name: read_table(spark, root, name)
@@ -380,3 +394,11 @@ SELECT seller_id, CAST(date_trunc('month', sale_date) AS DATE) AS month,
        COUNT(DISTINCT customer_id) AS customers, COUNT(*) AS lines
 FROM store_transactions GROUP BY 1, 2
 """
+
+STORE_MONTHLY_REVENUE_SQL = f"""
+WITH {_DISTINCT_COMPLETED}
+SELECT CAST(date_trunc('month', sale_date) AS DATE) AS month, channel_id, MAX(channel_name) AS channel_name,
+       CAST(SUM(quantity * unit_price) AS DECIMAL(18,2)) AS revenue, CAST(SUM(quantity) AS BIGINT) AS units,
+       COUNT(*) AS lines
+FROM completed GROUP BY 1, 2
+"""

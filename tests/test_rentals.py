@@ -18,6 +18,7 @@ CASES = [
     (R.rental_facts_job, R.RENTAL_FACTS_SQL),
     (R.rental_car_dimension_job, R.RENTAL_CAR_DIMENSION_SQL),
     (R.rental_revenue_by_month_job, R.RENTAL_REVENUE_BY_MONTH_SQL),
+    (R.rental_seller_revenue_job, R.RENTAL_SELLER_REVENUE_SQL),
 ]
 
 

@@ -19,6 +19,7 @@ CASES = [
     (store.sales_deleted_job, store.SALES_DELETED_SQL),
     (store.state_product_mean_qty_job, store.STATE_PRODUCT_MEAN_QTY_SQL),
     (store.customers_masked_job, store.CUSTOMERS_MASKED_SQL),
+    (store.store_monthly_revenue_job, store.STORE_MONTHLY_REVENUE_SQL),
 ]
 
 
