@@ -18,7 +18,7 @@ from strata.sources.tables import read_table
 
 
 def books_published_after(books: DataFrame, day: str = "2014-12-31") -> DataFrame:
-    return books.where(F.col("published_on") > F.lit(day).cast("date")).orderBy("book_id")
+    return books.where(F.col("published_on") > F.lit(day).cast("date"))
 
 
 def books_most_expensive(books: DataFrame, k: int = 10) -> DataFrame:
@@ -68,7 +68,7 @@ def authors_published_outside(authors: DataFrame, books: DataFrame, publishers:
     writers = (books.join(outside, "publisher_id", "left_semi")
                .select("author_id").where(F.col("author_id").isNotNull()).distinct())
     return (authors.join(writers, "author_id", "left_semi")
-            .select("author_name").distinct().orderBy("author_name"))
+            .select("author_name").distinct())
 
 
 def author_most_published(authors: DataFrame, books: DataFrame) -> DataFrame:
@@ -80,7 +80,7 @@ def author_most_published(authors: DataFrame, books: DataFrame) -> DataFrame:
 def authors_without_books(authors: DataFrame, books: DataFrame) -> DataFrame:
     ids = books.select("author_id").where(F.col("author_id").isNotNull())
     return (authors.join(ids, "author_id", "left_anti")
-            .select("author_name").distinct().orderBy("author_name"))
+            .select("author_name").distinct())
 
 
 def top_books_with_names(books: DataFrame, authors: DataFrame, publishers: DataFrame,
@@ -120,7 +120,7 @@ def books_above_mean_price(books: DataFrame) -> DataFrame:
     total = priced.agg(F.sum("price")).scalar()
     n = priced.agg(F.count(F.lit(1))).scalar()
     return (priced.where(F.col("price") * n > total)
-            .select("book_id", "title", "price").orderBy("book_id"))
+            .select("book_id", "title", "price"))
 
 
 # ---- jobs over a folder of raw tables --------------------------------------

@@ -24,8 +24,7 @@ def names_upper(names: DataFrame) -> DataFrame:
 
 
 def names_by_year_sex(names: DataFrame) -> DataFrame:
-    return (names.groupBy("year", "sex").agg(F.count("name").alias("names"))
-            .orderBy(F.col("year").desc(), F.col("sex")))
+    return names.groupBy("year", "sex").agg(F.count("name").alias("names"))
 
 
 def names_top_by_sex(names: DataFrame, sexes: tuple[str, ...] = ("F", "M")) -> DataFrame:

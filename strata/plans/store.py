@@ -152,8 +152,7 @@ def state_mean_spend(transactions: DataFrame) -> DataFrame:
 
 
 def sales_deleted(transactions: DataFrame) -> DataFrame:
-    return (transactions.where(F.col("deleted")).select("sale_id").distinct()
-            .orderBy("sale_id"))
+    return transactions.where(F.col("deleted")).select("sale_id").distinct()
 
 
 def state_product_mean_qty(transactions: DataFrame) -> DataFrame:

@@ -12,15 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.text import palindrome_count, vowel_count, words
-from strata.sources.tables import read_table
+from strata.sources.tables import read_table, spread_if_narrow
 
 
 def word_count(documents: DataFrame, min_len: int = 4) -> DataFrame:
     """Occurrences of each lower-cased word of at least ``min_len`` characters."""
     exploded = documents.select(F.explode(words(F.col("text"))).alias("w"))
     lowered = exploded.select(F.lower("w").alias("word")).where(F.length("word") >= min_len)
-    return (lowered.groupBy("word").agg(F.count(F.lit(1)).alias("occurrences"))
-            .orderBy(F.col("occurrences").desc(), F.col("word")))
+    return lowered.groupBy("word").agg(F.count(F.lit(1)).alias("occurrences"))
 
 
 def word_profile(documents: DataFrame) -> DataFrame:
@@ -28,12 +27,16 @@ def word_profile(documents: DataFrame) -> DataFrame:
                             palindrome_count(F.col("text")).alias("palindromes"))
 
 
+def _documents(spark: SparkSession, root: str) -> DataFrame:
+    return spread_if_narrow(read_table(spark, root, "documents").select("doc_id", "text"))
+
+
 def word_count_job(spark: SparkSession, root: str) -> DataFrame:
-    return word_count(read_table(spark, root, "documents"))
+    return word_count(_documents(spark, root))
 
 
 def word_profile_job(spark: SparkSession, root: str) -> DataFrame:
-    return word_profile(read_table(spark, root, "documents"))
+    return word_profile(_documents(spark, root))
 
 
 WORD_COUNT_SQL = r"""
