@@ -75,3 +75,18 @@ def test_cast_thirds_splits_in_order(spark, sf001):
     for r in rows:
         n = len(r["part_1"]) + len(r["part_2"]) + len(r["part_3"])
         assert len(r["part_1"]) == len(r["part_2"]) == n // 3
+
+
+def test_raw_landing_chunks_and_counts(spark, sf001, scratch):
+    import glob
+    pages = spark.read.parquet(os.path.join(sf001, "title_pages.parquet"))
+    root = os.path.join(scratch, "lake-landing")
+    report = {(r["media_type"], r["landing_date"]): r for r in T.land_raw_pages(spark, pages, root).collect()}
+    total_records = sum(r["records"] for r in report.values())
+    assert total_records == pages.selectExpr("sum(size(results))").first()[0]
+    assert sum(r["pages"] for r in report.values()) == pages.count()
+    for r in report.values():
+        assert r["files"] >= -(-r["records"] // 100)
+    for f in glob.glob(os.path.join(root, "raw", "json", "media_type=*", "*", "*", "*", "*.json")):
+        with open(f, encoding="utf-8") as fh:
+            assert sum(1 for _ in fh) <= 100
