@@ -33,7 +33,9 @@ CLEAN_COLUMNS = ["app", "category", "rating", "reviews", "size", "installs", "ty
 
 
 def apps_clean(listings: DataFrame) -> DataFrame:
-    distinct = dedupe_ignoring(listings, "row_no")
+    # Hash-partitioning by app once satisfies both the de-duplication (whose
+    # key contains app) and the per-app consolidation: one shuffle, not two.
+    distinct = dedupe_ignoring(listings.repartition("app"), "row_no")
     coerced = coerce_numeric(distinct, APP_RULES).withColumn("rating", nan_to_null("rating"))
     attrs = [c for c in CLEAN_COLUMNS if c not in MEASURES and c != "app"]
     merged = coerced.groupBy("app").agg(

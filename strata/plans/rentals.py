@@ -65,7 +65,9 @@ def entity_table(rentals: DataFrame, entity: str) -> DataFrame:
 
 
 def rental_facts(rentals: DataFrame) -> DataFrame:
-    distinct = distinct_rentals(rentals)
+    # Copies share rental_id, so partitioning by it once serves both the
+    # de-duplication and the per-rental choice: one shuffle, not two.
+    distinct = distinct_rentals(rentals.repartition("rental_id"))
     others = [c for c in distinct.columns if c != "rental_id"]
     order = F.struct(_latest_key().alias("o"), F.struct(*others).alias("rest"))
     latest = distinct.groupBy("rental_id").agg(F.max_by(F.struct(*others), order).alias("r"))
