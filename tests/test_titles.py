@@ -90,3 +90,50 @@ def test_raw_landing_chunks_and_counts(spark, sf001, scratch):
     for f in glob.glob(os.path.join(root, "raw", "json", "media_type=*", "*", "*", "*", "*.json")):
         with open(f, encoding="utf-8") as fh:
             assert sum(1 for _ in fh) <= 100
+
+
+def test_refined_model_round_trips(spark, sf001, scratch):
+    pages = spark.read.parquet(os.path.join(sf001, "title_pages.parquet"))
+    profiles = spark.read.parquet(os.path.join(sf001, "person_profiles.parquet"))
+    root = os.path.join(scratch, "refined-check")
+    summary = {r["table_name"]: r for r in T.build_refined_model(spark, pages, profiles, root).collect()}
+    con = duck(sf001)
+    expected = {
+        "fact_child_cast": T.CHILD_CAST_FACT_SQL,
+        "bridge_title_genre": T.TITLE_GENRE_BRIDGE_SQL,
+        "bridge_title_keyword": T.TITLE_KEYWORD_BRIDGE_SQL,
+        "bridge_title_country": T.TITLE_COUNTRY_BRIDGE_SQL,
+    }
+    for name, sql in expected.items():
+        written = spark.read.parquet(summary[name]["path"])
+        want = con.execute(sql).df()
+        assert summary[name]["rows"] == len(want)
+        assert_same(written.select(*want.columns), want)
+    dim = spark.read.parquet(summary["dim_title"]["path"])
+    assert dim.count() == con.execute(f"WITH {T.CHILD_FACT_CTE} SELECT COUNT(*) FROM trusted").fetchone()[0]
+
+
+def test_lake_run_registers_tables(spark, sf001, scratch):
+    pages = spark.read.parquet(os.path.join(sf001, "title_pages.parquet"))
+    profiles = spark.read.parquet(os.path.join(sf001, "person_profiles.parquet"))
+    out = {r["table_name"]: r["rows"] for r in T.lake_run(spark, pages, profiles, os.path.join(scratch, "lake")).collect()}
+    assert out["raw_records"] == pages.selectExpr("sum(size(results))").first()[0]
+    want = duck(sf001).execute(T.TITLES_TRUSTED_SQL).df()
+    assert out["trusted_titles"] == len(want)
+    assert_same(spark.table("trusted_titles").select(*want.columns), want)
+    assert spark.table("refined_fact_child_cast").count() == out["fact_child_cast"]
+
+
+def test_cast_thirds_brute_force(spark, sf001):
+    got = {(r["media_type"], r["title_id"]): (list(r["part_1"]), list(r["part_2"]), list(r["part_3"]))
+           for r in D.cast_thirds_job(spark, sf001).collect()}
+    con = duck(sf001)
+    rows = con.execute(f"""WITH {T.CHILD_FACT_CTE}
+        SELECT media_type, title_id, list(c.person_id ORDER BY c['order'], c.person_id) FILTER (WHERE c IS NOT NULL)
+        FROM (SELECT media_type, title_id, unnest(CASE WHEN cast_list IS NULL OR len(cast_list) = 0 THEN [NULL] ELSE cast_list END) AS c
+              FROM trusted) GROUP BY ALL""").fetchall()
+    assert len(rows) == len(got)
+    for media_type, title_id, ids in rows:
+        ids = list(ids or [])
+        n3 = len(ids) // 3
+        assert got[(media_type, title_id)] == (ids[:n3], ids[n3:2 * n3], ids[2 * n3:])
