@@ -136,9 +136,15 @@ def with_age(credit_rows: DataFrame, people: DataFrame) -> DataFrame:
     return joined.withColumn("age", age).where(F.col("age").isNotNull())
 
 
-def child_cast_fact(trusted_with_cast: DataFrame, people: DataFrame) -> DataFrame:
-    main = credits(trusted_with_cast, MAIN_CAST_MAX_ORDER)
-    aged = with_age(main, people).where(F.col("age").between(*CHILD_AGE))
+def child_cast_fact(trusted_with_cast: DataFrame, people: DataFrame,
+                    max_order: int = MAIN_CAST_MAX_ORDER, ages: tuple[int, int] = CHILD_AGE) -> DataFrame:
+    """Main-cast members (billing order 0..``max_order``) aged within ``ages`` at release.
+
+    Age is the release year minus the birth year; a person listed twice in
+    one cast keeps the smallest billing order.
+    """
+    main = credits(trusted_with_cast, max_order)
+    aged = with_age(main, people).where(F.col("age").between(*ages))
     return aged.select(*TITLE_KEY, "person_id", F.col("billing_order").cast("int"), "age",
                        F.col("release_year").cast("int"), "title",
                        F.col("name").alias("person_name"), "gender", "popularity")
