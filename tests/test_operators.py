@@ -6,7 +6,6 @@ import datetime
 import os
 from decimal import Decimal
 
-import pytest
 from pyspark.sql import functions as F
 
 from strata.functions import arrays, dates, numbers, text

@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from strata.plans import rentals as R
 from tests.conftest import assert_same, duck
