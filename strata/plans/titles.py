@@ -129,10 +129,18 @@ def credits(trusted_with_cast: DataFrame, max_order: int | None = None) -> DataF
                                      F.max("title").alias("title"))
 
 
-def with_age(credit_rows: DataFrame, people: DataFrame) -> DataFrame:
-    """Attach person data and age at release (year difference); drop unknown ages."""
+def with_age(credit_rows: DataFrame, people: DataFrame, completed_years: bool = False) -> DataFrame:
+    """Attach person data and age at release; drop unknown ages.
+
+    By default age is the release year minus the birth year.  With
+    ``completed_years`` it is the whole years between birth and release date,
+    which needs ``release_date`` on the credit rows.
+    """
     joined = credit_rows.join(people, "person_id")
-    age = (F.col("release_year") - F.year("birth_date")).cast("int")
+    if completed_years:
+        age = F.floor(F.months_between("release_date", "birth_date") / 12).cast("int")
+    else:
+        age = (F.col("release_year") - F.year("birth_date")).cast("int")
     return joined.withColumn("age", age).where(F.col("age").isNotNull())
 
 

@@ -137,3 +137,11 @@ def test_cast_thirds_brute_force(spark, sf001):
         ids = list(ids or [])
         n3 = len(ids) // 3
         assert got[(media_type, title_id)] == (ids[:n3], ids[n3:2 * n3], ids[2 * n3:])
+
+
+def test_age_in_completed_years(spark):
+    import datetime as dt
+    credits = spark.createDataFrame([(1, 2010, dt.date(2010, 3, 1))], "person_id long, release_year int, release_date date")
+    people = spark.createDataFrame([(1, dt.date(2000, 6, 1))], "person_id long, birth_date date")
+    assert T.with_age(credits, people).first()["age"] == 10
+    assert T.with_age(credits, people, completed_years=True).first()["age"] == 9
