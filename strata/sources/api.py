@@ -19,6 +19,19 @@ from pyspark.sql import functions as F
 FETCH_SCHEMA = "url string, body string, error string"
 
 
+def url_transport(timeout: float = 30.0, headers: dict[str, str] | None = None) -> Callable[[str], str]:
+    """A transport for ``fetch_pages`` built on the standard library's URL opener.
+
+    It handles ``http(s)://`` and ``file://`` URLs and decodes bodies as UTF-8.
+    API keys belong in ``headers``, supplied by the caller at run time.
+    """
+    def fetch(url: str) -> str:
+        from urllib.request import Request, urlopen
+        with urlopen(Request(url, headers=headers or {}), timeout=timeout) as response:
+            return response.read().decode("utf-8")
+    return fetch
+
+
 def page_requests(df: DataFrame, base_url: str, path_col: str, page_col: str,
                   query: str = "") -> DataFrame:
     """Request URLs ``<base>/<path>?page=<n>&<query>`` built per row."""
