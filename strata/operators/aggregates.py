@@ -2,8 +2,8 @@
 
 Exact order statistics are computed from per-group value counts rather than
 from collected value lists: rows are first reduced map-side to distinct
-``(group, value)`` pairs with a multiplicity, so a hot group costs its number
-of distinct values, not its number of rows, and a sorted running count locates
+``(group, value)`` pairs with a multiplicity, and a distributed running count
+over those pairs (or, for small value domains, a window per group) locates
 the order statistics.
 """
 
@@ -14,33 +14,61 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.operators.ranking import running_total
+
 
 def exact_quantiles(df: DataFrame, by: Sequence[str], value: str,
-                    probs: dict[str, float]) -> DataFrame:
+                    probs: dict[str, float], spread: bool = False) -> DataFrame:
     """Quantiles per group with linear interpolation at position ``(n - 1) * p``.
 
     Returns one row per group of ``by`` with one double column per entry of
     ``probs`` (name -> probability).  NULL values are ignored.  With p = 0.5 and
     an even count this is the mean of the two middle values.
+
+    Rows are first reduced to ``(group, value, count)``, so a group costs its
+    number of distinct values, not rows.  By default a window per group
+    accumulates the counts (one task per group, spilling if needed: right for
+    small value domains such as ages or prices).  With ``spread`` a
+    distributed running total over all (group, value) pairs gives each value
+    its position instead, so no task holds a whole group even when a group has
+    a vast number of distinct values; it costs a checkpoint.
     """
     by = list(by)
     counted = (df.where(F.col(value).isNotNull())
                  .groupBy(*by, value).agg(F.count(F.lit(1)).alias("__c")))
-    w_run = Window.partitionBy(*by).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    w_all = Window.partitionBy(*by)
-    ranked = (counted.withColumn("__cum", F.sum("__c").over(w_run))
-                     .withColumn("__n", F.sum("__c").over(w_all)))
-    # the value covering 0-based position k is the row with cum - c <= k < cum
+    if not spread:
+        w_run = Window.partitionBy(*by).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+        w_all = Window.partitionBy(*by)
+        joined = (counted.withColumn("__before", F.coalesce(F.sum("__c").over(w_run), F.lit(0)))
+                         .withColumn("__start", F.lit(0))
+                         .withColumn("__n", F.sum("__c").over(w_all)))
+        return _locate(joined, by, value, probs)
+    ranked = running_total(counted, [*by, value], "__c", "__before")
+    starts = ranked.groupBy(*by).agg(F.min("__before").alias("__start"), F.sum("__c").alias("__n"))
+    if by:
+        keyed = starts.select(*[F.col(k).alias(f"__g_{k}") for k in by], "__start", "__n")
+        cond = [ranked[k].eqNullSafe(keyed[f"__g_{k}"]) for k in by]
+        joined = ranked.join(keyed, cond).drop(*[f"__g_{k}" for k in by])
+    else:
+        joined = ranked.join(starts)
+    return _locate(joined, by, value, probs)
+
+
+def _locate(joined: DataFrame, by: list[str], value: str, probs: dict[str, float]) -> DataFrame:
+    """Pick the interpolated order statistics from rows carrying their positions."""
+    cum_excl = F.col("__before") - F.col("__start")
+    cum_incl = cum_excl + F.col("__c")
+    # the value covering 0-based position k is the row with cum_excl <= k < cum_incl
     aggs: list[Column] = []
     for name, p in probs.items():
         pos = (F.col("__n") - 1) * F.lit(p)
         lo, hi = F.floor(pos), F.ceil(pos)
-        covers_lo = (F.col("__cum") - F.col("__c") <= lo) & (lo < F.col("__cum"))
-        covers_hi = (F.col("__cum") - F.col("__c") <= hi) & (hi < F.col("__cum"))
+        covers_lo = (cum_excl <= lo) & (lo < cum_incl)
+        covers_hi = (cum_excl <= hi) & (hi < cum_incl)
         aggs += [F.max(F.when(covers_lo, F.col(value))).cast("double").alias(f"__lo_{name}"),
                  F.max(F.when(covers_hi, F.col(value))).cast("double").alias(f"__hi_{name}"),
                  F.max(pos - lo).cast("double").alias(f"__f_{name}")]
-    grouped = ranked.groupBy(*by).agg(*aggs)
+    grouped = (joined.groupBy(*by) if by else joined.groupBy()).agg(*aggs)
     return grouped.select(*by, *[
         (F.col(f"__lo_{n}") + F.col(f"__f_{n}") * (F.col(f"__hi_{n}") - F.col(f"__lo_{n}"))).alias(n)
         for n in probs])
@@ -117,11 +145,9 @@ def summary_stats(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFram
     base = df.where(F.col(value).isNotNull())
     basic = (base.groupBy(*by) if by else base.groupBy()).agg(
         F.min(value).alias("min"), F.max(value).alias("max"), F.avg(value).cast("double").alias("mean"))
+    med = exact_quantiles(base, by, value, {"median": 0.5})
     if not by:
-        key = F.lit(1).alias("__g")
-        med = exact_quantiles(base.select(key, value), ["__g"], value, {"median": 0.5}).drop("__g")
         return basic.select("*", med.select("median").scalar().alias("median"))
-    med = exact_quantiles(base, by, value, {"median": 0.5})
     return basic.join(med, list(by))
 
 

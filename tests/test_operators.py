@@ -6,6 +6,8 @@ import datetime
 import os
 from decimal import Decimal
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from strata.functions import arrays, dates, numbers, text
@@ -43,11 +45,13 @@ def test_running_total(spark):
         acc += i % 4
 
 
-def test_exact_quantiles_interpolate(spark):
-    df = spark.createDataFrame([("a", v) for v in [1, 2, 3, 4, 10]] + [("b", 5)], "g string, v int")
+@pytest.mark.parametrize("spread", [False, True])
+def test_exact_quantiles_interpolate(spark, spread):
+    rows = [("a", v) for v in [1, 2, 3, 4, 10, 2]] + [("b", 5), (None, 7), (None, 9)]
+    df = spark.createDataFrame(rows, "g string, v int")
     got = {r["g"]: (r["q1"], r["med"], r["q3"]) for r in
-           aggregates.exact_quantiles(df, ["g"], "v", {"q1": 0.25, "med": 0.5, "q3": 0.75}).collect()}
-    assert got == {"a": (2.0, 3.0, 4.0), "b": (5.0, 5.0, 5.0)}
+           aggregates.exact_quantiles(df, ["g"], "v", {"q1": 0.25, "med": 0.5, "q3": 0.75}, spread).collect()}
+    assert got == {"a": (2.0, 2.5, 3.75), "b": (5.0, 5.0, 5.0), None: (7.5, 8.0, 8.5)}
 
 
 def test_share_with_other_keeps_exactly_two(spark):
