@@ -160,3 +160,27 @@ def test_bom_export(spark, scratch):
     raw = open(os.path.join(out, name), "rb").read()
     assert raw.startswith("﻿".encode("utf-8"))
     assert b'"say ""hi"", bye"' in raw
+
+
+def test_readers_handle_quotes_cr_and_headerless(spark, scratch):
+    # made-up rows for the test, written with CR-only line ends, a quoted comma and a doubled quote
+    folder = os.path.join(scratch, "readers")
+    os.makedirs(folder, exist_ok=True)
+    with open(os.path.join(folder, "actors.csv"), "w", encoding="utf-8", newline="") as fh:
+        fh.write('Actor,Total Gross\r"Doe, Jane",10.50\r"Say ""Hi""",3\r')
+    got = files.read_delimited(spark, os.path.join(folder, "actors.csv"),
+                               "actor string, gross decimal(18,2)").collect()
+    assert [(r["actor"], float(r["gross"])) for r in got] == [("Doe, Jane", 10.5), ('Say "Hi"', 3.0)]
+    with open(os.path.join(folder, "scores.csv"), "w", encoding="utf-8") as fh:
+        fh.write("ana,10,9\nbia,7,8\n")
+    rows = files.read_headerless(spark, os.path.join(folder, "scores.csv"), ["name", "s1", "s2"]).collect()
+    assert [(r["name"], r["s1"], r["s2"]) for r in rows] == [("ana", 10, 9), ("bia", 7, 8)]
+    with open(os.path.join(folder, "numbers.txt"), "w", encoding="utf-8") as fh:
+        fh.write("1\n2\nx\n40\n")
+    values = [r[0] for r in files.read_lines(spark, os.path.join(folder, "numbers.txt"), "bigint").collect()]
+    assert values == [1, 2, None, 40]
+    with open(os.path.join(folder, "doc.json"), "w", encoding="utf-8") as fh:
+        fh.write('{\n "page": 1,\n "results": [{"title": "A"}, {"title": "B"}]\n}\n')
+    doc = files.read_json(spark, os.path.join(folder, "doc.json"),
+                          "page int, results array<struct<title:string>>").first()
+    assert doc["page"] == 1 and [r["title"] for r in doc["results"]] == ["A", "B"]
