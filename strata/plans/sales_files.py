@@ -171,14 +171,20 @@ def archive_listing(rows: DataFrame) -> DataFrame:
 def write_archive(rows: DataFrame, path: str) -> None:
     """Gzip text copy of each file under ``day=yyyyMMdd/file=<name>``, lines in order.
 
-    Only the partitions of the files written are replaced, so a rerun
-    rewrites the same copy and other days' archives stay untouched.
+    Rows are range-partitioned by (day, file, line_no), so a very large file is
+    written by several tasks as consecutive parts; reading a file's parts in
+    name order gives its lines in order (concatenated gzip members are one
+    valid stream).  Only the partitions of the files written are replaced, so
+    a rerun rewrites the same copy and other days' archives stay untouched.
     """
     distinct = distinct_rows(rows)
-    day = F.date_format(F.min("landed_at").over(Window.partitionBy("file_name")), "yyyyMMdd")
-    keyed = distinct.select(day.alias("day"), F.col("file_name").alias("file"), "line_no", "line")
+    # the archive day per file comes from a small per-file aggregate, joined
+    # back, so no task gathers all rows of one file
+    days = distinct.groupBy("file_name").agg(F.date_format(F.min("landed_at"), "yyyyMMdd").alias("day"))
+    keyed = distinct.join(days, "file_name").select("day", F.col("file_name").alias("file"), "line_no", "line")
     keyed = keyed.dropDuplicates(["file", "line_no", "line"])
-    laid = keyed.repartition("day", "file").sortWithinPartitions("day", "file", "line_no", "line")
+    order = ["day", "file", "line_no", "line"]
+    laid = keyed.repartitionByRange(*order).sortWithinPartitions(*order)
     (laid.select("day", "file", F.col("line").alias("value"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .option("compression", "gzip").partitionBy("day", "file").text(path))

@@ -70,8 +70,8 @@ def test_archive_copies_are_exact(spark, odd):
     day, = con.execute("SELECT strftime(MIN(landed_at), '%Y%m%d') FROM sale_file_rows WHERE file_name = ?",
                        [name]).fetchone()
     shop, base = name.split("/")
-    parts = [p for p in glob.glob(os.path.join(root, f"day={day}", "file=*", "*.gz"))
-             if shop in p and base in p]
-    assert len(parts) == 1
-    got = gzip.open(parts[0], "rt", encoding="utf-8", newline="\n").read().split("\n")[:-1]
-    assert got == lines
+    parts = sorted(p for p in glob.glob(os.path.join(root, f"day={day}", "file=*", "*.gz"))
+                   if shop in p and base in p)
+    assert len({os.path.dirname(p) for p in parts}) == 1
+    text = "".join(gzip.open(p, "rt", encoding="utf-8", newline="\n").read() for p in parts)
+    assert text.split("\n")[:-1] == lines
