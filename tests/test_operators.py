@@ -184,3 +184,27 @@ def test_readers_handle_quotes_cr_and_headerless(spark, scratch):
     doc = files.read_json(spark, os.path.join(folder, "doc.json"),
                           "page int, results array<struct<title:string>>").first()
     assert doc["page"] == 1 and [r["title"] for r in doc["results"]] == ["A", "B"]
+
+
+def test_randomized_ratio_and_quantiles_against_python(spark):
+    import random
+    from decimal import ROUND_HALF_UP
+
+    import numpy as np
+
+    rng = random.Random(7)
+    rows = [(rng.randint(0, 4), Decimal(rng.randint(-50000, 50000)) / 100) for _ in range(400)]
+    df = spark.createDataFrame(rows, "g int, v decimal(18,2)")
+    sums = df.groupBy("g").agg(F.sum("v").alias("s"), F.count("v").alias("n"))
+    got = {r["g"]: r["m"] for r in sums.select("g", numbers.round_ratio_half_up("s", "n", 2).alias("m")).collect()}
+    for g in range(5):
+        vals = [v for k, v in rows if k == g]
+        exact = (sum(vals) / len(vals)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+        assert got[g] == exact
+    probs = {"q1": 0.25, "q2": 0.5, "q3": 0.9}
+    for spread in (False, True):
+        res = {r["g"]: r for r in aggregates.exact_quantiles(df, ["g"], "v", probs, spread).collect()}
+        for g in range(5):
+            vals = np.array([float(v) for k, v in rows if k == g])
+            for name, p in probs.items():
+                assert abs(res[g][name] - float(np.quantile(vals, p))) < 1e-9
