@@ -79,23 +79,35 @@ def seller_most_sales(transactions: DataFrame, sellers: DataFrame) -> DataFrame:
                      [F.col("sales").desc(), F.col("seller_id")])
 
 
+def _names_for(top: DataFrame, lines: DataFrame, key: str, name: str) -> DataFrame:
+    """Attach ``max(name)`` per key, computed only over the lines of the keys in ``top``.
+
+    Keeping strings out of the big aggregation lets Spark use hash (not sort)
+    aggregation there; ``top`` holds a handful of keys, so the name lookup
+    touches only their lines.
+    """
+    keys = top.select(key)
+    names = (lines.join(F.broadcast(keys), key, "left_semi")
+             .groupBy(key).agg(F.max(name).alias(name)))
+    return top.join(names, key, "left")
+
+
 def product_most_sold(transactions: DataFrame, start: str = "2020-02-03",
                       end: str = "2024-02-02") -> DataFrame:
     """Product with the most completed lines (not units) between two dates, inclusive."""
     window = transactions.where(F.col("sale_date").between(F.lit(start).cast("date"),
                                                           F.lit(end).cast("date")))
     lines = completed_lines(window, ["product_id", "product_name"])
-    counts = lines.groupBy("product_id").agg(F.max("product_name").alias("product_name"),
-                                             F.count(F.lit(1)).alias("sales"))
-    return first_row(counts, [F.col("sales").desc(), F.col("product_id")])
+    counts = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("sales"))
+    best = first_row(counts, [F.col("sales").desc(), F.col("product_id")])
+    return _names_for(best, lines, "product_id", "product_name").select("product_id", "product_name", "sales")
 
 
 def customer_top_spender(transactions: DataFrame) -> DataFrame:
     lines = completed_lines(transactions, ["customer_id", "customer_name", "quantity", "unit_price"])
-    spend = lines.groupBy("customer_id").agg(
-        F.max("customer_name").alias("customer_name"),
-        F.sum(amount()).cast("decimal(18,2)").alias("spend"))
-    return first_row(spend, [F.col("spend").desc(), F.col("customer_id")])
+    spend = lines.groupBy("customer_id").agg(F.sum(amount()).cast("decimal(18,2)").alias("spend"))
+    best = first_row(spend, [F.col("spend").desc(), F.col("customer_id")])
+    return _names_for(best, lines, "customer_id", "customer_name").select("customer_id", "customer_name", "spend")
 
 
 def dependant_of_lowest_seller(transactions: DataFrame, sellers: DataFrame,
@@ -134,14 +146,12 @@ def products_least_sold(transactions: DataFrame, channels: tuple[int, ...] = (1,
     chosen = transactions.where(F.col("channel_id").isin(*channels))
     lines = completed_lines(chosen, ["product_id", "product_name", "channel_id",
                                      "channel_name", "quantity"])
-    units = lines.groupBy("product_id", "channel_id").agg(
-        F.max("product_name").alias("product_name"),
-        F.max("channel_name").alias("channel_name"),
-        F.sum("quantity").alias("units"))
-    ranked = top_k(units.select("product_id", "product_name", "channel_id", "channel_name", "units"),
-                   [F.col("units").asc(), F.col("product_id"), F.col("channel_id")], k)
-    return ranked.select(F.col("rank").cast("int"), "product_id", "product_name",
-                         "channel_id", "channel_name", F.col("units").cast("bigint"))
+    units = lines.groupBy("product_id", "channel_id").agg(F.sum("quantity").alias("units"))
+    ranked = top_k(units, [F.col("units").asc(), F.col("product_id"), F.col("channel_id")], k)
+    named = _names_for(ranked, lines, "product_id", "product_name")
+    named = _names_for(named, lines, "channel_id", "channel_name")
+    return named.select(F.col("rank").cast("int"), "product_id", "product_name",
+                        "channel_id", "channel_name", F.col("units").cast("bigint"))
 
 
 def state_mean_spend(transactions: DataFrame) -> DataFrame:
