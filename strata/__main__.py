@@ -24,6 +24,7 @@ PLAN_MODULES = ["store", "library", "apps", "names", "people", "text", "sales_fi
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every ``<name>_job`` of the plan modules, by name."""
     found = {}
     for module_name in PLAN_MODULES:
         module = importlib.import_module(f"strata.plans.{module_name}")
@@ -34,6 +35,7 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line and list or run a job."""
     parser = argparse.ArgumentParser(prog="python -m strata")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the jobs")

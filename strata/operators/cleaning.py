@@ -62,6 +62,7 @@ def dedupe_ignoring(df: DataFrame, ignore: str) -> DataFrame:
 
 
 def coerce_numeric(df: DataFrame, rules: Sequence[NumericRule]) -> DataFrame:
+    """Apply every rule's lenient parse and zero fill in one projection."""
     by_name = {r.column: r for r in rules}
     return df.select(*[by_name[c].coerced() if c in by_name else F.col(c) for c in df.columns])
 
@@ -78,6 +79,7 @@ def rejected_values(df: DataFrame, key: str, rules: Sequence[NumericRule]) -> Da
 
 
 def nan_to_null(c: str) -> Column:
+    """The column with NaN turned into NULL."""
     return F.when(~F.isnan(F.col(c)), F.col(c)).alias(c)
 
 

@@ -35,6 +35,7 @@ CLEAN_COLUMNS = ["app", "category", "rating", "reviews", "size", "installs", "ty
 def apps_clean(listings: DataFrame) -> DataFrame:
     # Hash-partitioning by app once satisfies both the de-duplication (whose
     # key contains app) and the per-app consolidation: one shuffle, not two.
+    """One row per app: repeats dropped, numbers coerced, measures maxed, text first non-null."""
     distinct = dedupe_ignoring(listings.repartition("app"), "row_no")
     coerced = coerce_numeric(distinct, APP_RULES).withColumn("rating", nan_to_null("rating"))
     attrs = [c for c in CLEAN_COLUMNS if c not in MEASURES and c != "app"]
@@ -45,11 +46,13 @@ def apps_clean(listings: DataFrame) -> DataFrame:
 
 
 def apps_rejected_values(listings: DataFrame) -> DataFrame:
+    """Crawl rows whose installs, price or reviews were missing or unreadable."""
     distinct = dedupe_ignoring(listings, "row_no")
     return rejected_values(distinct, "row_no", APP_RULES)
 
 
 def apps_top_installs(clean: DataFrame, k: int = 5) -> DataFrame:
+    """Top apps by installs, then rating (NULL last), then reviews."""
     ranked = top_k(clean.select("app", "installs", "rating", "reviews"),
                    [F.col("installs").desc(), F.col("rating").desc_nulls_last(),
                     F.col("reviews").desc(), F.col("app")], k)
@@ -57,20 +60,24 @@ def apps_top_installs(clean: DataFrame, k: int = 5) -> DataFrame:
 
 
 def apps_category_share(clean: DataFrame, min_pct: float = 2.0) -> DataFrame:
+    """Percent of apps per category; categories under 2 percent merge into OTHERS."""
     counts = (clean.where(F.col("category").isNotNull())
               .groupBy("category").agg(F.count(F.lit(1)).alias("apps")))
     return share_with_other(counts, "category", "apps", min_pct)
 
 
 def app_most_expensive(clean: DataFrame) -> DataFrame:
+    """The app with the highest price; the smallest name wins a tie."""
     return first_row(clean.select("app", "price"), [F.col("price").desc(), F.col("app")])
 
 
 def apps_mature_count(clean: DataFrame) -> DataFrame:
+    """Number of apps rated exactly 'Mature 17+'."""
     return clean.agg(F.count_if(F.col("content_rating") == F.lit("Mature 17+")).alias("apps"))
 
 
 def apps_top_reviews(clean: DataFrame, k: int = 10) -> DataFrame:
+    """Top apps by number of reviews."""
     ranked = top_k(clean.select("app", "reviews"), [F.col("reviews").desc(), F.col("app")], k)
     return ranked.select(F.col("rank").cast("int"), "app", "reviews")
 
@@ -86,11 +93,13 @@ def apps_stalest(clean: DataFrame, k: int = 15) -> DataFrame:
 
 
 def game_most_expensive(clean: DataFrame) -> DataFrame:
+    """The most expensive app in category GAME."""
     games = clean.where(F.col("category") == F.lit("GAME")).select("app", "price")
     return first_row(games, [F.col("price").desc(), F.col("app")])
 
 
 def games_top_price(clean: DataFrame, k: int = 10) -> DataFrame:
+    """The most expensive apps in category GAME, ranked."""
     games = clean.where(F.col("category") == F.lit("GAME")).select("app", "price")
     ranked = top_k(games, [F.col("price").desc(), F.col("app")], k)
     return ranked.select(F.col("rank").cast("int"), "app", "price")
@@ -110,38 +119,47 @@ def apps_clean_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def apps_rejected_values_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run ``apps_rejected_values`` over the raw tables in ``root``."""
     return apps_rejected_values(read_table(spark, root, "app_listings"))
 
 
 def apps_top_installs_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run ``apps_top_installs`` over the raw tables in ``root``."""
     return apps_top_installs(_clean(spark, root))
 
 
 def apps_category_share_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run ``apps_category_share`` over the raw tables in ``root``."""
     return apps_category_share(_clean(spark, root))
 
 
 def app_most_expensive_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run ``app_most_expensive`` over the raw tables in ``root``."""
     return app_most_expensive(_clean(spark, root))
 
 
 def apps_mature_count_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run ``apps_mature_count`` over the raw tables in ``root``."""
     return apps_mature_count(_clean(spark, root))
 
 
 def apps_top_reviews_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run ``apps_top_reviews`` over the raw tables in ``root``."""
     return apps_top_reviews(_clean(spark, root))
 
 
 def apps_stalest_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run ``apps_stalest`` over the raw tables in ``root``."""
     return apps_stalest(_clean(spark, root))
 
 
 def game_most_expensive_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run ``game_most_expensive`` over the raw tables in ``root``."""
     return game_most_expensive(_clean(spark, root))
 
 
 def games_top_price_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run ``games_top_price`` over the raw tables in ``root``."""
     return games_top_price(_clean(spark, root))
 
 

@@ -42,6 +42,7 @@ class ChildModel:
 
 
 def build_model(pages: DataFrame, profiles: DataFrame) -> ChildModel:
+    """Trusted titles, trusted people and the child-cast fact from the raw tables."""
     trusted = T.trusted_titles_with_cast(pages)
     people = T.people_trusted(profiles)
     return ChildModel(T.child_cast_fact(trusted, people), trusted, people)
@@ -52,19 +53,23 @@ def _distinct_titles(df: DataFrame, by: list[str], col: str = "titles") -> DataF
 
 
 def titles_by_country(m: ChildModel) -> DataFrame:
+    """Distinct child titles per country of origin."""
     bridged = m.child_titles.join(T.country_bridge(m.trusted), KEY)
     return _distinct_titles(bridged, ["country"])
 
 
 def titles_by_year(m: ChildModel) -> DataFrame:
+    """Distinct child titles per release year."""
     return _distinct_titles(m.fact, ["release_year"])
 
 
 def titles_by_type(m: ChildModel) -> DataFrame:
+    """Distinct child titles per media type."""
     return _distinct_titles(m.fact, ["media_type"])
 
 
 def keyword_frequency(m: ChildModel) -> DataFrame:
+    """Child titles per keyword, numbered by frequency for a word cloud."""
     bridged = m.child_titles.join(T.keyword_bridge(m.trusted), KEY)
     counts = _distinct_titles(bridged, ["keyword"])
     ranked = number_rows(counts, [F.col("titles").desc(), F.col("keyword")], "rank")
@@ -72,6 +77,7 @@ def keyword_frequency(m: ChildModel) -> DataFrame:
 
 
 def cast_by_sex(m: ChildModel) -> DataFrame:
+    """Distinct child actors per gender and their share of all child actors."""
     actors = m.fact.select("person_id", "gender").distinct()
     counts = actors.groupBy("gender").agg(F.count(F.lit(1)).alias("actors"))
     total = actors.select("person_id").distinct().agg(F.count(F.lit(1))).scalar()
@@ -83,20 +89,24 @@ def _decade(c: str) -> F.Column:
 
 
 def titles_by_decade_type(m: ChildModel) -> DataFrame:
+    """Distinct child titles per release decade and media type."""
     return _distinct_titles(m.fact.withColumn("decade", _decade("release_year")), ["decade", "media_type"])
 
 
 def related_genres(m: ChildModel) -> DataFrame:
+    """Child titles per genre, over every genre the child titles carry."""
     bridged = m.child_titles.join(T.genre_bridge(m.trusted), KEY)
     return _distinct_titles(bridged, ["genre"])
 
 
 def age_box_by_type(m: ChildModel) -> DataFrame:
+    """Minimum, quartiles and maximum of child-credit ages per media type."""
     probs = {"min_age": 0.0, "q1_age": 0.25, "median_age": 0.5, "q3_age": 0.75, "max_age": 1.0}
     return exact_quantiles(m.fact, ["media_type"], "age", probs)
 
 
 def cast_most_titles(m: ChildModel, k: int = 10) -> DataFrame:
+    """The child actors with most titles, split into films and series."""
     per = m.fact.groupBy("person_id").agg(
         F.max("person_name").alias("person_name"),
         F.count_distinct(F.when(F.col("media_type") == "movie", F.col("title_id"))).alias("films"),
@@ -108,11 +118,13 @@ def cast_most_titles(m: ChildModel, k: int = 10) -> DataFrame:
 
 
 def mean_age_kpi(m: ChildModel) -> DataFrame:
+    """Mean child age per release year and its change from the previous year present."""
     per_year = m.fact.groupBy("release_year").agg(F.avg("age").alias("mean_age"))
     return change_from_previous(per_year, "release_year", "mean_age", "change")
 
 
 def film_cast_by_age(m: ChildModel) -> DataFrame:
+    """Every child film credit, numbered youngest first."""
     films = m.fact.where(F.col("media_type") == "movie").select(
         "title_id", "title", "person_id", "person_name", "age")
     ranked = number_rows(films, [F.col("age"), F.col("title_id"), F.col("person_id")], "rank")
@@ -120,12 +132,14 @@ def film_cast_by_age(m: ChildModel) -> DataFrame:
 
 
 def cast_popularity_profile(m: ChildModel) -> DataFrame:
+    """Per child actor: popularity, mean child age and distinct titles."""
     return m.fact.groupBy("person_id").agg(
         F.max("person_name").alias("person_name"), F.max("popularity").alias("popularity"),
         F.avg("age").alias("mean_age"), F.count_distinct(*KEY).alias("titles"))
 
 
 def keywords_by_decade(m: ChildModel, k: int = 5) -> DataFrame:
+    """The five keywords on most child titles per decade, with their share."""
     decades = m.fact.select(*KEY, _decade("release_year").alias("decade")).distinct()
     bridged = decades.join(T.keyword_bridge(m.trusted), KEY)
     counts = _distinct_titles(bridged, ["decade", "keyword"])
@@ -137,12 +151,14 @@ def keywords_by_decade(m: ChildModel, k: int = 5) -> DataFrame:
 
 
 def popularity_by_age(m: ChildModel) -> DataFrame:
+    """One point per child actor: youngest age, popularity, gender and titles."""
     return m.fact.groupBy("person_id").agg(
         F.min("age").alias("age"), F.max("popularity").alias("popularity"),
         F.max("gender").alias("gender"), F.count_distinct(*KEY).alias("titles"))
 
 
 def age_box_by_certification(m: ChildModel) -> DataFrame:
+    """Child-credit age quartiles and mean per content certification."""
     certified = m.fact.join(m.trusted.select(*KEY, "certification"), KEY)
     probs = {"min_age": 0.0, "q1_age": 0.25, "median_age": 0.5, "q3_age": 0.75, "max_age": 1.0}
     box = exact_quantiles(certified, ["certification"], "age", probs)
@@ -152,6 +168,7 @@ def age_box_by_certification(m: ChildModel) -> DataFrame:
 
 
 def cast_continued_acting(m: ChildModel) -> DataFrame:
+    """Child actors with a credit at an age above 12, with counts."""
     every = T.with_age(T.credits(m.trusted), m.people).where(F.col("age") > 12)
     later = every.join(m.child_actors, "person_id", "left_semi")
     return later.groupBy("person_id").agg(
@@ -164,11 +181,13 @@ def _child_title_rows(m: ChildModel) -> DataFrame:
 
 
 def child_title_ratings(m: ChildModel) -> DataFrame:
+    """Mean audience score of the distinct child titles per media type."""
     return _child_title_rows(m).groupBy("media_type").agg(
         F.avg("vote_average").alias("mean_vote"), F.count(F.lit(1)).alias("titles"))
 
 
 def mean_certification(m: ChildModel) -> DataFrame:
+    """Mean numeric certification of the distinct child titles per media type."""
     text = F.trim("certification")
     numeric = F.when(text.rlike(r"^[0-9]+$"), text.try_cast("bigint"))
     rows = _child_title_rows(m).withColumn("__c", numeric).where(F.col("__c").isNotNull())
@@ -177,6 +196,7 @@ def mean_certification(m: ChildModel) -> DataFrame:
 
 
 def cast_died_in_childhood(m: ChildModel) -> DataFrame:
+    """Number of child actors who died aged 12 or under."""
     died = m.people.where(F.col("death_date").isNotNull() & F.col("birth_date").isNotNull()
                           & ((F.year("death_date") - F.year("birth_date")) <= 12))
     return m.child_actors.join(died, "person_id", "left_semi").agg(F.count(F.lit(1)).alias("actors"))
@@ -191,6 +211,7 @@ def age_quartiles_approx(m: ChildModel, accuracy: int = 10_000) -> DataFrame:
 
 
 def keywords_in_both(m: ChildModel) -> DataFrame:
+    """Keywords carried by at least one studied film and one studied series."""
     kb = T.keyword_bridge(m.trusted.select(*T.TRUSTED_COLUMNS))
     per = kb.groupBy("keyword").agg(
         F.count_if(F.col("media_type") == "movie").alias("films"),
@@ -214,6 +235,7 @@ def _model(spark: SparkSession, root: str) -> ChildModel:
 
 
 def _job(fn):
+    """Run ```` over the raw tables in ``root``."""
     def run(spark: SparkSession, root: str) -> DataFrame:
         return fn(_model(spark, root))
     run.__name__ = f"{fn.__name__}_job"

@@ -28,6 +28,7 @@ def operation_result(op: F.Column, a: F.Column, b: F.Column) -> F.Column:
 
 
 def max_of_operations(ops: DataFrame, by: str = "user_id") -> DataFrame:
+    """Per group, the largest result of the operation named on each row."""
     result = operation_result(F.col("op"), F.col("a").cast("double"), F.col("b").cast("double"))
     return ops.groupBy(by).agg(F.max(result).alias("max_result"))
 

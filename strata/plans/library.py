@@ -18,10 +18,12 @@ from strata.sources.tables import read_table
 
 
 def books_published_after(books: DataFrame, day: str = "2014-12-31") -> DataFrame:
+    """Books published after ``day`` (NULL dates drop out)."""
     return books.where(F.col("published_on") > F.lit(day).cast("date"))
 
 
 def books_most_expensive(books: DataFrame, k: int = 10) -> DataFrame:
+    """The most expensive books, ranked by price, then id."""
     priced = books.where(F.col("price").isNotNull()).select("book_id", "title", "price")
     ranked = top_k(priced, [F.col("price").desc(), F.col("book_id")], k)
     return ranked.select(F.col("rank").cast("int"), "book_id", "title", "price")
@@ -33,6 +35,7 @@ def _books_per(books: DataFrame, key: str) -> DataFrame:
 
 
 def publishers_top_with_address(books: DataFrame, publishers: DataFrame, k: int = 5) -> DataFrame:
+    """Publishers with most books, grouped by name, state and city."""
     per_pub = _books_per(books, "publisher_id").join(
         publishers.select("publisher_id", "publisher_name", "state", "city"), "publisher_id")
     grouped = per_pub.groupBy("publisher_name", "state", "city").agg(
@@ -43,6 +46,7 @@ def publishers_top_with_address(books: DataFrame, publishers: DataFrame, k: int
 
 
 def authors_book_counts(authors: DataFrame, books: DataFrame) -> DataFrame:
+    """Every author with their number of books, zeros kept."""
     counts = _books_per(books, "author_id")
     joined = authors.select("author_id", "author_name", "birth_date").join(counts, "author_id", "left")
     return joined.select("author_id", "author_name", "birth_date",
@@ -72,12 +76,14 @@ def authors_published_outside(authors: DataFrame, books: DataFrame, publishers:
 
 
 def author_most_published(authors: DataFrame, books: DataFrame) -> DataFrame:
+    """The author with the most books; the smallest id wins a tie."""
     counts = authors_book_counts(authors, books)
     return first_row(counts.select("author_id", "author_name", "book_count"),
                      [F.col("book_count").desc(), F.col("author_id")])
 
 
 def authors_without_books(authors: DataFrame, books: DataFrame) -> DataFrame:
+    """Distinct names of authors who have no book."""
     ids = books.select("author_id").where(F.col("author_id").isNotNull())
     return (authors.join(ids, "author_id", "left_anti")
             .select("author_name").distinct())
@@ -85,6 +91,7 @@ def authors_without_books(authors: DataFrame, books: DataFrame) -> DataFrame:
 
 def top_books_with_names(books: DataFrame, authors: DataFrame, publishers: DataFrame,
                          k: int = 10) -> DataFrame:
+    """The most expensive books with author and publisher names."""
     top = (books.where(F.col("price").isNotNull())
            .select("book_id", "title", "price", "author_id", "publisher_id"))
     top = top_k(top, [F.col("price").desc(), F.col("book_id")], k)
@@ -95,6 +102,7 @@ def top_books_with_names(books: DataFrame, authors: DataFrame, publishers: DataF
 
 
 def top_publishers_by_id(books: DataFrame, publishers: DataFrame, k: int = 5) -> DataFrame:
+    """Publishers with most books, by id and name."""
     per_pub = _books_per(books, "publisher_id").join(
         publishers.select("publisher_id", "publisher_name"), "publisher_id")
     ranked = top_k(per_pub.select("publisher_id", "publisher_name", "book_count"),
@@ -130,31 +138,38 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def books_published_after_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run ``books_published_after`` over the raw tables in ``root``."""
     return books_published_after(_t(spark, root, "books"))
 
 
 def books_most_expensive_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run ``books_most_expensive`` over the raw tables in ``root``."""
     return books_most_expensive(_t(spark, root, "books"))
 
 
 def publishers_top_with_address_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run ``publishers_top_with_address`` over the raw tables in ``root``."""
     return publishers_top_with_address(_t(spark, root, "books"), _t(spark, root, "publishers"))
 
 
 def authors_book_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run ``authors_book_counts`` over the raw tables in ``root``."""
     return authors_book_counts(_t(spark, root, "authors"), _t(spark, root, "books"))
 
 
 def authors_published_outside_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run ``authors_published_outside`` over the raw tables in ``root``."""
     return authors_published_outside(_t(spark, root, "authors"), _t(spark, root, "books"),
                                      _t(spark, root, "publishers"))
 
 
 def author_most_published_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run ``author_most_published`` over the raw tables in ``root``."""
     return author_most_published(_t(spark, root, "authors"), _t(spark, root, "books"))
 
 
 def authors_without_books_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run ``authors_without_books`` over the raw tables in ``root``."""
     return authors_without_books(_t(spark, root, "authors"), _t(spark, root, "books"))
 
 
@@ -176,10 +191,12 @@ def export_top_publishers_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def book_price_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run ``book_price_summary`` over the raw tables in ``root``."""
     return book_price_summary(_t(spark, root, "books"))
 
 
 def books_above_mean_price_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run ``books_above_mean_price`` over the raw tables in ``root``."""
     return books_above_mean_price(_t(spark, root, "books"))
 
 

@@ -24,10 +24,12 @@ def names_upper(names: DataFrame) -> DataFrame:
 
 
 def names_by_year_sex(names: DataFrame) -> DataFrame:
+    """Non-null names per year and sex (NULL sex is a group)."""
     return names.groupBy("year", "sex").agg(F.count("name").alias("names"))
 
 
 def names_top_by_sex(names: DataFrame, sexes: tuple[str, ...] = ("F", "M")) -> DataFrame:
+    """Per sex, the upper-cased name and year with most rows."""
     counted = (names.where(F.col("sex").isin(*sexes) & F.col("name").isNotNull())
                .groupBy("sex", F.upper("name").alias("name"), "year")
                .agg(F.count(F.lit(1)).alias("row_count")))
@@ -37,12 +39,14 @@ def names_top_by_sex(names: DataFrame, sexes: tuple[str, ...] = ("F", "M")) -> D
 
 
 def names_earliest_totals(names: DataFrame, k: int = 10) -> DataFrame:
+    """The earliest year and sex groups with their row counts."""
     counted = names.groupBy("year", "sex").agg(F.count(F.lit(1)).alias("row_count"))
     ranked = top_k(counted, [F.col("year"), F.col("sex").asc_nulls_last()], k, rank_col="position")
     return ranked.select(F.col("position").cast("int"), "year", "sex", "row_count")
 
 
 def names_top3_by_decade(names: DataFrame, since: int = 1950, n: int = 3) -> DataFrame:
+    """Each decade's three most registered names as 'NAME (n), ...'."""
     cleaned = names.select(F.upper(F.trim("name")).alias("name"),
                            (F.col("year") - F.pmod("year", F.lit(10))).alias("decade"), "births")
     cleaned = cleaned.where(F.col("name").isNotNull() & (F.col("decade") >= since))
@@ -70,18 +74,22 @@ def names_upper_export_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def names_by_year_sex_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run ``names_by_year_sex`` over the raw tables in ``root``."""
     return names_by_year_sex(_names(spark, root))
 
 
 def names_top_by_sex_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run ``names_top_by_sex`` over the raw tables in ``root``."""
     return names_top_by_sex(_names(spark, root))
 
 
 def names_earliest_totals_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run ``names_earliest_totals`` over the raw tables in ``root``."""
     return names_earliest_totals(_names(spark, root))
 
 
 def names_top3_by_decade_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run ``names_top3_by_decade`` over the raw tables in ``root``."""
     return names_top3_by_decade(_names(spark, root))
 
 

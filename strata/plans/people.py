@@ -49,6 +49,7 @@ def name_pool(names: DataFrame, size: int = POOL_SIZE) -> DataFrame:
 
 def people_enriched(spark: SparkSession, names: DataFrame, n: int = POPULATION_SIZE,
                     seed: int = SEED) -> DataFrame:
+    """The synthetic population: ids, pool names and hashed random attributes."""
     people = draw_from_pool(spark, n, name_pool(names), "pool_index", "name", seed)
     return people.select(
         "person_id", "name",
@@ -58,6 +59,7 @@ def people_enriched(spark: SparkSession, names: DataFrame, n: int = POPULATION_S
 
 
 def generation(year: F.Column) -> F.Column:
+    """Generation label of a birth year; years outside the ranges get the default."""
     expr = None
     for label, lo, hi in GENERATIONS:
         cond = year.between(lo, hi)
@@ -80,6 +82,7 @@ def check_agree(api: DataFrame, sql: DataFrame) -> None:
 
 def people_born_since(spark: SparkSession, people: DataFrame, year: int = 2000,
                       view: str = "people") -> DataFrame:
+    """People born in ``year`` or later, checked against the same SQL query."""
     api = people.where(F.col("birth_year") >= year)
     people.createOrReplaceTempView(view)
     sql = spark.sql(f"SELECT * FROM {view} WHERE birth_year >= {int(year)}")
@@ -89,6 +92,7 @@ def people_born_since(spark: SparkSession, people: DataFrame, year: int = 2000,
 
 def people_cohort_count(spark: SparkSession, people: DataFrame, lo: int = 1980, hi: int = 1994,
                         view: str = "people") -> DataFrame:
+    """Number of people born in ``lo``..``hi``, checked against SQL."""
     api = people.where(F.col("birth_year").between(lo, hi)).agg(F.count(F.lit(1)).alias("millennials"))
     people.createOrReplaceTempView(view)
     sql = spark.sql(f"SELECT COUNT(*) AS millennials FROM {view} "
@@ -98,6 +102,7 @@ def people_cohort_count(spark: SparkSession, people: DataFrame, lo: int = 1980,
 
 
 def generations_by_country(people: DataFrame) -> DataFrame:
+    """People per country and generation."""
     return (people.groupBy("country", generation(F.col("birth_year")).alias("generation"))
             .agg(F.count(F.lit(1)).alias("people"))
             .orderBy("country", "generation"))
@@ -118,12 +123,15 @@ def people_enriched_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def people_born_since_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run ``people_born_since`` over the raw tables in ``root``."""
     return people_born_since(spark, _people(spark, root))
 
 
 def people_cohort_count_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run ``people_cohort_count`` over the raw tables in ``root``."""
     return people_cohort_count(spark, _people(spark, root))
 
 
 def generations_by_country_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run ``generations_by_country`` over the raw tables in ``root``."""
     return generations_by_country(_people(spark, root))

@@ -54,10 +54,12 @@ def _latest_key() -> Column:
 
 
 def distinct_rentals(rentals: DataFrame) -> DataFrame:
+    """The wide rental rows with verbatim repeats removed."""
     return rentals.distinct()
 
 
 def entity_table(rentals: DataFrame, entity: str) -> DataFrame:
+    """One row per id of ``entity`` with the attributes of its latest rental."""
     key, attrs = ENTITIES[entity]
     rows = distinct_rentals(rentals).select(key, *attrs, _latest_key().alias("__o"))
     latest = rows.groupBy(key).agg(F.max_by(F.struct(*attrs), F.col("__o")).alias("a"))
@@ -67,6 +69,7 @@ def entity_table(rentals: DataFrame, entity: str) -> DataFrame:
 def rental_facts(rentals: DataFrame) -> DataFrame:
     # Copies share rental_id, so partitioning by it once serves both the
     # de-duplication and the per-rental choice: one shuffle, not two.
+    """One row per rental with keys, parsed times, mileage and exact amount."""
     distinct = distinct_rentals(rentals.repartition("rental_id"))
     others = [c for c in distinct.columns if c != "rental_id"]
     order = F.struct(_latest_key().alias("o"), F.struct(*others).alias("rest"))
@@ -81,6 +84,7 @@ def rental_facts(rentals: DataFrame) -> DataFrame:
 
 
 def rental_car_dimension(rentals: DataFrame) -> DataFrame:
+    """The car table with its fuel type folded in."""
     cars = entity_table(rentals, "car")
     fuels = entity_table(rentals, "fuel")
     return cars.join(fuels, "fuel_id").select("car_id", "car_class", "car_brand", "car_model",
@@ -88,6 +92,7 @@ def rental_car_dimension(rentals: DataFrame) -> DataFrame:
 
 
 def rental_revenue_by_month(facts: DataFrame, car_dimension: DataFrame) -> DataFrame:
+    """Rentals, revenue and days per start month and car class."""
     joined = facts.where(F.col("rental_start").isNotNull()).join(car_dimension.select("car_id", "car_class"), "car_id")
     return joined.groupBy(F.trunc(F.to_date("rental_start"), "month").alias("month"), "car_class").agg(
         F.count(F.lit(1)).alias("rentals"),
@@ -105,6 +110,7 @@ def seller_revenue(facts: DataFrame, sellers: DataFrame) -> DataFrame:
 
 
 def rental_constraint_violations(rentals: DataFrame) -> DataFrame:
+    """Repeated rows, conflicting entity attributes and bad dates, counted."""
     distinct = distinct_rentals(rentals)
     unique = distinct.agg(F.count(F.lit(1))).scalar()
     repeated = rentals.agg(F.count(F.lit(1)).alias("total")).select(
@@ -134,6 +140,7 @@ def _rentals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _entity_job(entity: str):
+    """Run ``_entity`` over the raw tables in ``root``."""
     def run(spark: SparkSession, root: str) -> DataFrame:
         table = entity_table(_rentals(spark, root), entity)
         return write_report(table, output_path(spark, "rentals", "normalised", f"{entity}s"))
@@ -149,11 +156,13 @@ rental_sellers_job = _entity_job("seller")
 
 
 def rental_facts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run ``rental_facts`` over the raw tables in ``root``."""
     return write_report(rental_facts(_rentals(spark, root)),
                         output_path(spark, "rentals", "normalised", "rentals"))
 
 
 def rental_constraint_violations_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run ``rental_constraint_violations`` over the raw tables in ``root``."""
     return write_report(rental_constraint_violations(_rentals(spark, root)),
                         output_path(spark, "rentals", "constraint_violations"))
 
@@ -169,11 +178,13 @@ def rental_car_dimension_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rental_seller_revenue_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run ``rental_seller_revenue`` over the raw tables in ``root``."""
     rentals = _rentals(spark, root)
     return seller_revenue(rental_facts(rentals), entity_table(rentals, "seller"))
 
 
 def rental_revenue_by_month_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run ``rental_revenue_by_month`` over the raw tables in ``root``."""
     rentals = _rentals(spark, root)
     return rental_revenue_by_month(rental_facts(rentals), rental_car_dimension(rentals))
 

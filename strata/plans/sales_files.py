@@ -31,6 +31,7 @@ RUN_BUCKET = 100_000
 
 
 def distinct_rows(rows: DataFrame) -> DataFrame:
+    """The landed file rows with verbatim repeats removed."""
     return rows.select("file_name", "line_no", "line", "landed_at").distinct()
 
 
@@ -57,6 +58,7 @@ def _classified(rows: DataFrame) -> DataFrame:
 
 
 def sale_lines_parsed(rows: DataFrame) -> DataFrame:
+    """Valid data lines parsed into typed sale lines, keeping file and position."""
     data = _classified(rows).where(F.col("__ok"))
     f = F.col("__f")
     return data.select(
@@ -69,6 +71,7 @@ def sale_lines_parsed(rows: DataFrame) -> DataFrame:
 
 
 def sale_lines_rejected(rows: DataFrame) -> DataFrame:
+    """Invalid data lines with a reason: blank, field_count or bad_value."""
     bad = _classified(rows).where(~F.col("__ok"))
     reason = (F.when(F.trim(F.col("__text")) == "", "blank")
                .when(F.size("__f") != 5, "field_count")
@@ -162,6 +165,7 @@ def daily_report_lines(rows: DataFrame, head: int = 10, reports: DataFrame | Non
 
 
 def archive_listing(rows: DataFrame) -> DataFrame:
+    """Per file: archive date and number of distinct lines, header included."""
     distinct = distinct_rows(rows)
     return distinct.groupBy("file_name").agg(
         F.to_date(F.min("landed_at")).alias("archive_date"),
@@ -204,11 +208,13 @@ def sale_lines_parsed_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sale_lines_rejected_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run ``sale_lines_rejected`` over the raw tables in ``root``."""
     return write_report(sale_lines_rejected(_rows(spark, root)),
                         output_path(spark, "sales_files", "quarantine"))
 
 
 def daily_sales_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run ``daily_sales_report`` over the raw tables in ``root``."""
     return write_report(daily_sales_report(_rows(spark, root)),
                         output_path(spark, "sales_files", "reports"))
 
@@ -225,6 +231,7 @@ def daily_report_lines_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sale_files_archive_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run ``sale_files_archive`` over the raw tables in ``root``."""
     rows = _rows(spark, root)
     write_archive(rows, output_path(spark, "sales_files", "archive"))
     return archive_listing(rows)

@@ -38,11 +38,13 @@ def distinct_lines(transactions: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def completed_lines(transactions: DataFrame, columns: list[str]) -> DataFrame:
+    """Distinct completed sale lines projected to ``columns``."""
     done = transactions.where(F.col("status") == F.lit(COMPLETED))
     return distinct_lines(done, columns)
 
 
 def amount() -> F.Column:
+    """Line amount: quantity times unit price, exact decimal."""
     return F.col("quantity").cast("decimal(20,0)") * F.col("unit_price")
 
 
@@ -72,6 +74,7 @@ def seller_commission(transactions: DataFrame, sellers: DataFrame) -> DataFrame:
 
 
 def seller_most_sales(transactions: DataFrame, sellers: DataFrame) -> DataFrame:
+    """The registered seller with most completed lines."""
     lines = completed_lines(transactions, ["seller_id"])
     counts = lines.groupBy("seller_id").agg(F.count(F.lit(1)).alias("sales"))
     named = counts.join(sellers.select("seller_id", "seller_name"), "seller_id")
@@ -104,6 +107,7 @@ def product_most_sold(transactions: DataFrame, start: str = "2020-02-03",
 
 
 def customer_top_spender(transactions: DataFrame) -> DataFrame:
+    """The customer with the largest completed spend."""
     lines = completed_lines(transactions, ["customer_id", "customer_name", "quantity", "unit_price"])
     spend = lines.groupBy("customer_id").agg(F.sum(amount()).cast("decimal(18,2)").alias("spend"))
     best = first_row(spend, [F.col("spend").desc(), F.col("customer_id")])
@@ -143,6 +147,7 @@ def dependants_with_seller_totals(transactions: DataFrame, dependants: DataFrame
 
 def products_least_sold(transactions: DataFrame, channels: tuple[int, ...] = (1, 2),
                         k: int = 10) -> DataFrame:
+    """Product and channel pairs with fewest units over the given channels."""
     chosen = transactions.where(F.col("channel_id").isin(*channels))
     lines = completed_lines(chosen, ["product_id", "product_name", "channel_id",
                                      "channel_name", "quantity"])
@@ -155,6 +160,7 @@ def products_least_sold(transactions: DataFrame, channels: tuple[int, ...] = (1,
 
 
 def state_mean_spend(transactions: DataFrame) -> DataFrame:
+    """Mean completed line amount per state, exact and rounded half-up."""
     lines = completed_lines(transactions, ["state", "quantity", "unit_price"])
     agg = lines.groupBy("state").agg(F.sum(amount()).alias("s"), F.count(F.lit(1)).alias("n"))
     return (agg.select("state", round_ratio_half_up("s", "n", 2).alias("mean_spend"))
@@ -162,10 +168,12 @@ def state_mean_spend(transactions: DataFrame) -> DataFrame:
 
 
 def sales_deleted(transactions: DataFrame) -> DataFrame:
+    """Distinct ids of soft-deleted sales."""
     return transactions.where(F.col("deleted")).select("sale_id").distinct()
 
 
 def state_product_mean_qty(transactions: DataFrame) -> DataFrame:
+    """Mean units per completed line per state and product, to four places."""
     lines = completed_lines(transactions, ["state", "product_id", "product_name", "quantity"])
     agg = lines.groupBy("state", "product_id", "product_name").agg(
         F.sum("quantity").alias("s"), F.count(F.lit(1)).alias("n"))
@@ -232,6 +240,7 @@ STORE_KEYS = [
 
 
 def store_constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
+    """Duplicate keys, NULLs and orphan seller references per store table."""
     return constraint_violations(tables, STORE_KEYS)
 
 
@@ -242,44 +251,54 @@ def _tx(spark: SparkSession, root: str) -> DataFrame:
 
 
 def seller_commission_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run ``seller_commission`` over the raw tables in ``root``."""
     return seller_commission(_tx(spark, root), read_table(spark, root, "store_sellers"))
 
 
 def seller_most_sales_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run ``seller_most_sales`` over the raw tables in ``root``."""
     return seller_most_sales(_tx(spark, root), read_table(spark, root, "store_sellers"))
 
 
 def product_most_sold_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run ``product_most_sold`` over the raw tables in ``root``."""
     return product_most_sold(_tx(spark, root))
 
 
 def customer_top_spender_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run ``customer_top_spender`` over the raw tables in ``root``."""
     return customer_top_spender(_tx(spark, root))
 
 
 def dependant_of_lowest_seller_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run ``dependant_of_lowest_seller`` over the raw tables in ``root``."""
     return dependant_of_lowest_seller(_tx(spark, root), read_table(spark, root, "store_sellers"),
                                       read_table(spark, root, "store_dependants"))
 
 
 def dependants_with_seller_totals_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run ``dependants_with_seller_totals`` over the raw tables in ``root``."""
     return dependants_with_seller_totals(_tx(spark, root),
                                          read_table(spark, root, "store_dependants"))
 
 
 def products_least_sold_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run ``products_least_sold`` over the raw tables in ``root``."""
     return products_least_sold(_tx(spark, root))
 
 
 def state_mean_spend_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run ``state_mean_spend`` over the raw tables in ``root``."""
     return state_mean_spend(_tx(spark, root))
 
 
 def sales_deleted_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run ``sales_deleted`` over the raw tables in ``root``."""
     return sales_deleted(_tx(spark, root))
 
 
 def state_product_mean_qty_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run ``state_product_mean_qty`` over the raw tables in ``root``."""
     return state_product_mean_qty(_tx(spark, root))
 
 
@@ -290,10 +309,12 @@ def customers_masked_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def store_distinct_customers_approx_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run ``store_distinct_customers_approx`` over the raw tables in ``root``."""
     return distinct_customers_approx(_tx(spark, root))
 
 
 def store_monthly_revenue_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run ``store_monthly_revenue`` over the raw tables in ``root``."""
     return monthly_revenue(_tx(spark, root))
 
 

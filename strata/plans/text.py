@@ -23,6 +23,7 @@ def word_count(documents: DataFrame, min_len: int = 4) -> DataFrame:
 
 
 def word_profile(documents: DataFrame) -> DataFrame:
+    """Per document: plain vowels and palindromic words."""
     return documents.select("doc_id", vowel_count(F.col("text")).alias("vowels"),
                             palindrome_count(F.col("text")).alias("palindromes"))
 
@@ -32,10 +33,12 @@ def _documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def word_count_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run ``word_count`` over the raw tables in ``root``."""
     return word_count(_documents(spark, root))
 
 
 def word_profile_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run ``word_profile`` over the raw tables in ``root``."""
     return word_profile(_documents(spark, root))
 
 

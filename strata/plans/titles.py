@@ -44,6 +44,7 @@ def latest_copies(pages: DataFrame) -> DataFrame:
 
 
 def in_studied_genres(media_type: F.Column, genres: F.Column) -> F.Column:
+    """True where a title carries one of its media type's studied genres."""
     cond = None
     for kind, wanted in STUDIED_GENRES.items():
         c = (media_type == kind) & F.arrays_overlap(F.coalesce(genres, F.array().cast("array<string>")),
@@ -93,6 +94,7 @@ TRUSTED_COLUMNS = ["media_type", "title_id", "title", "release_date", "release_y
 
 
 def titles_trusted(pages: DataFrame) -> DataFrame:
+    """One typed row per studied title from the latest fetched copy."""
     return trusted_titles_with_cast(pages).select(*TRUSTED_COLUMNS)
 
 
@@ -159,15 +161,18 @@ def child_cast_fact(trusted_with_cast: DataFrame, people: DataFrame,
 
 
 def genre_bridge(trusted: DataFrame) -> DataFrame:
+    """Distinct (title, genre) pairs."""
     return trusted.select(*TITLE_KEY, F.explode("genres").alias("genre")).where(
         F.col("genre").isNotNull()).distinct()
 
 
 def keyword_bridge(trusted: DataFrame) -> DataFrame:
+    """(title, keyword) pairs over the cleaned keywords."""
     return trusted.select(*TITLE_KEY, F.explode("keywords").alias("keyword"))
 
 
 def country_bridge(trusted: DataFrame) -> DataFrame:
+    """(title, country) pairs over the distinct countries."""
     return trusted.select(*TITLE_KEY, F.explode("countries").alias("country"))
 
 
@@ -212,6 +217,7 @@ def land_raw_pages(spark: SparkSession, pages: DataFrame, root: str, max_records
 
 
 def write_trusted_titles(trusted: DataFrame, path: str) -> None:
+    """Write trusted titles partitioned by ingest year, month and day."""
     laid = trusted.withColumn("ingest_year", F.year("ingest_date")).withColumn(
         "ingest_month", F.month("ingest_date")).withColumn("ingest_day", F.dayofmonth("ingest_date"))
     write_zone(laid, path, ["ingest_year", "ingest_month", "ingest_day"])
@@ -228,10 +234,12 @@ def _profiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def titles_raw_landing_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run ``titles_raw_landing`` over the raw tables in ``root``."""
     return land_raw_pages(spark, _pages(spark, root), output_path(spark, "lake"))
 
 
 def title_pages_flat_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run ``title_pages_flat`` over the raw tables in ``root``."""
     flat = flat_pages(_pages(spark, root))
     write_delimited(flat, output_path(spark, "lake", "exports", "title_pages_csv"), bom=True)
     return flat
@@ -247,6 +255,7 @@ def titles_trusted_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def people_trusted_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run ``people_trusted`` over the raw tables in ``root``."""
     people = people_trusted(_profiles(spark, root))
     path = output_path(spark, "lake", "trusted", "people")
     write_zone(people, path, ["ingest_date"])
@@ -254,6 +263,7 @@ def people_trusted_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def child_cast_fact_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run ``child_cast_fact`` over the raw tables in ``root``."""
     fact = child_cast_fact(trusted_titles_with_cast(_pages(spark, root)), people_trusted(_profiles(spark, root)))
     path = output_path(spark, "lake", "refined", "child_cast_fact")
     write_zone(fact, path)
@@ -261,14 +271,17 @@ def child_cast_fact_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def title_genre_bridge_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run ``title_genre_bridge`` over the raw tables in ``root``."""
     return genre_bridge(titles_trusted(_pages(spark, root)))
 
 
 def title_keyword_bridge_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run ``title_keyword_bridge`` over the raw tables in ``root``."""
     return keyword_bridge(titles_trusted(_pages(spark, root)))
 
 
 def title_country_bridge_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run ``title_country_bridge`` over the raw tables in ``root``."""
     return country_bridge(titles_trusted(_pages(spark, root)))
 
 
@@ -296,6 +309,7 @@ def build_refined_model(spark: SparkSession, pages: DataFrame, profiles: DataFra
 
 
 def title_model_refined_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run ``title_model_refined`` over the raw tables in ``root``."""
     return build_refined_model(spark, _pages(spark, root), _profiles(spark, root),
                                output_path(spark, "lake", "refined"))
 
@@ -323,6 +337,7 @@ def lake_run(spark: SparkSession, pages: DataFrame, profiles: DataFrame, lake_ro
 
 
 def lake_run_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run ``lake_run`` over the raw tables in ``root``."""
     return lake_run(spark, _pages(spark, root), _profiles(spark, root), output_path(spark, "lake_run"))
 
 

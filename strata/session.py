@@ -73,6 +73,7 @@ def output_root(spark: SparkSession) -> str:
 
 
 def output_path(spark: SparkSession, *parts: str) -> str:
+    """A path under :func:`output_root`."""
     return _join(output_root(spark), *parts)
 
 

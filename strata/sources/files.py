@@ -44,6 +44,7 @@ def read_lines(spark: SparkSession, path: str, dtype: str = "string") -> DataFra
 
 def read_json(spark: SparkSession, path: str, schema: StructType | str,
               multiline: bool = True) -> DataFrame:
+    """JSON with an explicit schema; one document per file by default."""
     return spark.read.schema(schema).option("multiLine", multiline).json(path)
 
 

@@ -11,14 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def table_path(root: str, name: str) -> str:
+    """Where raw table ``name`` lives under ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The raw table ``name`` from ``root``."""
     return spark.read.parquet(table_path(root, name))
 
 
 def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
+    """Several raw tables from ``root``."""
     return [read_table(spark, root, n) for n in names]
 
 

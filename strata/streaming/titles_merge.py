@@ -67,6 +67,7 @@ def _current_rows(spark: SparkSession, store: str, upto_epoch: int | None = None
 
 def start_title_merge(spark: SparkSession, landing: str, schema: StructType, store: str,
                       checkpoint: str, available_now: bool = True, compact_every: int = 4) -> StreamingQuery:
+    """Start the upsert stream over landed pages; outputs go under ``store``."""
     def process(batch: DataFrame, epoch_id: int) -> None:
         session = batch.sparkSession
         _candidates(batch).write.mode("overwrite").parquet(f"{store}/candidates/epoch={epoch_id}")
