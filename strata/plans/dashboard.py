@@ -219,6 +219,14 @@ def keywords_in_both(m: ChildModel) -> DataFrame:
     return per.where((F.col("films") > 0) & (F.col("series") > 0)).select("keyword")
 
 
+def titles_by_language(m: ChildModel) -> DataFrame:
+    """Distinct child titles per original language and their share of all child titles."""
+    langs = m.child_titles.join(m.trusted.select(*KEY, "original_language"), KEY)
+    total = m.child_titles.agg(F.count(F.lit(1))).scalar()
+    counts = langs.groupBy("original_language").agg(F.count(F.lit(1)).alias("titles"))
+    return counts.select("original_language", "titles", (F.col("titles") * F.lit(100.0) / total).alias("share"))
+
+
 def cast_thirds(m: ChildModel) -> DataFrame:
     """Each trusted title's billed cast split into three ordered parts."""
     pairs = F.transform("cast", lambda c: F.struct(c["order"].alias("o"), c["person_id"].alias("p")))
@@ -265,6 +273,7 @@ cast_died_in_childhood_job = _job(cast_died_in_childhood)
 age_quartiles_approx_job = _job(age_quartiles_approx)
 keywords_in_both_job = _job(keywords_in_both)
 cast_thirds_job = _job(cast_thirds)
+titles_by_language_job = _job(titles_by_language)
 
 
 # ---- the same datasets in SQL, used as an independent check -----------------
@@ -401,3 +410,9 @@ k AS (SELECT media_type, unnest(keywords) AS keyword FROM trusted)
 SELECT keyword FROM k GROUP BY keyword
 HAVING COUNT(*) FILTER (WHERE media_type = 'movie') > 0 AND COUNT(*) FILTER (WHERE media_type = 'tv') > 0
 """
+
+TITLES_BY_LANGUAGE_SQL = f"""WITH {CHILD_CTE},
+ct AS (SELECT DISTINCT media_type, title_id FROM fact)
+SELECT t.original_language, COUNT(*) AS titles, COUNT(*) * 100.0 / (SELECT COUNT(*) FROM ct) AS share
+FROM ct JOIN trusted t USING (media_type, title_id) GROUP BY t.original_language
+"""

@@ -57,6 +57,13 @@ def names_top3_by_decade(names: DataFrame, since: int = 1950, n: int = 3) -> Dat
     return out.select(F.col("decade").cast("int"), "top_names").orderBy("decade")
 
 
+def births_by_decade_sex(names: DataFrame) -> DataFrame:
+    """Registered births (the count column summed, not rows) per decade and sex."""
+    decade = (F.col("year") - F.pmod("year", F.lit(10))).cast("int").alias("decade")
+    return names.groupBy(decade, "sex").agg(F.sum("births").cast("bigint").alias("births"),
+                                            F.count(F.lit(1)).alias("rows"))
+
+
 # ---- jobs over a folder of raw tables --------------------------------------
 
 def _names(spark: SparkSession, root: str) -> DataFrame:
@@ -88,6 +95,11 @@ def names_earliest_totals_job(spark: SparkSession, root: str) -> DataFrame:
     return names_earliest_totals(_names(spark, root))
 
 
+def births_by_decade_sex_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run ``births_by_decade_sex`` over the raw tables in ``root``."""
+    return births_by_decade_sex(_names(spark, root))
+
+
 def names_top3_by_decade_job(spark: SparkSession, root: str) -> DataFrame:
     """Run ``names_top3_by_decade`` over the raw tables in ``root``."""
     return names_top3_by_decade(_names(spark, root))
@@ -121,3 +133,8 @@ SELECT CAST(decade AS INTEGER) AS decade,
        string_agg(name || ' (' || CAST(total AS VARCHAR) || ')', ', ' ORDER BY rn) AS top_names
 FROM r WHERE rn <= 3 GROUP BY decade
 """
+
+BIRTHS_BY_DECADE_SEX_SQL = """
+SELECT CAST(year - year % 10 AS INTEGER) AS decade, sex, CAST(SUM(births) AS BIGINT) AS births, COUNT(*) AS rows
+FROM birth_names GROUP BY 1, 2
+"""

@@ -17,6 +17,7 @@ NAME_CASES = [
     (names.names_earliest_totals_job, names.NAMES_EARLIEST_TOTALS_SQL),
     (names.names_top3_by_decade_job, names.NAMES_TOP3_BY_DECADE_SQL),
     (text.word_count_job, text.WORD_COUNT_SQL),
+    (names.births_by_decade_sex_job, names.BIRTHS_BY_DECADE_SEX_SQL),
 ]
 
 

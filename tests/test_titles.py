@@ -39,6 +39,7 @@ CASES = [
     (D.mean_certification_job, D.MEAN_CERTIFICATION_SQL),
     (D.cast_died_in_childhood_job, D.CAST_DIED_IN_CHILDHOOD_SQL),
     (D.keywords_in_both_job, D.KEYWORDS_IN_BOTH_SQL),
+    (D.titles_by_language_job, D.TITLES_BY_LANGUAGE_SQL),
 ]
 
 
