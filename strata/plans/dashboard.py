@@ -243,7 +243,7 @@ def _model(spark: SparkSession, root: str) -> ChildModel:
 
 
 def _job(fn):
-    """Run ```` over the raw tables in ``root``."""
+    """Wrap a dashboard function as a job over the raw tables in ``root``."""
     def run(spark: SparkSession, root: str) -> DataFrame:
         return fn(_model(spark, root))
     run.__name__ = f"{fn.__name__}_job"

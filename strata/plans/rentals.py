@@ -67,9 +67,9 @@ def entity_table(rentals: DataFrame, entity: str) -> DataFrame:
 
 
 def rental_facts(rentals: DataFrame) -> DataFrame:
+    """One row per rental with keys, parsed times, mileage and exact amount."""
     # Copies share rental_id, so partitioning by it once serves both the
     # de-duplication and the per-rental choice: one shuffle, not two.
-    """One row per rental with keys, parsed times, mileage and exact amount."""
     distinct = distinct_rentals(rentals.repartition("rental_id"))
     others = [c for c in distinct.columns if c != "rental_id"]
     order = F.struct(_latest_key().alias("o"), F.struct(*others).alias("rest"))
@@ -140,7 +140,7 @@ def _rentals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _entity_job(entity: str):
-    """Run ``_entity`` over the raw tables in ``root``."""
+    """A job that splits the ``entity`` table out of the wide rental rows and writes it."""
     def run(spark: SparkSession, root: str) -> DataFrame:
         table = entity_table(_rentals(spark, root), entity)
         return write_report(table, output_path(spark, "rentals", "normalised", f"{entity}s"))
