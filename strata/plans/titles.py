@@ -324,6 +324,7 @@ def lake_run(spark: SparkSession, pages: DataFrame, profiles: DataFrame, lake_ro
     register_dataset(spark, "trusted_titles", trusted_path, partitioned=True)
     register_dataset(spark, "trusted_people", people_path, partitioned=True)
     refined = build_refined_model(spark, pages, profiles, f"{lake_root.rstrip('/')}/refined")
+    # one row per refined table (six): a fixed, small list
     for row in refined.select("table_name", "path").collect():
         register_dataset(spark, f"refined_{row['table_name']}", row["path"])
     stages = raw.agg(F.coalesce(F.sum("records"), F.lit(0)).cast("bigint").alias("rows")).select(

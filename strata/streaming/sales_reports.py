@@ -43,6 +43,7 @@ def start_incremental_reports(spark: SparkSession, landing: str, schema: StructT
              .parquet(f"{lines_path}/epoch={epoch_id}"))
         touched = rows.select("file_name", "file_bucket").distinct()
         stored = batch.sparkSession.read.parquet(lines_path)
+        # at most BUCKETS small integers, used to prune the line store's partitions
         buckets = [r[0] for r in touched.select("file_bucket").distinct().collect()]
         history = (stored.where(F.col("file_bucket").isin(buckets))
                    .join(touched, ["file_name", "file_bucket"], "left_semi")
