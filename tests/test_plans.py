@@ -52,3 +52,12 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     d = rows_of(store.seller_commission(tx.repartition(3, F.col("seller_id")),
                                         spark.read.parquet(os.path.join(sf001, "store_sellers.parquet"))).toPandas())
     assert c == d
+
+
+def test_shares_sum_to_one_hundred(spark, sf001, odd):
+    for root in (sf001, odd):
+        total = apps.apps_category_share_job(spark, root).agg(F.sum("percent")).first()[0]
+        assert abs(total - 100.0) < 1e-9
+        for job in (dashboard.cast_by_sex_job, dashboard.titles_by_language_job):
+            share = job(spark, root).agg(F.sum("share")).first()[0]
+            assert share is None or abs(share - 100.0) < 1e-9
