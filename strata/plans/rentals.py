@@ -58,19 +58,24 @@ def distinct_rentals(rentals: DataFrame) -> DataFrame:
     return rentals.distinct()
 
 
-def entity_table(rentals: DataFrame, entity: str) -> DataFrame:
-    """One row per id of ``entity`` with the attributes of its latest rental."""
+def entity_table(rentals: DataFrame, entity: str, deduplicated: bool = False) -> DataFrame:
+    """One row per id of ``entity`` with the attributes of its latest rental.
+
+    ``deduplicated`` says the rows are already distinct (e.g. a written
+    distinct copy), which saves the de-duplication shuffle.
+    """
     key, attrs = ENTITIES[entity]
-    rows = distinct_rentals(rentals).select(key, *attrs, _latest_key().alias("__o"))
+    rows = rentals if deduplicated else distinct_rentals(rentals)
+    rows = rows.select(key, *attrs, _latest_key().alias("__o"))
     latest = rows.groupBy(key).agg(F.max_by(F.struct(*attrs), F.col("__o")).alias("a"))
     return latest.select(key, *[F.col(f"a.{c}").alias(c) for c in attrs])
 
 
-def rental_facts(rentals: DataFrame) -> DataFrame:
+def rental_facts(rentals: DataFrame, deduplicated: bool = False) -> DataFrame:
     """One row per rental with keys, parsed times, mileage and exact amount."""
     # Copies share rental_id, so partitioning by it once serves both the
     # de-duplication and the per-rental choice: one shuffle, not two.
-    distinct = distinct_rentals(rentals.repartition("rental_id"))
+    distinct = rentals if deduplicated else distinct_rentals(rentals.repartition("rental_id"))
     others = [c for c in distinct.columns if c != "rental_id"]
     order = F.struct(_latest_key().alias("o"), F.struct(*others).alias("rest"))
     latest = distinct.groupBy("rental_id").agg(F.max_by(F.struct(*others), order).alias("r"))
@@ -83,10 +88,10 @@ def rental_facts(rentals: DataFrame) -> DataFrame:
         (F.col("daily_count").cast("decimal(20,0)") * F.col("daily_rate")).cast("decimal(18,2)").alias("total_amount"))
 
 
-def rental_car_dimension(rentals: DataFrame) -> DataFrame:
+def rental_car_dimension(rentals: DataFrame, deduplicated: bool = False) -> DataFrame:
     """The car table with its fuel type folded in."""
-    cars = entity_table(rentals, "car")
-    fuels = entity_table(rentals, "fuel")
+    cars = entity_table(rentals, "car", deduplicated)
+    fuels = entity_table(rentals, "fuel", deduplicated)
     return cars.join(fuels, "fuel_id").select("car_id", "car_class", "car_brand", "car_model",
                                               "car_year", "fuel_id", "fuel_type")
 
@@ -169,12 +174,13 @@ def rental_constraint_violations_job(spark: SparkSession, root: str) -> DataFram
 
 def rental_car_dimension_job(spark: SparkSession, root: str) -> DataFrame:
     """Write the star (fact plus customer, car and seller dimensions); return the car dimension."""
-    rentals = _rentals(spark, root)
     star = output_path(spark, "rentals", "star")
-    write_report(rental_facts(rentals), f"{star}/fact_rental")
-    write_report(entity_table(rentals, "customer"), f"{star}/dim_customer")
-    write_report(entity_table(rentals, "seller"), f"{star}/dim_seller")
-    return write_report(rental_car_dimension(rentals), f"{star}/dim_car")
+    # de-duplicate once and build the fact and every dimension from that copy
+    distinct = write_report(distinct_rentals(_rentals(spark, root)), f"{star}/_distinct_rows")
+    write_report(rental_facts(distinct, deduplicated=True), f"{star}/fact_rental")
+    write_report(entity_table(distinct, "customer", deduplicated=True), f"{star}/dim_customer")
+    write_report(entity_table(distinct, "seller", deduplicated=True), f"{star}/dim_seller")
+    return write_report(rental_car_dimension(distinct, deduplicated=True), f"{star}/dim_car")
 
 
 def rental_seller_revenue_job(spark: SparkSession, root: str) -> DataFrame:
