@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.session import output_path
-from strata.sources.files import register_dataset, write_chunked_json, write_delimited, write_zone
+from strata.sources.files import register_dataset, write_chunked_json, write_delimited, write_report, write_zone
 from strata.sources.tables import read_table
 
 # Genres that put a title in scope, per media type.
@@ -204,7 +204,9 @@ def land_raw_pages(spark: SparkSession, pages: DataFrame, root: str, max_records
     records = raw_records(pages)
     write_chunked_json(records.repartition("media_type", "yyyy", "MM", "dd"), path, max_records,
                        ["media_type", "yyyy", "MM", "dd"])
-    written = spark.read.json(path).select(
+    # a one-column schema: only file names and partition folders are needed,
+    # so no pass over the JSON to infer its schema
+    written = spark.read.schema("page_id long").json(path).select(
         "media_type", F.make_date("yyyy", "MM", "dd").alias("landing_date"),
         F.input_file_name().alias("f"))
     files = written.groupBy("media_type", "landing_date").agg(F.count_distinct("f").alias("files"))
@@ -286,10 +288,16 @@ def title_country_bridge_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_refined_model(spark: SparkSession, pages: DataFrame, profiles: DataFrame, root: str) -> DataFrame:
-    """Write every refined table under ``root`` and return (table, rows) for each."""
-    with_cast = trusted_titles_with_cast(pages)
+    """Write every refined table under ``root`` and return (table, rows) for each.
+
+    The trusted titles (with their casts) and people are materialised once
+    under ``root/_staging`` and every refined table is derived from those
+    copies, so the de-duplication shuffles run once, not once per table.
+    """
+    base = root.rstrip("/")
+    with_cast = write_report(trusted_titles_with_cast(pages), f"{base}/_staging/titles_with_cast")
+    people = write_report(people_trusted(profiles), f"{base}/_staging/people")
     trusted = with_cast.select(*TRUSTED_COLUMNS)
-    people = people_trusted(profiles)
     tables = {
         "dim_title": trusted.drop("genres", "keywords", "countries"),
         "dim_person": people.select(*PEOPLE_COLUMNS),
@@ -300,7 +308,7 @@ def build_refined_model(spark: SparkSession, pages: DataFrame, profiles: DataFra
     }
     summary = None
     for name, df in tables.items():
-        path = f"{root.rstrip('/')}/{name}"
+        path = f"{base}/{name}"
         write_zone(df, path)
         part = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("table_name"), F.lit(path).alias("path"), "rows")
