@@ -253,7 +253,8 @@ def titles_trusted_job(spark: SparkSession, root: str) -> DataFrame:
     path = output_path(spark, "lake", "trusted", "titles")
     write_trusted_titles(trusted, path)
     register_dataset(spark, "trusted_titles", path, partitioned=True)
-    return spark.read.parquet(path).select(*TRUSTED_COLUMNS)
+    # the zone keeps other days' partitions; return this run's titles only
+    return trusted
 
 
 def people_trusted_job(spark: SparkSession, root: str) -> DataFrame:
@@ -261,7 +262,8 @@ def people_trusted_job(spark: SparkSession, root: str) -> DataFrame:
     people = people_trusted(_profiles(spark, root))
     path = output_path(spark, "lake", "trusted", "people")
     write_zone(people, path, ["ingest_date"])
-    return spark.read.parquet(path).select(*PEOPLE_COLUMNS)
+    # the zone keeps other days' partitions; return this run's people only
+    return people.select(*PEOPLE_COLUMNS)
 
 
 def child_cast_fact_job(spark: SparkSession, root: str) -> DataFrame:
@@ -337,9 +339,10 @@ def lake_run(spark: SparkSession, pages: DataFrame, profiles: DataFrame, lake_ro
         register_dataset(spark, f"refined_{row['table_name']}", row["path"])
     stages = raw.agg(F.coalesce(F.sum("records"), F.lit(0)).cast("bigint").alias("rows")).select(
         F.lit("raw_records").alias("table_name"), F.lit(f"{lake_root.rstrip('/')}/raw/json").alias("path"), "rows")
-    trusted_counts = (spark.table("trusted_titles").agg(F.count(F.lit(1)).alias("rows"))
+    # rows this run wrote (the zones may also hold other days' partitions)
+    trusted_counts = (titles_trusted(pages).agg(F.count(F.lit(1)).alias("rows"))
                       .select(F.lit("trusted_titles").alias("table_name"), F.lit(trusted_path).alias("path"), "rows")
-                      .unionByName(spark.table("trusted_people").agg(F.count(F.lit(1)).alias("rows"))
+                      .unionByName(people_trusted(profiles).agg(F.count(F.lit(1)).alias("rows"))
                                    .select(F.lit("trusted_people").alias("table_name"),
                                            F.lit(people_path).alias("path"), "rows")))
     return stages.unionByName(trusted_counts).unionByName(refined)
