@@ -208,3 +208,21 @@ def test_randomized_ratio_and_quantiles_against_python(spark):
             vals = np.array([float(v) for k, v in rows if k == g])
             for name, p in probs.items():
                 assert abs(res[g][name] - float(np.quantile(vals, p))) < 1e-9
+
+
+def test_ledger_and_operations_on_small_rows(spark):
+    from strata.plans import ledger
+
+    # made-up ledger rows for the test: a kind that is neither C nor D, and a NULL amount
+    rows = [("a", 10.0, "C"), ("a", 4.0, "D"), ("a", 1.0, "X"), ("b", None, "C"), ("c", 2.0, None)]
+    df = spark.createDataFrame(rows, "account string, amount double, kind string")
+    got = {r["account"]: r["balance"] for r in ledger.ledger_balance(df).collect()}
+    assert got == {"a": 5.0, "b": 0.0, "c": -2.0}
+    ops = spark.createDataFrame(
+        [(1, "+", 7.0, -3.0), (1, "/", 7.0, 0.0), (1, "%", 7.0, -3.0), (2, "/", 7.0, 0.0), (3, "?", -7.0, 3.0)],
+        "user_id int, op string, a double, b double")
+    best = {r["user_id"]: r["max_result"] for r in ledger.max_of_operations(ops).collect()}
+    assert best == {1: 4.0, 2: None, 3: -7.0 % 3.0}
+    vals = spark.createDataFrame([(v,) for v in [8, 3, 8, 6, 2, 10, 12, 4, 1]], "value long")
+    top = ledger.top_even_total(vals).first()
+    assert list(top["top_values"]) == [12, 10, 8, 8, 6] and top["total"] == 44
