@@ -226,3 +226,27 @@ def test_ledger_and_operations_on_small_rows(spark):
     vals = spark.createDataFrame([(v,) for v in [8, 3, 8, 6, 2, 10, 12, 4, 1]], "value long")
     top = ledger.top_even_total(vals).first()
     assert list(top["top_values"]) == [12, 10, 8, 8, 6] and top["total"] == 44
+
+
+def test_scores_enrolment_and_actor_ties(spark):
+    from strata.plans import actors, scores
+
+    # made-up scores for the test: repeats kept, fewer than three values
+    sc = spark.createDataFrame([("ana", 9), ("ana", 10), ("ana", 9), ("ana", 2), ("bia", 5)],
+                               "student string, score long")
+    got = {r["student"]: (list(r["best_scores"]), r["mean_best"]) for r in scores.best_scores(sc).collect()}
+    assert got == {"ana": ([10, 9, 9], Decimal("9.33")), "bia": ([5], Decimal("5.00"))}
+    rec = spark.createDataFrame([("entrants", "B", 2000), ("entrants", "A", 2001), ("entrants", "B", 2000),
+                                 ("entrants", "A", 2001), ("graduates", "C", 1999)],
+                                "kind string, segment string, year int")
+    peaks = {r["kind"]: (r["segment"], r["year"], r["records"]) for r in scores.enrolment_peaks(rec).collect()}
+    assert peaks == {"entrants": ("A", 2001, 2), "graduates": ("C", 1999, 1)}
+    act = spark.createDataFrame(
+        [(2, "Y", 5, Decimal("50.00"), Decimal("20.00"), " Film "), (1, "X", 5, Decimal("50.00"), Decimal("30.00"), "Film")],
+        "ord long, actor string, movies long, total_gross decimal(18,2), gross decimal(18,2), top_movie string")
+    assert actors.actor_most_films(act).first()["actor"] == "X"
+    assert actors.actor_best_average(act).first()["actor"] == "X"
+    assert [(r["rank"], r["actor"]) for r in actors.actors_by_gross(act).orderBy("rank").collect()] == [(1, "X"), (2, "Y")]
+    freq = actors.top_film_frequency(act).collect()
+    assert [(r["position"], r["top_movie"], r["actors"]) for r in freq] == [(1, "Film", 2)]
+    assert actors.top_film_mean_gross(act).first()["mean_gross"] == Decimal("25.00")
