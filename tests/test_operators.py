@@ -250,3 +250,18 @@ def test_scores_enrolment_and_actor_ties(spark):
     freq = actors.top_film_frequency(act).collect()
     assert [(r["position"], r["top_movie"], r["actors"]) for r in freq] == [(1, "Film", 2)]
     assert actors.top_film_mean_gross(act).first()["mean_gross"] == Decimal("25.00")
+
+
+def test_names_ties_and_groups(spark):
+    from strata.plans import names
+
+    # made-up registry rows for the test
+    rows = [("ana", "F", 1990, 5), ("Ana", "F", 1990, 1), ("bia", "F", 1991, 9), ("bia", "F", 1991, 9),
+            (" ana", "F", 1990, 3), (None, "M", 1955, 4), ("Rui", "M", 1955, 2), ("rui", None, 1956, 7)]
+    df = spark.createDataFrame(rows, "name string, sex string, year int, births int")
+    top = {r["sex"]: (r["name"], r["year"], r["row_count"]) for r in names.names_top_by_sex(df).collect()}
+    assert top == {"F": ("ANA", 1990, 2), "M": ("RUI", 1955, 1)}
+    per = {(r["year"], r["sex"]): r["names"] for r in names.names_by_year_sex(df).collect()}
+    assert per[(1955, "M")] == 1 and per[(1956, None)] == 1
+    dec = {r["decade"]: r["top_names"] for r in names.names_top3_by_decade(df).collect()}
+    assert dec == {1950: "RUI (9)", 1990: "BIA (18), ANA (9)"}
