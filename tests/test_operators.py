@@ -265,3 +265,14 @@ def test_names_ties_and_groups(spark):
     assert per[(1955, "M")] == 1 and per[(1956, None)] == 1
     dec = {r["decade"]: r["top_names"] for r in names.names_top3_by_decade(df).collect()}
     assert dec == {1950: "RUI (9)", 1990: "BIA (18), ANA (9)"}
+
+
+def test_rental_date_time_parsing(spark):
+    from strata.plans import rentals
+
+    rows = [("20240131", "9:05"), ("20240131", "23:59"), ("00000000", "10:00"), ("20240230", "10:00"),
+            ("20240131", "24:00"), ("20240131", "9:5"), ("2024013", "10:00")]
+    df = spark.createDataFrame(rows, "d string, t string")
+    got = [r[0] for r in df.select(rentals.date_time(F.col("d"), F.col("t"))).collect()]
+    assert got == [datetime.datetime(2024, 1, 31, 9, 5), datetime.datetime(2024, 1, 31, 23, 59),
+                   None, None, None, None, None]
