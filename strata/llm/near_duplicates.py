@@ -6,11 +6,13 @@ document is its coordinate.  Documents that agree in a whole band of coordinates
 are compared on their full sets of shingles.
 
 A bucket of documents that agree in a band is compared with its smallest id first.
-As most buckets hold copies of one text, that links them with as many comparisons
-as documents.  Only where a bucket still holds several unconnected groups are
-documents of different groups compared, and of those only pairs that their known
-distances to the first document allow: Jaccard distance obeys the triangle
-inequality.  No link within a bucket is lost.
+As most buckets hold copies of one text, that connects them with as many
+comparisons as documents.  Where a large bucket stays in several unconnected
+groups, its documents are compared with one other of its documents at a time,
+another in each band and round.  What is still apart then is compared in full:
+documents of different groups, and only pairs that their distances to the first
+document allow, as Jaccard distance obeys the triangle inequality.  So no link
+within a bucket is lost, and a large group of copies costs no square of its size.
 """
 
 from __future__ import annotations
@@ -137,6 +139,17 @@ def _compared(pairs: DataFrame, documents: DataFrame, shingle_words: int) -> Dat
         run, "a long, b long, shared long, total long")
 
 
+def _possible_pairs(apart: DataFrame, others: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of the same band and different components that may be similar enough."""
+    named = others.select("band", *[F.col(c).alias(f"other_{c}") for c in
+                                    ("doc_id", "n_shingles", "distance", "component")])
+    return apart.join(named, "band").where(
+        (F.col("component") != F.col("other_component"))
+        & (100 * F.least("n_shingles", "other_n_shingles") >= percent * F.greatest("n_shingles", "other_n_shingles"))
+        & (F.abs(F.col("distance") - F.col("other_distance")) <= 1 - percent / 100 + 1e-9)
+    ).select(F.least("doc_id", "other_doc_id").alias("a"), F.greatest("doc_id", "other_doc_id").alias("b")).distinct()
+
+
 def find_near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """The component of near duplicates that each document belongs to.
 
@@ -159,36 +172,45 @@ def find_near_duplicates(documents: DataFrame, shingle_words: int = 5, percent:
         F.explode("bands").alias("band"), "doc_id", "n_shingles").distinct()
     firsts = members.groupBy("band").agg(F.min_by(F.struct("doc_id", "n_shingles"), "doc_id").alias("first"),
                                          F.count("*").alias("n")).where("n > 1").select("band", "first")
-    crowded = materialise(members.join(firsts, "band").where("doc_id <> first.doc_id").select(
+    crowded = materialise(members.join(firsts, "band").select(
         "band", "doc_id", "n_shingles", F.col("first.doc_id").alias("first_id")))
-    stars = materialise(crowded.select(F.col("first_id").alias("a"), F.col("doc_id").alias("b")).distinct())
-    near = F.expr(f"100 * shared >= {percent} * total")
+    stars = materialise(crowded.where("doc_id <> first_id").select(
+        F.col("first_id").alias("a"), F.col("doc_id").alias("b")).distinct())
     measured = materialise(_compared(stars, documents, shingle_words))
-    links = copies.union(measured.where(near).select("a", "b"))
-    components = materialise(connected_components(links))
-
-    # buckets in which some document is not yet connected with the first one
-    open_bands = (crowded.join(components.select(F.col("id").alias("doc_id"), "component"), "doc_id", "left")
-                  .join(components.select(F.col("id").alias("first_id"), F.col("component").alias("first_component")),
-                        "first_id", "left")
-                  .join(measured.select(F.col("a").alias("first_id"), F.col("b").alias("doc_id"),
-                                        (1 - F.col("shared") / F.col("total")).alias("distance")),
-                        ["first_id", "doc_id"])
-                  .select("band", "doc_id", "n_shingles", "distance",
-                          F.coalesce("component", "doc_id").alias("component"),
-                          (F.coalesce("component", "doc_id") != F.coalesce("first_component", "first_id")).alias("apart")))
-    apart = open_bands.where("apart").select("band", *[F.col(c).alias(f"{c}_x") for c in
-                                                       ("doc_id", "n_shingles", "distance", "component")])
-    across = materialise(
-        apart.join(open_bands.drop("apart"), "band")
-        .where((F.col("component") != F.col("component_x"))
-               & (100 * F.least("n_shingles", "n_shingles_x") >= percent * F.greatest("n_shingles", "n_shingles_x"))
-               & (F.abs(F.col("distance") - F.col("distance_x")) <= 1 - percent / 100 + 1e-9))
-        .select(F.least("doc_id", "doc_id_x").alias("a"), F.greatest("doc_id", "doc_id_x").alias("b")).distinct())
-    if not across.isEmpty():
-        more = _compared(across, documents, shingle_words).where(near).select("a", "b")
-        components = materialise(connected_components(
-            components.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more)))
+    near = f"100 * shared >= {percent} * total"
+    components = materialise(connected_components(copies.union(measured.where(near).select("a", "b"))))
+    crowded = materialise(crowded.join(
+        measured.select(F.col("a").alias("first_id"), F.col("b").alias("doc_id"),
+                        (1 - F.col("shared") / F.col("total")).alias("distance")), ["first_id", "doc_id"], "left")
+        .select("band", "doc_id", "n_shingles", F.coalesce("distance", F.lit(0.0)).alias("distance")))
+
+    bucket_rows, turn, linked = crowded.count(), 0, True
+    while True:
+        placed = crowded.join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn(
+            "component", F.coalesce("component", "doc_id"))
+        groups = placed.groupBy("band", "component").agg(F.count("*").alias("n")).groupBy("band").agg(
+            F.count("*").alias("groups"), ((F.sum("n") ** 2 - F.sum(F.col("n") ** 2)) / 2).alias("pairs"))
+        still_open = materialise(groups.where("groups > 1"))
+        pairs_left = still_open.agg(F.sum("pairs")).first()[0]
+        if not pairs_left:
+            break
+        apart = materialise(placed.join(still_open.select("band"), "band"))
+        exhaustive = pairs_left <= bucket_rows or not linked
+        if exhaustive:
+            others = apart
+        else:
+            others = apart.groupBy("band").agg(F.min_by(
+                F.struct("doc_id", "n_shingles", "distance", "component"),
+                F.xxhash64("doc_id", "band", F.lit(turn))).alias("one")).select("band", "one.*")
+        pairs = materialise(_possible_pairs(apart, others, percent))
+        more = materialise(_compared(pairs, documents, shingle_words).where(near).select("a", "b"))
+        linked = not more.isEmpty()
+        if linked:
+            components = materialise(connected_components(
+                components.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more)))
+        if exhaustive:
+            break
+        turn += 1
 
     found = signed.select("doc_id", "n_shingles").join(
         components.select(F.col("id").alias("doc_id"), "component"), "doc_id", "left")
