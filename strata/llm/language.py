@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.arrays import lower_ascii, text_slices, utf8
 from strata.llm.samples import held_out
+from strata.llm.tables import add_from_text
 from strata.sources.tables import read_table
 
 #: Texts of each language that a model learns from, and how many of them are landmarks.
@@ -27,6 +28,8 @@ LANDMARKS = 16
 LENGTHS = (2, 3, 4)
 BUCKETS = 1 << 15
 UNKNOWN = "und"
+#: Texts in one product of matrices.
+BATCH_TEXTS = 64
 
 
 def ngram_presence(column: pa.Array) -> np.ndarray:
@@ -79,9 +82,9 @@ def learn_languages(documents: DataFrame, ridge: float = 1e-3, training_rows: in
     landmarks = _unit(ngram_presence(marks.column("text").combine_chunks())).T.copy()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text", 1 << 18):
-            for start in range(0, batch.num_rows, 64):
-                part = batch.slice(start, 64)
+        for batch in text_slices(batches, "text"):
+            for start in range(0, batch.num_rows, BATCH_TEXTS):
+                part = batch.slice(start, BATCH_TEXTS)
                 kernels = (_unit(ngram_presence(part.column("text"))) @ landmarks).astype(np.float32)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("lang"), pa.array([k.tobytes() for k in kernels], pa.binary())], ["lang", "kernels"])
@@ -104,35 +107,27 @@ def learn_languages(documents: DataFrame, ridge: float = 1e-3, training_rows: in
 
 
 def tell_languages(documents: DataFrame, model: LanguageModel | None) -> DataFrame:
-    """``doc_id, lang_pred, score``: each text's likeliest language and how well it fits, 0 to 1.
+    """The documents with ``lang_pred`` and ``score``: the likeliest language and how well it fits, 0 to 1.
 
-    ``documents`` has ``doc_id`` and ``text``; only the text is looked at, and all of
-    it.  A null text and one without letters are ``und`` with score 0, as is every
-    text if there is no model.  Each row gives a row.
+    Only the column ``text`` is looked at, and all of it.  A null text and one
+    without letters are ``und`` with score 0, as is every text if there is no model.
+    Each row gives a row; older columns of these names are replaced.
     """
     letter = regex.compile(r"\p{L}")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for slice_ in text_slices(batches, "text", 1 << 18):
-            for start in range(0, slice_.num_rows, 64):
-                batch = slice_.slice(start, 64)
-                texts = batch.column("text").to_pylist()
-                if model is None:
-                    languages, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
-                else:
-                    fit = model.scores(batch.column("text"))
-                    known = [bool(t) and letter.search(t) is not None for t in texts]
-                    languages = [model.languages[i] if k else UNKNOWN for i, k in zip(fit.argmax(axis=1), known)]
-                    scores = np.where(known, np.clip(fit.max(axis=1), 0, 1), 0.0).tolist()
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), pa.array(languages, pa.string()), pa.array(scores, pa.float64())],
-                    ["doc_id", "lang_pred", "score"])
+    def tell(texts: pa.Array) -> list[pa.Array]:
+        if model is None:
+            return [pa.array([UNKNOWN] * len(texts), pa.string()), pa.array([0.0] * len(texts))]
+        fit = np.vstack([model.scores(texts.slice(i, BATCH_TEXTS)) for i in range(0, len(texts), BATCH_TEXTS)])
+        known = [letter.search(t.as_py() or "") is not None for t in texts]
+        return [pa.array([model.languages[i] if k else UNKNOWN for i, k in zip(fit.argmax(axis=1), known)]),
+                pa.array(np.where(known, np.clip(fit.max(axis=1).astype(np.float64), 0, 1), 0.0))]
 
-    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, lang_pred string, score double")
+    return add_from_text(documents, "lang_pred string, score double", tell)
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """Every document's predicted language, with whether it was held out from training."""
     documents = read_table(spark, root, "documents")
-    told = tell_languages(documents, learn_languages(documents))
+    told = tell_languages(documents.select("doc_id", "text"), learn_languages(documents))
     return told.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")

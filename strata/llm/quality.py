@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.arrays import mix, span_hashes, text_slices, utf8
 from strata.llm.samples import held_out
+from strata.llm.tables import add_from_text
 from strata.sources.tables import read_table
 
 #: Labelled documents that a model learns from, at most.
@@ -102,25 +103,24 @@ def learn_quality(documents: DataFrame, labels: DataFrame, training_rows: int =
 
 
 def score_quality(documents: DataFrame, model: np.ndarray) -> DataFrame:
-    """``doc_id, score``: how likely a text is of good quality, from 0 to 1.
+    """The documents with ``score``: how likely a text is of good quality, from 0 to 1.
 
-    ``documents`` has ``doc_id`` and ``text``; only the text is scored, and all of
-    it.  A null or empty text gets the score of the bias.  Each row gives a row.
+    Only the column ``text`` is scored, and all of it.  A null or empty text gets
+    the score of the bias.  Each row gives a row; an older ``score`` is replaced.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text"):
-            features, bounds = word_features(batch.column("text"))
-            sums = np.concatenate([[0], np.cumsum(model[features], dtype=np.float64)])
-            logits = 10 * (sums[bounds[1:]] - sums[bounds[:-1]]) / np.maximum(1, np.diff(bounds)) + model[-1]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(1 / (1 + np.exp(-np.clip(logits, -30, 30))))], ["doc_id", "score"])
+    def scores(texts: pa.Array) -> list[pa.Array]:
+        features, bounds = word_features(texts)
+        sums = np.concatenate([[0], np.cumsum(model[features], dtype=np.float64)])
+        logits = 10 * (sums[bounds[1:]] - sums[bounds[:-1]]) / np.maximum(1, np.diff(bounds)) + model[-1]
+        return [pa.array(1 / (1 + np.exp(-np.clip(logits, -30, 30))))]
 
-    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, score double")
+    return add_from_text(documents, "score double", scores)
 
 
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """Every document's quality score, with whether it was held out from training."""
     documents = read_table(spark, root, "documents")
-    scores = score_quality(documents, learn_quality(documents, read_table(spark, root, "labels")))
+    model = learn_quality(documents, read_table(spark, root, "labels"))
+    scores = score_quality(documents.select("doc_id", "text"), model)
     return scores.select("doc_id", held_out().alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))

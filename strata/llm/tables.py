@@ -1,10 +1,15 @@
-"""Small helpers for joins and graphs that the corpus operators share."""
+"""Small helpers for joins, graphs and text columns that the corpus operators share."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from strata.llm.arrays import text_slices
 from strata.session import materialise
 
 #: Rows of a few numbers that every executor can hold: about 100 MB.
@@ -51,3 +56,19 @@ def connected_components(links: DataFrame) -> DataFrame:
         before = tuple(size)
         both = edges.union(edges.select("b", "a"))
         edges = materialise(to_smallest(to_smallest(both, smaller=False), smaller=True))
+
+
+def add_from_text(documents: DataFrame, added: str, compute: Callable[[pa.Array], list[pa.Array]]) -> DataFrame:
+    """The documents with the columns ``added`` (a schema string) that ``compute`` makes of their texts.
+
+    All other columns stay; those with the names of added ones are replaced.
+    """
+    new = StructType.fromDDL(added)
+    own = documents.drop(*new.names)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "text"):
+            yield pa.RecordBatch.from_arrays([*batch.columns, *compute(batch.column("text"))],
+                                             [*batch.schema.names, *new.names])
+
+    return own.mapInArrow(run, StructType(own.schema.fields + new.fields))
