@@ -9,10 +9,10 @@ A bucket of documents that agree in a band is compared with its smallest id firs
 As most buckets hold copies of one text, that connects them with as many
 comparisons as documents.  Where a large bucket stays in several unconnected
 groups, its documents are compared with one other of its documents at a time,
-another in each band and round.  What is still apart then is compared in full:
-documents of different groups, and only pairs that their distances to the first
-document allow, as Jaccard distance obeys the triangle inequality.  So no link
-within a bucket is lost, and a large group of copies costs no square of its size.
+another in each band and round.  What is still apart then is compared in full, but
+for pairs that known numbers rule out: shingles that no other document has can't be
+shared, and distances to the first document obey the triangle inequality.  So no
+link within a bucket is lost, and a large group of copies costs no square of its size.
 """
 
 from __future__ import annotations
@@ -139,13 +139,31 @@ def _compared(pairs: DataFrame, documents: DataFrame, shingle_words: int) -> Dat
         run, "a long, b long, shared long, total long")
 
 
+def _own_shingles(doc_ids: DataFrame, documents: DataFrame, shingle_words: int) -> DataFrame:
+    """``doc_id, own``: how many shingles of a document none of the others in ``doc_ids`` has."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "text"):
+            sets = shingle_sets(batch.column("text"), shingle_words)
+            bounds = np.cumsum([0] + [len(s) for s in sets])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), list_column(np.concatenate(sets).view(np.int64), bounds, pa.int64())],
+                ["doc_id", "shingles"])
+
+    sets = documents.select("doc_id", "text").join(sent_whole(doc_ids), "doc_id", "left_semi").mapInArrow(
+        run, "doc_id long, shingles array<long>")
+    return (sets.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
+            .agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last")).where("doc_id = last")
+            .groupBy("doc_id").agg(F.count("*").alias("own")))
+
+
 def _possible_pairs(apart: DataFrame, others: DataFrame, percent: int) -> DataFrame:
     """Pairs ``a, b`` of the same band and different components that may be similar enough."""
     named = others.select("band", *[F.col(c).alias(f"other_{c}") for c in
-                                    ("doc_id", "n_shingles", "distance", "component")])
+                                    ("doc_id", "n_shingles", "common", "distance", "component")])
     return apart.join(named, "band").where(
         (F.col("component") != F.col("other_component"))
-        & (100 * F.least("n_shingles", "other_n_shingles") >= percent * F.greatest("n_shingles", "other_n_shingles"))
+        & ((100 + percent) * F.least("common", "other_common")
+           >= percent * (F.col("n_shingles") + F.col("other_n_shingles")))
         & (F.abs(F.col("distance") - F.col("other_distance")) <= 1 - percent / 100 + 1e-9)
     ).select(F.least("doc_id", "other_doc_id").alias("a"), F.greatest("doc_id", "other_doc_id").alias("b")).distinct()
 
@@ -184,7 +202,7 @@ def find_near_duplicates(documents: DataFrame, shingle_words: int = 5, percent:
                         (1 - F.col("shared") / F.col("total")).alias("distance")), ["first_id", "doc_id"], "left")
         .select("band", "doc_id", "n_shingles", F.coalesce("distance", F.lit(0.0)).alias("distance")))
 
-    bucket_rows, turn, linked = crowded.count(), 0, True
+    bucket_rows, turn, linked, common = crowded.count(), 0, True, None
     while True:
         placed = crowded.join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn(
             "component", F.coalesce("component", "doc_id"))
@@ -195,12 +213,17 @@ def find_near_duplicates(documents: DataFrame, shingle_words: int = 5, percent:
         if not pairs_left:
             break
         apart = materialise(placed.join(still_open.select("band"), "band"))
+        if common is None:
+            own = _own_shingles(materialise(apart.select("doc_id").distinct()), documents, shingle_words)
+            common = materialise(apart.select("doc_id", "n_shingles").distinct().join(own, "doc_id", "left").select(
+                "doc_id", (F.col("n_shingles") - F.coalesce("own", F.lit(0))).alias("common")))
+        apart = apart.join(common, "doc_id")
         exhaustive = pairs_left <= bucket_rows or not linked
         if exhaustive:
             others = apart
         else:
             others = apart.groupBy("band").agg(F.min_by(
-                F.struct("doc_id", "n_shingles", "distance", "component"),
+                F.struct("doc_id", "n_shingles", "common", "distance", "component"),
                 F.xxhash64("doc_id", "band", F.lit(turn))).alias("one")).select("band", "one.*")
         pairs = materialise(_possible_pairs(apart, others, percent))
         more = materialise(_compared(pairs, documents, shingle_words).where(near).select("a", "b"))
