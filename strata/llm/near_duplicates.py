@@ -9,10 +9,10 @@ A bucket of documents that agree in a band is compared with its smallest id firs
 As most buckets hold copies of one text, that connects them with as many
 comparisons as documents.  Where a large bucket stays in several unconnected
 groups, its documents are compared with one other of its documents at a time,
-another in each band and round.  What is still apart then is compared in full, but
-for pairs that known numbers rule out: shingles that no other document has can't be
-shared, and distances to the first document obey the triangle inequality.  So no
-link within a bucket is lost, and a large group of copies costs no square of its size.
+another in each band and round.  What is still apart then is compared in full.
+Pairs whose sets must differ too much, by the parities of hashed shingles, are ruled
+out before their texts are read.  So no link within a bucket is lost, and a large
+group of copies costs no square of its size.
 """
 
 from __future__ import annotations
@@ -20,11 +20,12 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.arrays import list_column, lower_ascii, mix, text_slices, utf8, span_hashes, words
@@ -36,6 +37,12 @@ from strata.sources.tables import read_table
 BAND_ROWS = 5
 #: The chance, at most, that no band of a pair just at the threshold agrees.
 MISSED = 1e-6
+#: Bits that hold the parities of a set; more of them tell larger sets apart.
+PARITY_BITS = 1024
+#: Pairs for each row of a bucket that are few enough to compare parities without further rounds.
+EASY_PAIRS = 100
+#: Sets' parities that are sent to all executors, at most: about 30 MB.
+PROFILE_ROWS = 200_000
 
 
 def shingle_sets(column: pa.Array, shingle_words: int) -> list[np.ndarray]:
@@ -81,8 +88,16 @@ def circulant_signatures(sets: list[np.ndarray], coordinates: int) -> np.ndarray
     return result
 
 
+def set_parities(sets: list[np.ndarray]) -> np.ndarray:
+    """A row of 64-bit numbers for each set: whether an odd number of shingles hash to each bit."""
+    row = np.repeat(np.arange(len(sets)) * PARITY_BITS, [len(s) for s in sets])
+    place = (mix(np.concatenate(sets)) % np.uint64(PARITY_BITS)).astype(np.int64)
+    odd = np.bincount(row + place, minlength=len(sets) * PARITY_BITS) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def _signed_sets(documents: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """``doc_id, n_shingles, set_key, bands`` of each row.
+    """``doc_id, n_shingles, set_key, parities, bands`` of each row.
 
     Sets that are too small to reach ``percent`` with any other set have no bands.
     """
@@ -105,11 +120,12 @@ def _signed_sets(documents: DataFrame, shingle_words: int, percent: int) -> Data
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()),
                  pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
+                 list_column(set_parities(sets), np.arange(len(sets) + 1) * (PARITY_BITS // 64), pa.int64()),
                  list_column(keys.ravel().view(np.int64), limits, pa.int64())],
-                ["doc_id", "n_shingles", "set_key", "bands"])
+                ["doc_id", "n_shingles", "set_key", "parities", "bands"])
 
     return documents.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, n_shingles long, set_key binary, bands array<long>")
+        run, "doc_id long, n_shingles long, set_key binary, parities array<long>, bands array<long>")
 
 
 def _compared(pairs: DataFrame, documents: DataFrame, shingle_words: int) -> DataFrame:
@@ -139,33 +155,15 @@ def _compared(pairs: DataFrame, documents: DataFrame, shingle_words: int) -> Dat
         run, "a long, b long, shared long, total long")
 
 
-def _own_shingles(doc_ids: DataFrame, documents: DataFrame, shingle_words: int) -> DataFrame:
-    """``doc_id, own``: how many shingles of a document none of the others in ``doc_ids`` has."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text"):
-            sets = shingle_sets(batch.column("text"), shingle_words)
-            bounds = np.cumsum([0] + [len(s) for s in sets])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), list_column(np.concatenate(sets).view(np.int64), bounds, pa.int64())],
-                ["doc_id", "shingles"])
-
-    sets = documents.select("doc_id", "text").join(sent_whole(doc_ids), "doc_id", "left_semi").mapInArrow(
-        run, "doc_id long, shingles array<long>")
-    return (sets.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
-            .agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last")).where("doc_id = last")
-            .groupBy("doc_id").agg(F.count("*").alias("own")))
-
+def _may_be_near(percent: int) -> Column:
+    """Whether the parities of two sets, ``x`` and ``y``, leave room for a similarity of ``percent``.
 
-def _possible_pairs(apart: DataFrame, others: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a, b`` of the same band and different components that may be similar enough."""
-    named = others.select("band", *[F.col(c).alias(f"other_{c}") for c in
-                                    ("doc_id", "n_shingles", "common", "distance", "component")])
-    return apart.join(named, "band").where(
-        (F.col("component") != F.col("other_component"))
-        & ((100 + percent) * F.least("common", "other_common")
-           >= percent * (F.col("n_shingles") + F.col("other_n_shingles")))
-        & (F.abs(F.col("distance") - F.col("other_distance")) <= 1 - percent / 100 + 1e-9)
-    ).select(F.least("doc_id", "other_doc_id").alias("a"), F.greatest("doc_id", "other_doc_id").alias("b")).distinct()
+    Each shingle that only one of the sets has turns one parity, so the sets differ in
+    at least as many shingles as their parities do.
+    """
+    turned = [F.bit_count(F.col("x.parities")[i].bitwiseXOR(F.col("y.parities")[i])) for i in range(PARITY_BITS // 64)]
+    return (100 + percent) * reduce(Column.__add__, turned) <= (100 - percent) * (
+        F.col("x.n_shingles") + F.col("y.n_shingles"))
 
 
 def find_near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -187,45 +185,43 @@ def find_near_duplicates(documents: DataFrame, shingle_words: int = 5, percent:
                          .select(F.col("doc_id").alias("a"), F.col("set_id").alias("b")).where("a <> b").distinct())
 
     members = with_words.join(sent_whole(copies), with_words.doc_id == F.col("a"), "left_anti").select(
-        F.explode("bands").alias("band"), "doc_id", "n_shingles").distinct()
-    firsts = members.groupBy("band").agg(F.min_by(F.struct("doc_id", "n_shingles"), "doc_id").alias("first"),
-                                         F.count("*").alias("n")).where("n > 1").select("band", "first")
-    crowded = materialise(members.join(firsts, "band").select(
-        "band", "doc_id", "n_shingles", F.col("first.doc_id").alias("first_id")))
-    stars = materialise(crowded.where("doc_id <> first_id").select(
-        F.col("first_id").alias("a"), F.col("doc_id").alias("b")).distinct())
-    measured = materialise(_compared(stars, documents, shingle_words))
+        F.explode("bands").alias("band"), "doc_id").distinct()
+    firsts = members.groupBy("band").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
+    crowded = materialise(members.join(firsts, "band").select("band", "doc_id", "first_id"))
+    stars = materialise(crowded.where("doc_id <> first_id").select("first_id", "doc_id").distinct())
+    profiles = sent_whole(materialise(with_words.join(
+        materialise(crowded.select("doc_id").distinct()), "doc_id", "left_semi").select(
+        "doc_id", "n_shingles", "parities").dropDuplicates(["doc_id"])), PROFILE_ROWS)
     near = f"100 * shared >= {percent} * total"
-    components = materialise(connected_components(copies.union(measured.where(near).select("a", "b"))))
-    crowded = materialise(crowded.join(
-        measured.select(F.col("a").alias("first_id"), F.col("b").alias("doc_id"),
-                        (1 - F.col("shared") / F.col("total")).alias("distance")), ["first_id", "doc_id"], "left")
-        .select("band", "doc_id", "n_shingles", F.coalesce("distance", F.lit(0.0)).alias("distance")))
-
-    bucket_rows, turn, linked, common = crowded.count(), 0, True, None
+    possible = materialise(
+        stars.join(profiles.alias("x"), F.col("first_id") == F.col("x.doc_id"))
+        .select(stars.doc_id.alias("b"), F.struct("x.*").alias("x"))
+        .join(profiles.alias("y"), (F.col("b") == F.col("y.doc_id")) & _may_be_near(percent))
+        .select(F.col("x.doc_id").alias("a"), "b"))
+    links = _compared(possible, documents, shingle_words).where(near).select("a", "b")
+    components = materialise(connected_components(copies.union(links)))
+
+    bucket_rows, turn, linked = crowded.count(), 0, True
     while True:
-        placed = crowded.join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn(
-            "component", F.coalesce("component", "doc_id"))
+        placed = crowded.join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
+            "band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
         groups = placed.groupBy("band", "component").agg(F.count("*").alias("n")).groupBy("band").agg(
             F.count("*").alias("groups"), ((F.sum("n") ** 2 - F.sum(F.col("n") ** 2)) / 2).alias("pairs"))
         still_open = materialise(groups.where("groups > 1"))
         pairs_left = still_open.agg(F.sum("pairs")).first()[0]
         if not pairs_left:
             break
-        apart = materialise(placed.join(still_open.select("band"), "band"))
-        if common is None:
-            own = _own_shingles(materialise(apart.select("doc_id").distinct()), documents, shingle_words)
-            common = materialise(apart.select("doc_id", "n_shingles").distinct().join(own, "doc_id", "left").select(
-                "doc_id", (F.col("n_shingles") - F.coalesce("own", F.lit(0))).alias("common")))
-        apart = apart.join(common, "doc_id")
-        exhaustive = pairs_left <= bucket_rows or not linked
+        apart = materialise(placed.join(still_open.select("band"), "band").join(profiles, "doc_id"))
+        exhaustive = pairs_left <= bucket_rows * (EASY_PAIRS if turn else 1) or not linked
         if exhaustive:
             others = apart
         else:
             others = apart.groupBy("band").agg(F.min_by(
-                F.struct("doc_id", "n_shingles", "common", "distance", "component"),
+                F.struct("doc_id", "component", "n_shingles", "parities"),
                 F.xxhash64("doc_id", "band", F.lit(turn))).alias("one")).select("band", "one.*")
-        pairs = materialise(_possible_pairs(apart, others, percent))
+        pairs = materialise(apart.alias("x").join(others.alias("y"), (
+            F.col("x.band") == F.col("y.band")) & (F.col("x.component") != F.col("y.component")) & _may_be_near(percent))
+            .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct())
         more = materialise(_compared(pairs, documents, shingle_words).where(near).select("a", "b"))
         linked = not more.isEmpty()
         if linked:
