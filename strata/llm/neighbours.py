@@ -125,7 +125,7 @@ def neighbour_graph(vectors: DataFrame, shards: int, longest: float, degree: int
         graph = materialise(second.select("shard", "place", "candidates").groupBy("shard").cogroup(
             graph.join(points, ["shard", "place"]).groupBy("shard")).applyInArrow(
             improve, "place int, neighbours array<int>, changed int, shard int"))
-        if graph.agg(F.avg("changed")).first()[0] < 0.02 * degree:
+        if (graph.agg(F.avg("changed")).first()[0] or 0) < 0.02 * degree:
             break
     return points.join(graph.select("shard", "place", "neighbours"), ["shard", "place"])
 
