@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.session import output_path
+from strata.session import run_path
 from strata.sources.files import write_report
 from strata.sources.tables import read_table
 
@@ -148,7 +148,7 @@ def _entity_job(entity: str):
     """A job that splits the ``entity`` table out of the wide rental rows and writes it."""
     def run(spark: SparkSession, root: str) -> DataFrame:
         table = entity_table(_rentals(spark, root), entity)
-        return write_report(table, output_path(spark, "rentals", "normalised", f"{entity}s"))
+        return write_report(table, run_path(spark, "rentals", "normalised", f"{entity}s"))
     run.__name__ = f"rental_{entity}s_job"
     run.__doc__ = f"Split the {entity} table out of the wide rental rows and write it."
     return run
@@ -163,18 +163,18 @@ rental_sellers_job = _entity_job("seller")
 def rental_facts_job(spark: SparkSession, root: str) -> DataFrame:
     """Run ``rental_facts`` over the raw tables in ``root``."""
     return write_report(rental_facts(_rentals(spark, root)),
-                        output_path(spark, "rentals", "normalised", "rentals"))
+                        run_path(spark, "rentals", "normalised", "rentals"))
 
 
 def rental_constraint_violations_job(spark: SparkSession, root: str) -> DataFrame:
     """Run ``rental_constraint_violations`` over the raw tables in ``root``."""
     return write_report(rental_constraint_violations(_rentals(spark, root)),
-                        output_path(spark, "rentals", "constraint_violations"))
+                        run_path(spark, "rentals", "constraint_violations"))
 
 
 def rental_car_dimension_job(spark: SparkSession, root: str) -> DataFrame:
     """Write the star (fact plus customer, car and seller dimensions); return the car dimension."""
-    star = output_path(spark, "rentals", "star")
+    star = run_path(spark, "rentals", "star")
     # de-duplicate once and build the fact and every dimension from that copy
     distinct = write_report(distinct_rentals(_rentals(spark, root)), f"{star}/_distinct_rows")
     write_report(rental_facts(distinct, deduplicated=True), f"{star}/fact_rental")

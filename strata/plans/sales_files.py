@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.operators.ranking import running_total
-from strata.session import output_path
+from strata.session import output_path, run_path
 from strata.sources.files import write_lines, write_report
 from strata.sources.tables import read_table
 
@@ -31,12 +31,21 @@ RUN_BUCKET = 100_000
 
 
 def distinct_rows(rows: DataFrame) -> DataFrame:
-    """The landed file rows with verbatim repeats removed."""
-    return rows.select("file_name", "line_no", "line", "landed_at").distinct()
+    """Every distinct line of each file once, with its first landing."""
+    return rows.groupBy("file_name", "line_no", "line").agg(F.min("landed_at").alias("landed_at"))
+
+
+def reported_rows(rows: DataFrame) -> DataFrame:
+    """One text per line number: the earliest landing's, then the smallest.
+
+    A file that lands again later changes nothing.
+    """
+    first = rows.groupBy("file_name", "line_no").agg(F.min(F.struct("landed_at", "line")).alias("first"))
+    return first.select("file_name", "line_no", "first.line", "first.landed_at")
 
 
 def _fields(rows: DataFrame) -> DataFrame:
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
     return rows.withColumn("__text", text).withColumn("__f", F.split(F.col("__text"), ",", -1))
 
 
@@ -110,7 +119,7 @@ def count_runs(df: DataFrame, by: list[str], order: str, value: str, col: str =
 def daily_sales_report(rows: DataFrame) -> DataFrame:
     """One row per file: run time, first/last sale by position, runs, distincts, lines."""
     files = rows.groupBy("file_name").agg(F.min("landed_at").alias("report_time"))
-    parsed = sale_lines_parsed(rows)
+    parsed = sale_lines_parsed(reported_rows(rows))
     stats = parsed.groupBy("file_name").agg(
         F.min_by("sale_date", F.struct("line_no", "product")).alias("first_sale_date"),
         F.max_by("sale_date", F.struct("line_no", "product")).alias("last_sale_date"),
@@ -135,9 +144,7 @@ def daily_report_lines(rows: DataFrame, head: int = 10, reports: DataFrame | Non
     """
     if reports is None:
         reports = daily_sales_report(rows)
-    # one text per line number: the earliest landing's, then the smallest text
-    distinct = rows.groupBy("file_name", "line_no").agg(
-        F.min_by("line", F.struct("landed_at", "line")).alias("line"))
+    distinct = reported_rows(rows).drop("landed_at")
 
     def fmt_date(c: Column) -> Column:
         return F.coalesce(F.date_format(c, "dd/MM/yyyy"), F.lit(""))
@@ -203,28 +210,28 @@ def _rows(spark: SparkSession, root: str) -> DataFrame:
 def sale_lines_parsed_job(spark: SparkSession, root: str) -> DataFrame:
     """Parse with the fixed layout; quarantine the rest; return the parsed lines."""
     rows = _rows(spark, root)
-    write_report(sale_lines_rejected(rows), output_path(spark, "sales_files", "quarantine"))
+    write_report(sale_lines_rejected(rows), run_path(spark, "sales_files", "quarantine"))
     return sale_lines_parsed(rows)
 
 
 def sale_lines_rejected_job(spark: SparkSession, root: str) -> DataFrame:
     """Run ``sale_lines_rejected`` over the raw tables in ``root``."""
     return write_report(sale_lines_rejected(_rows(spark, root)),
-                        output_path(spark, "sales_files", "quarantine"))
+                        run_path(spark, "sales_files", "quarantine"))
 
 
 def daily_sales_report_job(spark: SparkSession, root: str) -> DataFrame:
     """Run ``daily_sales_report`` over the raw tables in ``root``."""
     return write_report(daily_sales_report(_rows(spark, root)),
-                        output_path(spark, "sales_files", "reports"))
+                        run_path(spark, "sales_files", "reports"))
 
 
 def daily_report_lines_job(spark: SparkSession, root: str) -> DataFrame:
     """Write the per-file reports once, then the numbered lines and the text file."""
     rows = _rows(spark, root)
-    reports = write_report(daily_sales_report(rows), output_path(spark, "sales_files", "reports"))
+    reports = write_report(daily_sales_report(rows), run_path(spark, "sales_files", "reports"))
     lines = write_report(daily_report_lines(rows, reports=reports),
-                         output_path(spark, "sales_files", "report_lines"))
+                         run_path(spark, "sales_files", "report_lines"))
     write_lines(lines, output_path(spark, "sales_files", "report_txt"), "line", ["seq"],
                 single_file=True)
     return lines
@@ -237,8 +244,10 @@ def sale_files_archive_job(spark: SparkSession, root: str) -> DataFrame:
     return archive_listing(rows)
 
 
+DISTINCT_LINES_CTE = "d AS (SELECT DISTINCT file_name, line_no, line FROM sale_file_rows WHERE line_no >= 1)"
+REPORTED_LINES_CTE = """d AS (SELECT file_name, line_no, arg_min(line, (landed_at, line)) AS line FROM sale_file_rows
+      WHERE line_no >= 1 GROUP BY file_name, line_no)"""
 SALE_LINES_CTE = r"""
-d AS (SELECT DISTINCT file_name, line_no, line, landed_at FROM sale_file_rows WHERE line_no >= 1),
 f AS (SELECT *, regexp_replace(line, '\r$', '') AS t, string_split(regexp_replace(line, '\r$', ''), ',') AS p FROM d),
 c AS (SELECT *, len(p) = 5
         AND regexp_matches(p[1], '^[+-]?[0-9]+$') AND TRY_CAST(p[1] AS BIGINT) IS NOT NULL
@@ -249,19 +258,19 @@ c AS (SELECT *, len(p) = 5
         AND try_strptime(p[5], '%d/%m/%Y') IS NOT NULL AS ok FROM f)
 """
 
-SALE_LINES_PARSED_SQL = f"""WITH {SALE_LINES_CTE}
+SALE_LINES_PARSED_SQL = f"""WITH {DISTINCT_LINES_CTE}, {SALE_LINES_CTE}
 SELECT file_name, line_no, CAST(p[1] AS BIGINT) AS sale_id, p[2] AS product, CAST(p[3] AS INTEGER) AS quantity,
        CAST(p[4] AS DECIMAL(18,2)) AS price, CAST(strptime(p[5], '%d/%m/%Y') AS DATE) AS sale_date
 FROM c WHERE ok
 """
 
-SALE_LINES_REJECTED_SQL = f"""WITH {SALE_LINES_CTE}
+SALE_LINES_REJECTED_SQL = f"""WITH {DISTINCT_LINES_CTE}, {SALE_LINES_CTE}
 SELECT file_name, line_no, line,
        CASE WHEN trim(t) = '' THEN 'blank' WHEN len(p) <> 5 THEN 'field_count' ELSE 'bad_value' END AS reason
 FROM c WHERE NOT ok
 """
 
-DAILY_SALES_REPORT_SQL = f"""WITH {SALE_LINES_CTE},
+DAILY_SALES_REPORT_SQL = f"""WITH {REPORTED_LINES_CTE}, {SALE_LINES_CTE},
 v AS (SELECT file_name, line_no, p[2] AS product, CAST(strptime(p[5], '%d/%m/%Y') AS DATE) AS sale_date
       FROM c WHERE ok),
 r AS (SELECT *, CASE WHEN product IS NOT DISTINCT FROM

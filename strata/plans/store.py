@@ -191,35 +191,16 @@ def customers_masked(transactions: DataFrame) -> DataFrame:
     return pairs.select("customer_id", F.sha1(F.col("customer_name")).alias("name_sha1"))
 
 
-def distinct_customers_approx(transactions: DataFrame, rsd: float = 0.01,
-                              exact_lines: int = 2000, exact_below: int = 200) -> DataFrame:
-    """Approximate distinct customers per seller and month, plus exact line counts.
-
-    A first pass counts lines per group.  Groups with few lines (at most
-    ``exact_lines``) are counted exactly from their distinct
-    (seller, month, customer) triples, which are few by construction.  Large
-    groups get a HyperLogLog++ sketch (fixed size and mergeable, so the hot
-    seller costs no more than any other); a sketch estimate under
-    ``exact_below`` is recounted exactly so small distinct counts are never
-    approximate.
+def distinct_customers(transactions: DataFrame) -> DataFrame:
+    """Distinct customers per seller and month, and lines.
+
+    Lines are first counted per customer, so a seller with most of all sales is
+    spread over its customers.
     """
     keys = ["seller_id", "month"]
-    rows = transactions.select("seller_id", F.trunc("sale_date", "month").alias("month"), "customer_id")
-    sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("lines"))
-    big = sizes.where(F.col("lines") > exact_lines).select(*keys)
-    est = (rows.join(big, keys, "left_semi").groupBy(*keys)
-               .agg(F.approx_count_distinct("customer_id", rsd).alias("est")))
-    exact_keys = (sizes.where(F.col("lines") <= exact_lines).select(*keys)
-                  .unionByName(est.where(F.col("est") < exact_below).select(*keys)))
-    exact = (rows.where(F.col("customer_id").isNotNull())
-             .join(exact_keys, keys, "left_semi")
-             .select(*keys, "customer_id").distinct()
-             .groupBy(*keys).agg(F.count(F.lit(1)).alias("exact")))
-    out = sizes.join(est, keys, "left").join(exact, keys, "left")
-    approx = F.when(F.col("est") >= exact_below, F.col("est"))
-    return out.select(
-        *keys, F.coalesce(approx, F.col("exact"), F.lit(0)).cast("bigint").alias("customers"),
-        F.col("lines").cast("bigint"))
+    per_customer = transactions.groupBy(
+        "seller_id", F.trunc("sale_date", "month").alias("month"), "customer_id").agg(F.count(F.lit(1)).alias("lines"))
+    return per_customer.groupBy(*keys).agg(F.count("customer_id").alias("customers"), F.sum("lines").alias("lines"))
 
 
 def monthly_revenue(transactions: DataFrame) -> DataFrame:
@@ -310,7 +291,7 @@ def customers_masked_job(spark: SparkSession, root: str) -> DataFrame:
 
 def store_distinct_customers_approx_job(spark: SparkSession, root: str) -> DataFrame:
     """Run ``store_distinct_customers_approx`` over the raw tables in ``root``."""
-    return distinct_customers_approx(_tx(spark, root))
+    return distinct_customers(_tx(spark, root))
 
 
 def store_monthly_revenue_job(spark: SparkSession, root: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.text import palindrome_count, vowel_count, words
-from strata.sources.tables import read_table, spread_if_narrow
+from strata.sources.tables import read_table
 
 
 def word_count(documents: DataFrame, min_len: int = 4) -> DataFrame:
@@ -29,7 +29,7 @@ def word_profile(documents: DataFrame) -> DataFrame:
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
-    return spread_if_narrow(read_table(spark, root, "documents").select("doc_id", "text"))
+    return read_table(spark, root, "documents").select("doc_id", "text")
 
 
 def word_count_job(spark: SparkSession, root: str) -> DataFrame:

@@ -23,17 +23,3 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     """Several raw tables from ``root``."""
     return [read_table(spark, root, n) for n in names]
-
-
-def spread_if_narrow(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's cores when the scan yields fewer splits.
-
-    A few large Parquet row groups give a CPU-heavy job (text parsing) only a
-    few tasks; a round-robin repartition then pays one small shuffle to use
-    every core.  Inputs with enough splits are left untouched, so at scale no
-    extra shuffle is added.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

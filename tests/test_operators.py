@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime
 import os
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
@@ -276,3 +276,14 @@ def test_rental_date_time_parsing(spark):
     got = [r[0] for r in df.select(rentals.date_time(F.col("d"), F.col("t"))).collect()]
     assert got == [datetime.datetime(2024, 1, 31, 9, 5), datetime.datetime(2024, 1, 31, 23, 59),
                    None, None, None, None, None]
+
+
+def test_ratios_are_rounded_once(spark):
+    rows = [(Decimal("123.4950"), 100), (Decimal("-123.4950"), 100), (Decimal("2.0050"), 2), (Decimal("0.0149"), 3)]
+    rows += [(Decimal(i * 7919 % 100003) / 10000, i % 97 + 1) for i in range(300)]
+    got = spark.createDataFrame(rows, "s decimal(18,4), n int").select(
+        "s", "n", numbers.round_ratio_half_up("s", "n", 2).alias("two"), numbers.round_ratio_half_up("s", "n", 4).alias("four"))
+    for r in got.collect():
+        exact = r.s / r.n
+        assert r.two == exact.quantize(Decimal("0.01"), ROUND_HALF_UP)
+        assert r.four == exact.quantize(Decimal("0.0001"), ROUND_HALF_UP)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import gzip
 import os
@@ -75,3 +76,17 @@ def test_archive_copies_are_exact(spark, odd):
     assert len({os.path.dirname(p) for p in parts}) == 1
     text = "".join(gzip.open(p, "rt", encoding="utf-8", newline="\n").read() for p in parts)
     assert text.split("\n")[:-1] == lines
+
+
+def test_a_file_that_lands_again_changes_nothing(spark):
+    day = datetime.datetime(2024, 1, 2)
+    first = [("a.csv", 0, "id,product,quantity,price,date", day), ("a.csv", 1, "1,pen,2,1.50,02/01/2024\r", day),
+             ("a.csv", 2, "2,pen,2,1.50,03/01/2024\r\r", day)]
+    again = [(name, line_no, line, day + datetime.timedelta(days=3)) for name, line_no, line, _ in first]
+    changed = [("a.csv", 1, "1,cup,9,9.00,09/01/2024", day + datetime.timedelta(days=4))]
+    schema = "file_name string, line_no int, line string, landed_at timestamp"
+    reports = [sf.daily_sales_report(spark.createDataFrame(rows, schema)).collect()
+               for rows in (first, first + again, first + again + changed)]
+    assert reports[0] == reports[1] == reports[2]
+    assert reports[0][0].sales_lines == 1  # of two carriage returns only one is dropped
+    assert sf.sale_lines_parsed(spark.createDataFrame(first + again, schema)).count() == 1
