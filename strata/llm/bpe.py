@@ -26,9 +26,9 @@ from strata.llm.arrays import expand, span_hashes, text_slices, utf8
 from strata.sources.tables import read_table
 
 #: Bytes of text whose new words are encoded together.
-INDEX_BYTES = 12 << 20
+INDEX_BYTES = 4 << 20
 #: Distinct words that a worker remembers; it starts anew beyond that.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 500_000
 
 SPACE, LETTER, NUMBER, OTHER = range(4)
 SUFFIXES = {"s": 1, "t": 1, "m": 1, "d": 1, "re": 2, "ve": 2, "ll": 2}
