@@ -23,13 +23,16 @@ from strata.sources.tables import read_table
 
 KEY = T.TITLE_KEY
 
+# Title columns that the fact carries where a dataset asks for them, so that it needn't join titles again.
+OF_CREDITS = ("certification", "vote_average", "original_language")
+
 
 @dataclass
 class ChildModel:
     """The refined tables the dashboard reads."""
 
     fact: DataFrame          # child credits
-    trusted: DataFrame       # trusted titles with cast
+    trusted: DataFrame       # trusted titles with what credits and this dataset need
     people: DataFrame        # trusted people
 
     @property
@@ -41,11 +44,16 @@ class ChildModel:
         return self.fact.select("person_id").distinct()
 
 
-def build_model(pages: DataFrame, profiles: DataFrame) -> ChildModel:
-    """Trusted titles, trusted people and the child-cast fact from the raw tables."""
-    trusted = T.trusted_titles_with_cast(pages)
+def build_model(pages: DataFrame, profiles: DataFrame, columns: tuple[str, ...] = ()) -> ChildModel:
+    """Trusted titles with ``columns``, trusted people and the child-cast fact from the raw tables.
+
+    Naming the columns that a dataset needs keeps the others out of the scan and
+    out of the de-duplication.
+    """
+    trusted = T.trusted_titles(pages, [*T.CREDIT_COLUMNS, *columns])
     people = T.people_trusted(profiles)
-    return ChildModel(T.child_cast_fact(trusted, people), trusted, people)
+    return ChildModel(T.child_cast_fact(trusted, people, also=tuple(c for c in columns if c in OF_CREDITS)),
+                      trusted, people)
 
 
 def _distinct_titles(df: DataFrame, by: list[str], col: str = "titles") -> DataFrame:
@@ -159,10 +167,9 @@ def popularity_by_age(m: ChildModel) -> DataFrame:
 
 def age_box_by_certification(m: ChildModel) -> DataFrame:
     """Child-credit age quartiles and mean per content certification."""
-    certified = m.fact.join(m.trusted.select(*KEY, "certification"), KEY)
     probs = {"min_age": 0.0, "q1_age": 0.25, "median_age": 0.5, "q3_age": 0.75, "max_age": 1.0}
-    box = exact_quantiles(certified, ["certification"], "age", probs)
-    means = certified.groupBy("certification").agg(F.avg("age").alias("mean_age"))
+    box = exact_quantiles(m.fact, ["certification"], "age", probs)
+    means = m.fact.groupBy("certification").agg(F.avg("age").alias("mean_age"))
     return box.join(means, box["certification"].eqNullSafe(means["certification"])).select(
         box["certification"], "min_age", "q1_age", "median_age", "q3_age", "max_age", "mean_age")
 
@@ -176,13 +183,9 @@ def cast_continued_acting(m: ChildModel) -> DataFrame:
         F.max("age").cast("int").alias("last_age"))
 
 
-def _child_title_rows(m: ChildModel) -> DataFrame:
-    return m.child_titles.join(m.trusted.select(*KEY, "vote_average", "certification"), KEY)
-
-
 def child_title_ratings(m: ChildModel) -> DataFrame:
     """Mean audience score of the distinct child titles per media type."""
-    return _child_title_rows(m).groupBy("media_type").agg(
+    return m.fact.select(*KEY, "vote_average").distinct().groupBy("media_type").agg(
         F.avg("vote_average").alias("mean_vote"), F.count(F.lit(1)).alias("titles"))
 
 
@@ -190,7 +193,7 @@ def mean_certification(m: ChildModel) -> DataFrame:
     """Mean numeric certification of the distinct child titles per media type."""
     text = F.trim("certification")
     numeric = F.when(text.rlike(r"^[0-9]+$"), text.try_cast("bigint"))
-    rows = _child_title_rows(m).withColumn("__c", numeric).where(F.col("__c").isNotNull())
+    rows = m.fact.select(*KEY, "certification").distinct().withColumn("__c", numeric).where(F.col("__c").isNotNull())
     return rows.groupBy("media_type").agg(F.avg("__c").alias("mean_certification"),
                                           F.count(F.lit(1)).alias("titles"))
 
@@ -210,10 +213,9 @@ def age_quartiles_approx(m: ChildModel, accuracy: int = 10_000) -> DataFrame:
         F.col("q")[1].cast("int").alias("median_age"), F.col("q")[2].cast("int").alias("q3_age"))
 
 
-def keywords_in_both(m: ChildModel) -> DataFrame:
+def keywords_in_both(trusted: DataFrame) -> DataFrame:
     """Keywords carried by at least one studied film and one studied series."""
-    kb = T.keyword_bridge(m.trusted.select(*T.TRUSTED_COLUMNS))
-    per = kb.groupBy("keyword").agg(
+    per = T.keyword_bridge(trusted).groupBy("keyword").agg(
         F.count_if(F.col("media_type") == "movie").alias("films"),
         F.count_if(F.col("media_type") == "tv").alias("series"))
     return per.where((F.col("films") > 0) & (F.col("series") > 0)).select("keyword")
@@ -221,59 +223,63 @@ def keywords_in_both(m: ChildModel) -> DataFrame:
 
 def titles_by_language(m: ChildModel) -> DataFrame:
     """Distinct child titles per original language and their share of all child titles."""
-    langs = m.child_titles.join(m.trusted.select(*KEY, "original_language"), KEY)
+    langs = m.fact.select(*KEY, "original_language").distinct()
     total = m.child_titles.agg(F.count(F.lit(1))).scalar()
     counts = langs.groupBy("original_language").agg(F.count(F.lit(1)).alias("titles"))
     return counts.select("original_language", "titles", (F.col("titles") * F.lit(100.0) / total).alias("share"))
 
 
-def cast_thirds(m: ChildModel) -> DataFrame:
+def cast_thirds(trusted: DataFrame) -> DataFrame:
     """Each trusted title's billed cast split into three ordered parts."""
     pairs = F.transform("cast", lambda c: F.struct(c["order"].alias("o"), c["person_id"].alias("p")))
     ordered = F.coalesce(F.transform(F.array_sort(pairs), lambda c: c["p"]), F.array().cast("array<bigint>"))
     first, second, rest = split_in_thirds(ordered)
-    return m.trusted.select("media_type", "title_id", first.alias("part_1"), second.alias("part_2"),
+    return trusted.select("media_type", "title_id", first.alias("part_1"), second.alias("part_2"),
                             rest.alias("part_3"))
 
 
 # ---- jobs over a folder of raw tables --------------------------------------
 
-def _model(spark: SparkSession, root: str) -> ChildModel:
-    return build_model(read_table(spark, root, "title_pages"), read_table(spark, root, "person_profiles"))
-
-
-def _job(fn):
-    """Wrap a dashboard function as a job over the raw tables in ``root``."""
+def _job(fn, *columns: str):
+    """Wrap a dashboard function, which needs these title columns, as a job over the raw tables in ``root``."""
     def run(spark: SparkSession, root: str) -> DataFrame:
-        return fn(_model(spark, root))
+        return fn(build_model(read_table(spark, root, "title_pages"), read_table(spark, root, "person_profiles"), columns))
     run.__name__ = f"{fn.__name__}_job"
     run.__doc__ = fn.__doc__
     return run
 
 
-titles_by_country_job = _job(titles_by_country)
+titles_by_country_job = _job(titles_by_country, "countries")
 titles_by_year_job = _job(titles_by_year)
 titles_by_type_job = _job(titles_by_type)
-keyword_frequency_job = _job(keyword_frequency)
+keyword_frequency_job = _job(keyword_frequency, "keywords")
 cast_by_sex_job = _job(cast_by_sex)
 titles_by_decade_type_job = _job(titles_by_decade_type)
-related_genres_job = _job(related_genres)
+related_genres_job = _job(related_genres, "genres")
 age_box_by_type_job = _job(age_box_by_type)
 cast_most_titles_job = _job(cast_most_titles)
 mean_age_kpi_job = _job(mean_age_kpi)
 film_cast_by_age_job = _job(film_cast_by_age)
 cast_popularity_profile_job = _job(cast_popularity_profile)
-keywords_by_decade_job = _job(keywords_by_decade)
+keywords_by_decade_job = _job(keywords_by_decade, "keywords")
 popularity_by_age_job = _job(popularity_by_age)
-age_box_by_certification_job = _job(age_box_by_certification)
+age_box_by_certification_job = _job(age_box_by_certification, "certification")
 cast_continued_acting_job = _job(cast_continued_acting)
-child_title_ratings_job = _job(child_title_ratings)
-mean_certification_job = _job(mean_certification)
+child_title_ratings_job = _job(child_title_ratings, "vote_average")
+mean_certification_job = _job(mean_certification, "certification")
 cast_died_in_childhood_job = _job(cast_died_in_childhood)
 age_quartiles_approx_job = _job(age_quartiles_approx)
-keywords_in_both_job = _job(keywords_in_both)
-cast_thirds_job = _job(cast_thirds)
-titles_by_language_job = _job(titles_by_language)
+titles_by_language_job = _job(titles_by_language, "original_language")
+
+
+def keywords_in_both_job(spark: SparkSession, root: str) -> DataFrame:
+    """Keywords of both films and series in the raw tables in ``root``."""
+    return keywords_in_both(T.trusted_titles(read_table(spark, root, "title_pages"), ["keywords"]))
+
+
+def cast_thirds_job(spark: SparkSession, root: str) -> DataFrame:
+    """Billed casts in three parts, from the raw tables in ``root``."""
+    return cast_thirds(T.trusted_titles(read_table(spark, root, "title_pages"), ["cast"]))
 
 
 # ---- the same datasets in SQL, used as an independent check -----------------

@@ -14,11 +14,13 @@ does not gather its copies in one task before reduction.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.session import output_path
-from strata.sources.files import register_dataset, write_chunked_json, write_delimited, write_report, write_zone
+from strata.session import output_path, run_path
+from strata.sources.files import register_dataset, write_delimited, write_report, write_value_folders, write_zone
 from strata.sources.tables import read_table
 
 # Genres that put a title in scope, per media type.
@@ -27,6 +29,19 @@ MAIN_CAST_MAX_ORDER = 4
 CHILD_AGE = (0, 12)
 TITLE_KEY = ["media_type", "title_id"]
 
+TRUSTED_COLUMNS = ["media_type", "title_id", "title", "release_date", "release_year", "original_language",
+                   "overview", "vote_count", "vote_average", "popularity", "genres", "keywords",
+                   "countries", "certification", "ingest_date"]
+
+# Fields of a fetched result that a trusted column is made of, where they aren't just its own name.
+SOURCE_FIELDS = {
+    "title": ["title", "name"],
+    "release_date": ["release_date", "first_air_date"],
+    "release_year": ["release_date", "first_air_date"],
+    "countries": ["origin_country"],
+    "media_type": [], "title_id": [], "ingest_date": [],
+}
+
 
 def exploded_results(pages: DataFrame) -> DataFrame:
     """One row per result of every page, with its 0-based position in the page."""
@@ -34,11 +49,17 @@ def exploded_results(pages: DataFrame) -> DataFrame:
                         F.posexplode("results").alias("position", "r"))
 
 
-def latest_copies(pages: DataFrame) -> DataFrame:
-    """The winning copy of every title: latest fetch, then largest page, then position."""
-    rows = exploded_results(pages).select(
-        "media_type", F.col("r.id").alias("title_id"), "fetched_at", "page_id", "position", "r")
-    win = rows.groupBy(*TITLE_KEY).agg(
+def latest_copies(pages: DataFrame, fields: list[str]) -> DataFrame:
+    """The winning copy of every title: latest fetch, then largest page, then position.
+
+    Only ``fields`` of the results are read: each is taken from the array on its
+    own, so that the scan leaves out the others.
+    """
+    names = ["id", *fields]
+    columns = pages.select("media_type", "page_id", "fetched_at", *[F.col(f"results.{n}").alias(n) for n in names])
+    rows = columns.select("media_type", "page_id", "fetched_at",
+                          F.posexplode(F.arrays_zip(*names)).alias("position", "r"))
+    win = rows.groupBy("media_type", F.col("r.id").alias("title_id")).agg(
         F.max_by(F.struct("fetched_at", "r"), F.struct("fetched_at", "page_id", "position")).alias("w"))
     return win.select(*TITLE_KEY, F.col("w.fetched_at").alias("fetched_at"), F.col("w.r").alias("r"))
 
@@ -53,49 +74,37 @@ def in_studied_genres(media_type: F.Column, genres: F.Column) -> F.Column:
     return cond
 
 
-def trusted_titles_with_cast(pages: DataFrame) -> DataFrame:
-    """Trusted titles plus the winning copy's cast (used by the refined model)."""
-    return typed_titles(latest_copies(pages))
+def trusted_titles(pages: DataFrame, columns: list[str]) -> DataFrame:
+    """Key and ``columns`` of the studied titles; ``cast`` is the winning copy's cast."""
+    fields = {f for c in ["genres", *columns] for f in SOURCE_FIELDS.get(c, [c])}
+    return typed_titles(latest_copies(pages, sorted(fields)), columns)
 
 
-def typed_titles(w: DataFrame) -> DataFrame:
+def typed_titles(w: DataFrame, columns: list[str]) -> DataFrame:
     """Studied-genre titles typed from winning copies ``(media_type, title_id, fetched_at, r)``."""
     r = F.col("r")
     is_movie = F.col("media_type") == "movie"
     date_text = F.when(is_movie, r["release_date"]).otherwise(r["first_air_date"])
     release = F.try_to_date(date_text, "yyyy-MM-dd")
-    keywords = F.array_sort(F.array_distinct(F.filter(
-        F.transform(F.coalesce(r["keywords"], F.array().cast("array<string>")), lambda k: F.lower(F.trim(k))),
-        lambda k: k.isNotNull())))
-    countries = F.array_sort(F.array_distinct(F.filter(
-        F.coalesce(r["origin_country"], F.array().cast("array<string>")), lambda c: c.isNotNull())))
-    out = w.where(in_studied_genres(F.col("media_type"), r["genres"])).select(
-        "media_type", "title_id",
-        F.when(is_movie, F.coalesce(r["title"], r["name"])).otherwise(F.coalesce(r["name"], r["title"])).alias("title"),
-        release.alias("release_date"),
-        F.year(release).alias("release_year"),
-        r["original_language"].alias("original_language"),
-        r["overview"].alias("overview"),
-        r["vote_count"].alias("vote_count"),
-        r["vote_average"].alias("vote_average"),
-        r["popularity"].alias("popularity"),
-        r["genres"].alias("genres"),
-        keywords.alias("keywords"),
-        countries.alias("countries"),
-        F.nullif(r["certification"], F.lit("")).alias("certification"),
-        F.to_date("fetched_at").alias("ingest_date"),
-        r["cast"].alias("cast"))
-    return out
-
-
-TRUSTED_COLUMNS = ["media_type", "title_id", "title", "release_date", "release_year", "original_language",
-                   "overview", "vote_count", "vote_average", "popularity", "genres", "keywords",
-                   "countries", "certification", "ingest_date"]
+    typed = {
+        "title": F.when(is_movie, F.coalesce(r["title"], r["name"])).otherwise(F.coalesce(r["name"], r["title"])),
+        "release_date": release,
+        "release_year": F.year(release),
+        "keywords": F.array_sort(F.array_distinct(F.filter(
+            F.transform(F.coalesce(r["keywords"], F.array().cast("array<string>")), lambda k: F.lower(F.trim(k))),
+            lambda k: k.isNotNull()))),
+        "countries": F.array_sort(F.array_distinct(F.filter(
+            F.coalesce(r["origin_country"], F.array().cast("array<string>")), lambda c: c.isNotNull()))),
+        "certification": F.nullif(r["certification"], F.lit("")),
+        "ingest_date": F.to_date("fetched_at"),
+    }
+    return w.where(in_studied_genres(F.col("media_type"), r["genres"])).select(
+        *TITLE_KEY, *[typed.get(c, r[c]).alias(c) for c in columns if c not in TITLE_KEY])
 
 
 def titles_trusted(pages: DataFrame) -> DataFrame:
     """One typed row per studied title from the latest fetched copy."""
-    return trusted_titles_with_cast(pages).select(*TRUSTED_COLUMNS)
+    return trusted_titles(pages, TRUSTED_COLUMNS)
 
 
 def people_trusted(profiles: DataFrame) -> DataFrame:
@@ -117,18 +126,22 @@ PEOPLE_COLUMNS = ["person_id", "name", "gender", "birth_date", "death_date", "pl
                   "popularity", "known_for_department"]
 
 
-def credits(trusted_with_cast: DataFrame, max_order: int | None = None) -> DataFrame:
-    """One row per (title, person) with the person's smallest billing order."""
-    cast = trusted_with_cast.select(*TITLE_KEY, "release_year", "title",
-                                    F.explode("cast").alias("c"))
-    cast = cast.select(*TITLE_KEY, "release_year", "title",
-                       F.col("c.person_id").alias("person_id"), F.col("c.order").alias("billing_order"))
+# What credits need of the trusted titles.
+CREDIT_COLUMNS = ["title", "release_year", "cast"]
+
+
+def credits(titles: DataFrame, max_order: int | None = None, also: tuple[str, ...] = ()) -> DataFrame:
+    """One row per (title, person) with the person's smallest billing order.
+
+    ``titles`` has ``CREDIT_COLUMNS`` and the further title columns named in ``also``.
+    """
+    of_title = ["release_year", "title", *also]
+    cast = titles.select(*TITLE_KEY, *of_title, F.explode("cast").alias("c")).select(
+        *TITLE_KEY, *of_title, F.col("c.person_id").alias("person_id"), F.col("c.order").alias("billing_order"))
     if max_order is not None:
         cast = cast.where(F.col("billing_order").between(0, max_order))
-    return cast.where(F.col("person_id").isNotNull()).groupBy(
-        *TITLE_KEY, "person_id").agg(F.min("billing_order").alias("billing_order"),
-                                     F.max("release_year").alias("release_year"),
-                                     F.max("title").alias("title"))
+    return cast.where(F.col("person_id").isNotNull()).groupBy(*TITLE_KEY, "person_id").agg(
+        F.min("billing_order").alias("billing_order"), *[F.max(c).alias(c) for c in of_title])
 
 
 def with_age(credit_rows: DataFrame, people: DataFrame, completed_years: bool = False) -> DataFrame:
@@ -146,18 +159,19 @@ def with_age(credit_rows: DataFrame, people: DataFrame, completed_years: bool =
     return joined.withColumn("age", age).where(F.col("age").isNotNull())
 
 
-def child_cast_fact(trusted_with_cast: DataFrame, people: DataFrame,
-                    max_order: int = MAIN_CAST_MAX_ORDER, ages: tuple[int, int] = CHILD_AGE) -> DataFrame:
+def child_cast_fact(titles: DataFrame, people: DataFrame, max_order: int = MAIN_CAST_MAX_ORDER,
+                    ages: tuple[int, int] = CHILD_AGE, also: tuple[str, ...] = ()) -> DataFrame:
     """Main-cast members (billing order 0..``max_order``) aged within ``ages`` at release.
 
     Age is the release year minus the birth year; a person listed twice in
-    one cast keeps the smallest billing order.
+    one cast keeps the smallest billing order.  ``also`` names title columns to
+    carry along.
     """
-    main = credits(trusted_with_cast, max_order)
+    main = credits(titles, max_order, also)
     aged = with_age(main, people).where(F.col("age").between(*ages))
     return aged.select(*TITLE_KEY, "person_id", F.col("billing_order").cast("int"), "age",
                        F.col("release_year").cast("int"), "title",
-                       F.col("name").alias("person_name"), "gender", "popularity")
+                       F.col("name").alias("person_name"), "gender", "popularity", *also)
 
 
 def genre_bridge(trusted: DataFrame) -> DataFrame:
@@ -199,30 +213,36 @@ def raw_records(pages: DataFrame) -> DataFrame:
 
 
 def land_raw_pages(spark: SparkSession, pages: DataFrame, root: str, max_records: int = 100) -> DataFrame:
-    """Land pages unchanged as JSON under media_type/yyyy/MM/dd, report what was written."""
-    path = f"{root.rstrip('/')}/raw/json"
-    records = raw_records(pages)
-    write_chunked_json(records.repartition("media_type", "yyyy", "MM", "dd"), path, max_records,
-                       ["media_type", "yyyy", "MM", "dd"])
-    # a one-column schema: only file names and partition folders are needed,
-    # so no pass over the JSON to infer its schema
-    written = spark.read.schema("page_id long").json(path).select(
-        "media_type", F.make_date("yyyy", "MM", "dd").alias("landing_date"),
-        F.input_file_name().alias("f"))
-    files = written.groupBy("media_type", "landing_date").agg(F.count_distinct("f").alias("files"))
+    """Land pages unchanged as JSON under ``raw/api/json/<media_type>/yyyy/MM/dd``, report what was written.
+
+    Records are spread by range, so that a day with many pages is written by many
+    tasks.  A day's folder must not exist yet.
+    """
+    by = ["media_type", "yyyy", "MM", "dd"]
+    spread = raw_records(pages).repartitionByRange(*by, "page_id", "position")
+    folders = write_value_folders(spread, f"{root.rstrip('/')}/raw/api/json", by, max_records)
+    files = folders.select("media_type", F.make_date("yyyy", "MM", "dd").alias("landing_date"), "files")
     counted = pages.select("media_type", F.to_date("fetched_at").alias("landing_date"),
                            F.size("results").alias("n")).groupBy("media_type", "landing_date").agg(
-        F.count(F.lit(1)).alias("pages"), F.sum("n").cast("bigint").alias("records"))
+        F.count(F.lit(1)).alias("pages"), F.sum(F.greatest("n", F.lit(0))).cast("bigint").alias("records"))
     return counted.join(files, ["media_type", "landing_date"], "left").select(
-        "media_type", "landing_date", "pages", "records",
-        F.coalesce("files", F.lit(0)).cast("bigint").alias("files"))
+        "media_type", "landing_date", "pages", "records", F.coalesce("files", F.lit(0)).cast("bigint").alias("files"))
 
 
-def write_trusted_titles(trusted: DataFrame, path: str) -> None:
-    """Write trusted titles partitioned by ingest year, month and day."""
+def write_trusted_titles(trusted: DataFrame, path: str) -> DataFrame:
+    """Write trusted titles by ingest year, month and day, register ``trusted_titles`` and return it."""
     laid = trusted.withColumn("ingest_year", F.year("ingest_date")).withColumn(
         "ingest_month", F.month("ingest_date")).withColumn("ingest_day", F.dayofmonth("ingest_date"))
     write_zone(laid, path, ["ingest_year", "ingest_month", "ingest_day"])
+    register_dataset(trusted.sparkSession, "trusted_titles", path, partitioned=True)
+    return trusted.sparkSession.read.schema(laid.schema).parquet(path).select(*TRUSTED_COLUMNS)
+
+
+def write_trusted_people(people: DataFrame, path: str) -> DataFrame:
+    """Write trusted people by ingest date, register ``trusted_people`` and return it."""
+    write_zone(people, path, ["ingest_date"])
+    register_dataset(people.sparkSession, "trusted_people", path, partitioned=True)
+    return people.sparkSession.read.schema(people.schema).parquet(path).select(*PEOPLE_COLUMNS)
 
 
 # ---- jobs over a folder of raw tables --------------------------------------
@@ -237,7 +257,7 @@ def _profiles(spark: SparkSession, root: str) -> DataFrame:
 
 def titles_raw_landing_job(spark: SparkSession, root: str) -> DataFrame:
     """Run ``titles_raw_landing`` over the raw tables in ``root``."""
-    return land_raw_pages(spark, _pages(spark, root), output_path(spark, "lake"))
+    return land_raw_pages(spark, _pages(spark, root), run_path(spark, "lake", "landing"))
 
 
 def title_pages_flat_job(spark: SparkSession, root: str) -> DataFrame:
@@ -248,109 +268,96 @@ def title_pages_flat_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def titles_trusted_job(spark: SparkSession, root: str) -> DataFrame:
-    """Write the trusted titles by ingest date and register them as a SQL table."""
-    trusted = titles_trusted(_pages(spark, root))
-    path = output_path(spark, "lake", "trusted", "titles")
-    write_trusted_titles(trusted, path)
-    register_dataset(spark, "trusted_titles", path, partitioned=True)
-    # the zone keeps other days' partitions; return this run's titles only
-    return trusted
+    """Write the trusted titles by ingest date and register them as a SQL table.
+
+    Each run writes a zone of its own and points the table to it.  So a title
+    fetched again on a later day leaves no row behind under its earlier day.
+    """
+    return write_trusted_titles(titles_trusted(_pages(spark, root)), run_path(spark, "lake", "trusted", "titles"))
 
 
 def people_trusted_job(spark: SparkSession, root: str) -> DataFrame:
-    """Run ``people_trusted`` over the raw tables in ``root``."""
-    people = people_trusted(_profiles(spark, root))
-    path = output_path(spark, "lake", "trusted", "people")
-    write_zone(people, path, ["ingest_date"])
-    # the zone keeps other days' partitions; return this run's people only
-    return people.select(*PEOPLE_COLUMNS)
+    """Write the trusted people by ingest date, a zone for each run, and register them as a SQL table."""
+    return write_trusted_people(people_trusted(_profiles(spark, root)), run_path(spark, "lake", "trusted", "people"))
 
 
 def child_cast_fact_job(spark: SparkSession, root: str) -> DataFrame:
-    """Run ``child_cast_fact`` over the raw tables in ``root``."""
-    fact = child_cast_fact(trusted_titles_with_cast(_pages(spark, root)), people_trusted(_profiles(spark, root)))
-    path = output_path(spark, "lake", "refined", "child_cast_fact")
-    write_zone(fact, path)
-    return spark.read.parquet(path)
+    """Write the credits of children among the main cast to the refined zone."""
+    fact = child_cast_fact(trusted_titles(_pages(spark, root), CREDIT_COLUMNS), people_trusted(_profiles(spark, root)))
+    return write_report(fact, run_path(spark, "lake", "refined", "child_cast_fact"))
 
 
 def title_genre_bridge_job(spark: SparkSession, root: str) -> DataFrame:
     """Run ``title_genre_bridge`` over the raw tables in ``root``."""
-    return genre_bridge(titles_trusted(_pages(spark, root)))
+    return genre_bridge(trusted_titles(_pages(spark, root), ["genres"]))
 
 
 def title_keyword_bridge_job(spark: SparkSession, root: str) -> DataFrame:
     """Run ``title_keyword_bridge`` over the raw tables in ``root``."""
-    return keyword_bridge(titles_trusted(_pages(spark, root)))
+    return keyword_bridge(trusted_titles(_pages(spark, root), ["keywords"]))
 
 
 def title_country_bridge_job(spark: SparkSession, root: str) -> DataFrame:
     """Run ``title_country_bridge`` over the raw tables in ``root``."""
-    return country_bridge(titles_trusted(_pages(spark, root)))
+    return country_bridge(trusted_titles(_pages(spark, root), ["countries"]))
+
 
+def staged_tables(pages: DataFrame, profiles: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
+    """Trusted titles with their casts and trusted people, written once for all that is derived from them."""
+    titles = write_report(trusted_titles(pages, [*TRUSTED_COLUMNS, "cast"]), f"{root}/_staging/titles_with_cast")
+    return titles, write_report(people_trusted(profiles), f"{root}/_staging/people")
 
-def build_refined_model(spark: SparkSession, pages: DataFrame, profiles: DataFrame, root: str) -> DataFrame:
-    """Write every refined table under ``root`` and return (table, rows) for each.
 
-    The trusted titles (with their casts) and people are materialised once
-    under ``root/_staging`` and every refined table is derived from those
-    copies, so the de-duplication shuffles run once, not once per table.
+def build_refined_model(spark: SparkSession, titles: DataFrame, people: DataFrame, root: str) -> DataFrame:
+    """Write every refined table under ``root`` and return (table_name, path, rows) for each.
+
+    ``titles`` and ``people`` are those of :func:`staged_tables`.
     """
-    base = root.rstrip("/")
-    with_cast = write_report(trusted_titles_with_cast(pages), f"{base}/_staging/titles_with_cast")
-    people = write_report(people_trusted(profiles), f"{base}/_staging/people")
-    trusted = with_cast.select(*TRUSTED_COLUMNS)
+    trusted = titles.select(*TRUSTED_COLUMNS)
     tables = {
         "dim_title": trusted.drop("genres", "keywords", "countries"),
         "dim_person": people.select(*PEOPLE_COLUMNS),
         "bridge_title_genre": genre_bridge(trusted),
         "bridge_title_keyword": keyword_bridge(trusted),
         "bridge_title_country": country_bridge(trusted),
-        "fact_child_cast": child_cast_fact(with_cast, people),
+        "fact_child_cast": child_cast_fact(titles, people),
     }
-    summary = None
-    for name, df in tables.items():
-        path = f"{base}/{name}"
-        write_zone(df, path)
-        part = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("table_name"), F.lit(path).alias("path"), "rows")
-        summary = part if summary is None else summary.unionByName(part)
-    return summary
+    return reduce(DataFrame.unionByName, [
+        _counted(write_report(df, f"{root}/{name}"), name, f"{root}/{name}") for name, df in tables.items()])
+
+
+def _counted(df: DataFrame, name: str, path: str) -> DataFrame:
+    return df.agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit(name).alias("table_name"), F.lit(path).alias("path"), "rows")
 
 
 def title_model_refined_job(spark: SparkSession, root: str) -> DataFrame:
-    """Run ``title_model_refined`` over the raw tables in ``root``."""
-    return build_refined_model(spark, _pages(spark, root), _profiles(spark, root),
-                               output_path(spark, "lake", "refined"))
+    """Write the refined model of titles and people, a folder for each run."""
+    refined = run_path(spark, "lake", "refined")
+    return build_refined_model(spark, *staged_tables(_pages(spark, root), _profiles(spark, root), refined), refined)
 
 
 def lake_run(spark: SparkSession, pages: DataFrame, profiles: DataFrame, lake_root: str) -> DataFrame:
-    """Raw landing, trusted conversion, refined model and catalog registration."""
-    raw = land_raw_pages(spark, pages, lake_root)
-    trusted_path = f"{lake_root.rstrip('/')}/trusted/titles"
-    people_path = f"{lake_root.rstrip('/')}/trusted/people"
-    write_trusted_titles(titles_trusted(pages), trusted_path)
-    write_zone(people_trusted(profiles), people_path, ["ingest_date"])
-    register_dataset(spark, "trusted_titles", trusted_path, partitioned=True)
-    register_dataset(spark, "trusted_people", people_path, partitioned=True)
-    refined = build_refined_model(spark, pages, profiles, f"{lake_root.rstrip('/')}/refined")
+    """Raw landing, trusted conversion, refined model and catalog registration in a new lake."""
+    lake = lake_root.rstrip("/")
+    raw = land_raw_pages(spark, pages, lake)
+    titles, people = staged_tables(pages, profiles, f"{lake}/refined")
+    trusted_titles_path, trusted_people_path = f"{lake}/trusted/titles", f"{lake}/trusted/people"
+    trusted = _counted(write_trusted_titles(titles.select(*TRUSTED_COLUMNS), trusted_titles_path),
+                       "trusted_titles", trusted_titles_path)
+    known = _counted(write_trusted_people(people, trusted_people_path), "trusted_people", trusted_people_path)
+    refined = build_refined_model(spark, titles, people, f"{lake}/refined")
     # one row per refined table (six): a fixed, small list
     for row in refined.select("table_name", "path").collect():
         register_dataset(spark, f"refined_{row['table_name']}", row["path"])
-    stages = raw.agg(F.coalesce(F.sum("records"), F.lit(0)).cast("bigint").alias("rows")).select(
-        F.lit("raw_records").alias("table_name"), F.lit(f"{lake_root.rstrip('/')}/raw/json").alias("path"), "rows")
-    # rows this run wrote (the zones may also hold other days' partitions)
-    trusted_counts = (titles_trusted(pages).agg(F.count(F.lit(1)).alias("rows"))
-                      .select(F.lit("trusted_titles").alias("table_name"), F.lit(trusted_path).alias("path"), "rows")
-                      .unionByName(people_trusted(profiles).agg(F.count(F.lit(1)).alias("rows"))
-                                   .select(F.lit("trusted_people").alias("table_name"),
-                                           F.lit(people_path).alias("path"), "rows")))
-    return stages.unionByName(trusted_counts).unionByName(refined)
+    landed = raw.agg(F.coalesce(F.sum("records"), F.lit(0)).cast("bigint").alias("rows")).select(
+        F.lit("raw_records").alias("table_name"), F.lit(f"{lake}/raw/api/json").alias("path"), "rows")
+    return landed.unionByName(trusted).unionByName(known).unionByName(refined)
 
 
 def lake_run_job(spark: SparkSession, root: str) -> DataFrame:
-    """Run ``lake_run`` over the raw tables in ``root``."""
-    return lake_run(spark, _pages(spark, root), _profiles(spark, root), output_path(spark, "lake_run"))
+    """Run ``lake_run`` over the raw tables in ``root``, in a lake for each run."""
+    return lake_run(spark, _pages(spark, root), _profiles(spark, root), run_path(spark, "lake_run"))
 
 
 # ---- the same tables in SQL, used as an independent check -------------------

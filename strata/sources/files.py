@@ -7,11 +7,12 @@ replayed stream batch leaves one copy, never two.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 BOM = "﻿"
 
@@ -122,6 +123,34 @@ def write_chunked_json(df: DataFrame, path: str, max_records: int = 100,
     writer.json(path)
 
 
+def write_value_folders(df: DataFrame, path: str, by: Sequence[str], max_records: int = 100) -> DataFrame:
+    """Chunked JSON in nested folders that bear the bare values of ``by``, with each folder's ``files``.
+
+    Spark names partition folders ``column=value``, so all are written at once
+    beside their places and then renamed.  A folder that exists already is an
+    error: nothing is replaced.  ``by`` should have few values, such as days.
+    """
+    spark = df.sparkSession
+    staged = f"{path}/_staged-{uuid.uuid4().hex}"
+    write_chunked_json(df, staged, max_records, by)
+    names = spark.read.schema(df.select(*by).schema).json(staged).select(*by, F.input_file_name().alias("file"))
+    found = names.groupBy(*by, F.regexp_extract("file", "^(.*)/[^/]+$", 1).alias("folder")).agg(
+        F.count_distinct("file").alias("files")).collect()
+    jvm = spark.sparkContext._jvm
+    for row in found:
+        source = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(row["folder"]))
+        values = [part.split("=", 1)[1] for part in source.toString().split("/")[-len(by):]]
+        target = jvm.org.apache.hadoop.fs.Path("/".join([path, *values]))
+        files = source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if files.exists(target):
+            raise FileExistsError(target.toString())
+        files.mkdirs(target.getParent())
+        if not files.rename(source, target):
+            raise OSError(f"could not rename {source.toString()} to {target.toString()}")
+    schema = StructType([*df.select(*by).schema.fields, StructField("files", LongType())])
+    return spark.createDataFrame([tuple(row[c] for c in (*by, "files")) for row in found], schema)
+
+
 def write_zone(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Parquet zone write; with partitions, only the partitions present are replaced."""
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -130,15 +159,6 @@ def write_zone(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> No
     writer.parquet(path)
 
 
-def files_written(spark: SparkSession, path: str, fmt: str,
-                  partition_cols: Sequence[str] = ()) -> DataFrame:
-    """Count records and files per output partition, from the files themselves."""
-    df = spark.read.format(fmt).load(path)
-    keys = list(partition_cols)
-    return df.select(*keys, F.input_file_name().alias("__f")).groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("records"), F.count_distinct("__f").alias("files"))
-
-
 def register_dataset(spark: SparkSession, name: str, path: str, fmt: str = "parquet",
                      partitioned: bool = False) -> DataFrame:
     """Expose a written dataset as a SQL table, discovering its partitions."""

@@ -84,7 +84,7 @@ def start_title_merge(spark: SparkSession, landing: str, schema: StructType, sto
 def merged_titles(spark: SparkSession, store: str) -> DataFrame:
     """The upserted trusted titles, in the merge table's columns."""
     winners = _winners(_current_rows(spark, store))
-    return T.typed_titles(winners.select(*T.TITLE_KEY, "fetched_at", "r")).select(*MERGE_COLUMNS)
+    return T.typed_titles(winners.select(*T.TITLE_KEY, "fetched_at", "r"), MERGE_COLUMNS)
 
 
 def compact(spark: SparkSession, store: str, snapshot: str) -> DataFrame:

@@ -22,10 +22,10 @@ def test_names_json_partitioned_and_replaced_on_rerun(spark, sf001):
 def test_trusted_titles_layout_and_catalog(spark, sf001):
     df = titles.titles_trusted_job(spark, sf001)
     path = output_path(spark, "lake", "trusted", "titles")
-    assert glob.glob(os.path.join(path, "ingest_year=*", "ingest_month=*", "ingest_day=*", "*.parquet"))
+    assert glob.glob(os.path.join(path, "run-*", "ingest_year=*", "ingest_month=*", "ingest_day=*", "*.parquet"))
     assert spark.table("trusted_titles").count() == df.count()
     people = titles.people_trusted_job(spark, sf001)
-    assert glob.glob(os.path.join(output_path(spark, "lake", "trusted", "people"), "ingest_date=*"))
+    assert glob.glob(os.path.join(output_path(spark, "lake", "trusted", "people"), "run-*", "ingest_date=*"))
     assert people.select("person_id").distinct().count() == people.count()
 
 

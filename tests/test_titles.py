@@ -6,6 +6,7 @@ import math
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from strata.plans import dashboard as D
 from strata.plans import titles as T
@@ -88,7 +89,9 @@ def test_raw_landing_chunks_and_counts(spark, sf001, scratch):
     assert sum(r["pages"] for r in report.values()) == pages.count()
     for r in report.values():
         assert r["files"] >= -(-r["records"] // 100)
-    for f in glob.glob(os.path.join(root, "raw", "json", "media_type=*", "*", "*", "*", "*.json")):
+    day = next(iter(report.values()))
+    assert glob.glob(os.path.join(root, "raw", "api", "json", day["media_type"], f"{day['landing_date']:%Y/%m/%d}", "*.json"))
+    for f in glob.glob(os.path.join(root, "raw", "api", "json", "*", "*", "*", "*", "*.json")):
         with open(f, encoding="utf-8") as fh:
             assert sum(1 for _ in fh) <= 100
 
@@ -97,7 +100,8 @@ def test_refined_model_round_trips(spark, sf001, scratch):
     pages = spark.read.parquet(os.path.join(sf001, "title_pages.parquet"))
     profiles = spark.read.parquet(os.path.join(sf001, "person_profiles.parquet"))
     root = os.path.join(scratch, "refined-check")
-    summary = {r["table_name"]: r for r in T.build_refined_model(spark, pages, profiles, root).collect()}
+    summary = {r["table_name"]: r for r in T.build_refined_model(
+        spark, *T.staged_tables(pages, profiles, root), root).collect()}
     con = duck(sf001)
     expected = {
         "fact_child_cast": T.CHILD_CAST_FACT_SQL,
@@ -146,3 +150,21 @@ def test_age_in_completed_years(spark):
     people = spark.createDataFrame([(1, dt.date(2000, 6, 1))], "person_id long, birth_date date")
     assert T.with_age(credits, people).first()["age"] == 10
     assert T.with_age(credits, people, completed_years=True).first()["age"] == 9
+
+
+def test_title_fetched_again_leaves_no_earlier_row(spark, sf001, scratch):
+    root = os.path.join(scratch, "fetched-again")
+    pages = spark.read.parquet(os.path.join(sf001, "title_pages.parquet"))
+    again = pages.withColumn("fetched_at", F.expr("fetched_at + interval 40 days")).withColumn(
+        "page_id", F.col("page_id") + 1_000_000)
+    for name, table in (("first", pages), ("second", pages.union(again))):
+        table.write.mode("overwrite").parquet(os.path.join(root, name, "title_pages.parquet"))
+    first = T.titles_trusted_job(spark, os.path.join(root, "first"))
+    second = T.titles_trusted_job(spark, os.path.join(root, "second"))
+    table = spark.table("trusted_titles")
+    assert table.count() == table.select(*T.TITLE_KEY).distinct().count() == second.count() == first.count()
+
+
+def test_scan_reads_only_needed_title_fields(spark, sf001):
+    plan = D.titles_by_year_job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "release_date" in plan and "overview" not in plan and "keywords" not in plan
