@@ -20,9 +20,6 @@ from strata.llm.tables import sent_whole
 from strata.session import materialise
 from strata.sources.tables import read_table
 
-#: Three words in a line, the fewest that line templates cover.
-A_WHOLE_LINE = r"\S+[ \t]+\S+[ \t]+\S+"
-
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a model of the labelled ones finds likelier good than bad."""
@@ -37,8 +34,8 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def without_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without lines that another keeps; those with nothing else of substance go."""
-    left = drop_recurring_lines(docs).where((F.col("n_dropped") == 0) | F.col("text").rlike(A_WHOLE_LINE))
+    """Documents without lines that another keeps; those with nothing else go."""
+    left = drop_recurring_lines(docs).where((F.col("n_dropped") == 0) | F.col("text").rlike(r"(?U)\S"))
     return left.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
