@@ -10,6 +10,8 @@ result.  Queries go to the shards in blocks, so no task holds all of them.
 Nearness is the inner product.  For vectors of unequal lengths the graph uses one
 more dimension that makes all lengths equal, which leaves the order of the inner
 products with a query as it is.
+
+Equal vectors are one point of the graph, so they can't crowd out others.
 """
 
 from __future__ import annotations
@@ -78,9 +80,16 @@ def usable_vectors(embeddings: DataFrame) -> DataFrame:
         F.min(F.col("embedding").cast("array<float>")).alias("embedding"))
 
 
+def distinct_vectors(vectors: DataFrame, ids: int) -> DataFrame:
+    """``vec_id, embedding, copies``: each different vector with the ``ids`` smallest ids that have it."""
+    order = Window.partitionBy("embedding").orderBy("vec_id")
+    first = vectors.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= ids)
+    return first.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.sort_array(F.collect_list("vec_id")).alias("copies"))
+
+
 def neighbour_graph(vectors: DataFrame, shards: int, longest: float, degree: int = DEGREE,
                     rounds: int = ROUNDS) -> DataFrame:
-    """``shard, place, vec_id, embedding, neighbours`` of every vector.
+    """``shard, place, vec_id, embedding, copies, neighbours`` of every row of ``vectors``.
 
     ``place`` is a vector's position in its shard and ``neighbours`` has those of
     its nearest ones.  Rounds end early once hardly any neighbour changes.
@@ -90,7 +99,7 @@ def neighbour_graph(vectors: DataFrame, shards: int, longest: float, degree: int
         near = _first_neighbours(_levelled(_matrix(rows.column("embedding")), longest), degree)
         return pa.table({"shard": rows.column("shard"), "place": pa.array(np.arange(len(near)), pa.int32()),
                          "vec_id": rows.column("vec_id"), "embedding": rows.column("embedding"),
-                         "neighbours": pa.array(near, pa.list_(pa.int32()))})
+                         "copies": rows.column("copies"), "neighbours": pa.array(near, pa.list_(pa.int32()))})
 
     def improve(key: tuple, around: pa.Table, rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("place")
@@ -110,7 +119,7 @@ def neighbour_graph(vectors: DataFrame, shards: int, longest: float, degree: int
         return pa.table({"place": rows.column("place"), "neighbours": pa.array(nearest, pa.list_(pa.int32())),
                          "changed": pa.array(changed, pa.int32()), "shard": rows.column("shard")})
 
-    shape = "shard int, place int, vec_id long, embedding array<float>, neighbours array<int>"
+    shape = "shard int, place int, vec_id long, embedding array<float>, copies array<long>, neighbours array<int>"
     sharded = vectors.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int"))
     first = materialise(sharded.groupBy("shard").applyInArrow(start, shape))
     points, graph = first.drop("neighbours"), first.select("shard", "place", "neighbours")
@@ -177,9 +186,10 @@ def nearest_vectors(embeddings: DataFrame, is_query: Column, k: int = 20, beam:
     """
     vectors = materialise(usable_vectors(embeddings))
     norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") ** 2))
-    count, longest = vectors.agg(F.count("*"), F.max(norm)).first()
+    different = materialise(distinct_vectors(vectors, k + 1))
+    count, longest = different.agg(F.count("*"), F.max(norm)).first()
     shards = max(1, math.ceil(count / SHARD_ROWS))
-    graph = materialise(neighbour_graph(vectors, shards, longest or 1.0))
+    graph = materialise(neighbour_graph(different, shards, longest or 1.0))
     queries = vectors.where(is_query)
     blocks = max(1, math.ceil(queries.count() / QUERY_BLOCK_ROWS))
 
@@ -187,10 +197,10 @@ def nearest_vectors(embeddings: DataFrame, is_query: Column, k: int = 20, beam:
         found: list[tuple] = []
         if rows.num_rows and asked.num_rows:
             rows = rows.sort_by("place")
-            vectors_, ids = _matrix(rows.column("embedding")), rows.column("vec_id").to_numpy()
-            links = np.full((len(ids), 2 * DEGREE), len(ids), np.int64)
+            vectors_, copies = _matrix(rows.column("embedding")), rows.column("copies").to_pylist()
+            links = np.full((len(copies), 2 * DEGREE), len(copies), np.int64)
             near = [np.array(x, np.int64) for x in rows.column("neighbours").to_pylist()]
-            filled = np.zeros(len(ids), np.int64)
+            filled = np.zeros(len(copies), np.int64)
             for place, ends in enumerate(near):
                 links[place, :len(ends)] = ends
                 filled[place] = len(ends)
@@ -202,12 +212,14 @@ def nearest_vectors(embeddings: DataFrame, is_query: Column, k: int = 20, beam:
             wanted, targets = asked.column("query_id").to_numpy(), _matrix(asked.column("target"))
             for start in range(0, len(wanted), 256):
                 own, target = wanted[start:start + 256], targets[start:start + 256]
-                kept, near_ = walk(points, links, np.hstack([target, np.zeros((len(target), 1), np.float32)]), beam)
-                for query, vector, places, close in zip(own, target, kept, near_):
-                    some = places[np.argsort(-close, kind="stable")[:k + 8]]
-                    score = vectors_[some].astype(np.float64) @ vector.astype(np.float64)
-                    order = np.lexsort((ids[some], -score))
-                    found += [(query, ids[some[i]], score[i]) for i in order if ids[some[i]] != query][:k]
+                kept, _ = walk(points, links, np.hstack([target, np.zeros((len(target), 1), np.float32)]), beam)
+                for query, vector, places in zip(own, target, kept):
+                    score = vectors_[places].astype(np.float64) @ vector.astype(np.float64)
+                    least = np.sort(score)[-min(k + 1, len(score))]
+                    best = sorted((-value, i) for place, value in zip(places[score >= least].tolist(),
+                                                                      score[score >= least].tolist())
+                                  for i in copies[place] if i != query)
+                    found += [(query, i, -value) for value, i in best[:k]]
         columns = list(zip(*found)) or [(), (), ()]
         return pa.table({"query_id": pa.array(columns[0], pa.int64()), "vec_id": pa.array(columns[1], pa.int64()),
                          "score": pa.array(columns[2], pa.float64())})

@@ -33,3 +33,15 @@ def test_few_equal_or_no_vectors(spark):
     assert [(r.rank, r.vec_id, r.score) for r in sorted(found, key=lambda r: r.rank)] == [(1, 3, 1.0), (2, 5, 1.0)]
     assert nearest_vectors(equal.limit(1), F.lit(True)).count() == 0
     assert nearest_vectors(equal.where("false"), F.lit(True)).count() == 0
+
+
+def test_many_equal_vectors_give_their_smallest_ids_and_hide_no_others(spark):
+    random = np.random.default_rng(2)
+    near = [[1.0, 0.01 * i, 0.0, 0.0] for i in range(1, 6)]
+    rows = [(i, [1.0, 0.0, 0.0, 0.0], "s") for i in random.permutation(np.arange(100, 700)).tolist()]
+    rows += [(i, v, "s") for i, v in enumerate(near)]
+    found = nearest_vectors(spark.createDataFrame(rows, SCHEMA), F.col("vec_id").isin(4, 110, 650), k=20).collect()
+    ids = {q: [r.vec_id for r in sorted(found, key=lambda r: r.rank) if r.query_id == q] for q in (4, 110, 650)}
+    assert ids[4] == [3, 2, 1, 0, *range(100, 116)]
+    assert ids[110] == [0, 1, 2, 3, 4, *(i for i in range(100, 116) if i != 110)]
+    assert ids[650] == [0, 1, 2, 3, 4, *range(100, 115)]
