@@ -23,26 +23,43 @@ from strata.sources.tables import read_table
 #: The share of a notice's words that must be aligned.
 COVERAGE = 0.8
 
-#: Notices as their publishers word them, by licence and form.
-NOTICES = {
-    "MIT": "Released under the MIT License.",
+_CREATIVE_COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+_GNU = {"GPL-2.0": ("", "2"), "GPL-3.0": ("", "3"), "LGPL-2.1": ("{Lesser} ", "2.1"), "LGPL-3.0": ("{Lesser} ", "3"),
+        "AGPL-3.0": ("{Affero} ", "3")}
+_GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the {GNU} %sGeneral
+    Public License as published by the Free Software Foundation"""
+
+#: Notices as their publishers word them, by licence and form.  Words in braces tell a
+#: notice from similar ones and must be found.
+NOTICES: dict[str, str | tuple[str, ...]] = {
+    "MIT": "Released under the {MIT} License.",
     "MIT permission": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software
         and associated documentation files (the "Software"), to deal in the Software without restriction, including
         without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies
         of the Software, and to permit persons to whom the Software is furnished to do so""",
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
+    "Apache-2.0": "Licensed under the {Apache} License, Version {2}.0.",
     "Apache-2.0 header": """Unless required by applicable law or agreed to in writing, software distributed under the
         License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or
         implied.""",
-    "BSD": """Redistribution and use in source and binary forms, with or without modification, are permitted provided
-        that the following conditions are met""",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "GPL header": """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
-        General Public License as published by the Free Software Foundation""",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
+    "BSD": ("""Redistribution and use in source and binary forms, with or without modification, are permitted provided
+        that the following conditions are met""", "Released under the {BSD} License."),
+    "ISC": ("""Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
+        hereby granted, provided that the above copyright notice and this permission notice appear in all copies""",
+            "Released under the {ISC} License."),
+    **{name: f"This work is licensed under the {{GNU}} {kind}General Public License, version {{{version}}}."
+       for name, (kind, version) in _GNU.items()},
+    "GPL header": _GNU_HEADER % "",
+    "LGPL header": _GNU_HEADER % "{Lesser} ",
+    "AGPL header": _GNU_HEADER % "{Affero} ",
+    "MPL-2.0": "This Source Code Form is subject to the terms of the {Mozilla} Public License, v. {2}.0.",
+    **{f"CC-{code}-4.0": (f"This work is licensed under a Creative Commons {{{name}}} {{4}}.0 International License.",
+                          f"Licensed under {{CC {code} 4}}.0.") for code, name in _CREATIVE_COMMONS.items()},
+    "CC0-1.0": ("Released under {CC0} 1.0 Universal.", """To the extent possible under law, the author has {waived} all
+        copyright and related or neighboring rights to this work"""),
     "All rights reserved": "All rights reserved.",
 }
 
@@ -97,18 +114,24 @@ def align(text: list[int], notice: list[int]) -> list[tuple[int, int]]:
 
 
 @lru_cache(maxsize=1)
-def _notice_words(notices: tuple[tuple[str, str], ...]) -> list[tuple[str, np.ndarray]]:
+def _notice_words(notices: tuple[tuple[str, str], ...]) -> list[tuple[str, np.ndarray, np.ndarray]]:
+    """Each notice's name, its words' hashes and the positions of words in braces."""
     found = []
     for name, text in notices:
         data = lower_ascii(np.frombuffer(text.encode(), np.uint8))
         starts, ends, _ = _words(data, np.array([0, len(data)]))
-        found.append((name, span_hashes(data, starts, ends)))
+        inside = np.cumsum(data == ord("{")) > np.cumsum(data == ord("}"))
+        found.append((name, span_hashes(data, starts, ends), np.flatnonzero(inside[starts])))
     return found
 
 
-def _matches(hashes: np.ndarray, rows: np.ndarray, notice: np.ndarray, known: np.ndarray,
-             coverage: float) -> Iterator[tuple[int, int, int, float]]:
-    """``row, first word, last word, coverage`` of a notice; ``known`` marks words that it has."""
+def _matches(hashes: np.ndarray, rows: np.ndarray, notice: np.ndarray, telling: np.ndarray, known: np.ndarray,
+             coverage: float) -> Iterator[tuple[int, list[int], list[int], float]]:
+    """``row, aligned words, telling ones of them, coverage``; ``known`` marks words that the notice has.
+
+    Without ``telling`` positions in the notice, all its words tell it.
+    """
+    wanted = set(notice[telling].tolist())
     size, needed = len(notice), int(np.ceil(coverage * len(notice)))
     hits = np.concatenate([[0], np.cumsum(known)])
     reach = size + size // 4 + 1
@@ -118,30 +141,37 @@ def _matches(hashes: np.ndarray, rows: np.ndarray, notice: np.ndarray, known: np
         if start < after:
             continue
         row = int(np.searchsorted(rows, start, "right")) - 1
+        if wanted and not wanted.issubset(hashes[start:min(start + 2 * size, rows[row + 1])].tolist()):
+            continue
         best: list[tuple[int, int]] = []
         for length in (size, reach, 2 * size):
             pairs = align(hashes[start:min(start + length, rows[row + 1])].tolist(), notice.tolist())
             best = max(best, pairs, key=len)
-        if len(best) >= needed and best[-1][0] - best[0][0] < reach + size // 4:
+        place = {j: start + i for i, j in best}
+        if len(best) >= needed and all(j in place for j in telling.tolist()) and best[-1][0] - best[0][0] < reach + size // 4:
             after = start + best[-1][0] + 1
-            yield row, start + best[0][0], start + best[-1][0], len(best) / size
+            words = [start + i for i, _ in best]
+            yield row, words, [place[j] for j in telling.tolist()] or words, len(best) / size
 
 
-def find_licenses(documents: DataFrame, notices: dict[str, str] | None = None, coverage: float = COVERAGE) -> DataFrame:
+def find_licenses(documents: DataFrame, notices: dict[str, str | tuple[str, ...]] | None = None,
+                  coverage: float = COVERAGE) -> DataFrame:
     """Every licence notice in the documents, with where it stands.
 
     ``documents`` has ``doc_id`` and ``text``; other columns are not read.  Case and
-    signs between words don't matter.  Returns ``doc_id, license, coverage, start,
+    signs between words don't matter.  Where the words that tell a notice belong to a
+    longer one too, only the longer one counts.  Returns ``doc_id, license, coverage, start,
     end``: the share of the notice's words found and the span's characters.  A
     document has a row for each notice in it and none if it has none, as with a null
     or empty text.  Repeated rows repeat their notices.
     """
-    wanted = tuple((NOTICES if notices is None else notices).items())
+    wanted = tuple((name, text) for name, texts in (NOTICES if notices is None else notices).items()
+                   for text in ((texts,) if isinstance(texts, str) else texts))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         listed = _notice_words(wanted)
-        vocabulary = np.unique(np.concatenate([h for _, h in listed]))
-        member = [np.append(np.isin(vocabulary, h), False) for _, h in listed]
+        vocabulary = np.unique(np.concatenate([h for _, h, _ in listed]))
+        member = [np.append(np.isin(vocabulary, h), False) for _, h, _ in listed]
         for batch in text_slices(batches, "text"):
             data, bounds = utf8(batch.column("text"))
             lowered = lower_ascii(data)
@@ -149,13 +179,16 @@ def find_licenses(documents: DataFrame, notices: dict[str, str] | None = None, c
             hashes = span_hashes(lowered, starts, ends)
             at = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
             at = np.where(vocabulary[at] == hashes, at, len(vocabulary))
-            found = []
-            for (name, notice), has in zip(listed, member):
-                for row, first, last, share in _matches(hashes, rows, notice, has[at], coverage):
-                    text = data[bounds[row]:ends[last]].tobytes()
-                    begin = len(text[:starts[first] - bounds[row]].decode("utf-8", "replace"))
-                    found.append((batch.column("doc_id")[row].as_py(), name, share, begin,
-                                  len(text.decode("utf-8", "replace"))))
+            matches = [(name, *match) for (name, notice, telling), has in zip(listed, member)
+                       for match in _matches(hashes, rows, notice, telling, has[at], coverage)]
+            found, taken = [], set()
+            for name, row, words, telling, share in sorted(matches, key=lambda m: (-len(m[2]), -m[4])):
+                if taken.issuperset(telling):
+                    continue
+                taken.update(words)
+                text = data[bounds[row]:ends[words[-1]]].tobytes()
+                begin = len(text[:starts[words[0]] - bounds[row]].decode("utf-8", "replace"))
+                found.append((batch.column("doc_id")[row].as_py(), name, share, begin, len(text.decode("utf-8", "replace"))))
             if found:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*found), (pa.int64(), pa.string(), pa.float64(), pa.int64(),

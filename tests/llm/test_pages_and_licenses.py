@@ -49,3 +49,19 @@ def test_notices_are_found_where_they_stand(spark):
     first = next(r for r in found if r.doc_id == 1)
     assert rows[0][1][first.start:first.end] == notice.rstrip(".") and first.coverage == 1
     assert find_licenses(documents(spark, [])).count() == 0
+
+
+def test_notices_are_told_apart_by_name_variant_and_version(spark):
+    texts = {
+        "Released under the BSD License.": ["BSD"], "Licensed under CC BY 4.0.": ["CC-BY-4.0"],
+        "Licensed under CC BY-NC-SA 4.0.": ["CC-BY-NC-SA-4.0"], "Released under the ISC License.": ["ISC"],
+        "This work is licensed under the GNU General Public License, version 2.": ["GPL-2.0"],
+        "This work is licensed under the GNU Lesser General Public License, version 3.": ["LGPL-3.0"],
+        "This work is licensed under the GNU Affero General Public License, version 3.": ["AGPL-3.0"],
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": ["CC-BY-4.0"],
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": ["CC-BY-SA-4.0"],
+        "Released under the MIT License. Licensed under the Apache License, Version 2.0.": ["Apache-2.0", "MIT"],
+        "Released under the Foo License.": [],
+    }
+    found = find_licenses(documents(spark, list(enumerate(texts)))).collect()
+    assert {text: sorted(r.license for r in found if r.doc_id == i) for i, text in enumerate(texts)} == texts
