@@ -54,12 +54,18 @@ _ASIDE_NAMES = re.compile(r"""(?<![a-z])(?<!with-)(?<!has-)(?<!no-)(ads?|advert\
 
 @dataclass(slots=True)
 class Element:
-    """An open element: its path, whether it is set aside, and whether the main element is around it."""
+    """An open element: its path, whether it is set aside, and whether the main element is around it.
+
+    ``named`` is the path of the innermost element around it that is set aside for its
+    name, and ``out`` says whether one is set aside for its tag.
+    """
     tag: str
     path: str
     aside: bool
     main: bool
     article: bool
+    named: str = ""
+    out: bool = False
 
 
 def text_runs(page: str, main: str | None = None) -> Iterator[tuple[Element, int, str, bool]]:
@@ -102,10 +108,12 @@ def text_runs(page: str, main: str | None = None) -> Iterator[tuple[Element, int
         path = f"{above.path}/{tag}{'.' + '.'.join(names.replace('/', '_').split()[:2]) if names else ''}"
         article = tag in ("article", "main") or names.lower() in ("main", "articlebody")
         is_main = path == main
-        aside = not is_main and tag not in ("html", "body") and (
-            above.aside or tag in _ASIDE_TAGS or (tag == "header" and not above.article)
-            or (not article and _ASIDE_NAMES.search(names) is not None))
-        stack.append(Element(tag, path, aside, above.main or is_main, above.article or is_main or (article and not aside)))
+        free = is_main or tag in ("html", "body")
+        by_tag = not free and (tag in _ASIDE_TAGS or (tag == "header" and not above.article))
+        by_name = not free and not article and _ASIDE_NAMES.search(names) is not None
+        aside = not free and (above.aside or by_tag or by_name)
+        stack.append(Element(tag, path, aside, above.main or is_main, above.article or is_main or (article and not aside),
+                             path if by_name else above.named, above.out or by_tag))
         yield stack[-1], block, "", False
     if position < len(page):
         yield stack[-1], block, html.unescape(page[position:]), False
@@ -117,13 +125,14 @@ def _text_token(path: str, text: str) -> int:
 
 
 def _page_tokens(pages: DataFrame) -> DataFrame:
-    """``host, page_id, path, text, occurrences, size`` of each token of each page.
+    """``host, page_id, path, text, occurrences, size, aside`` of each token of each page.
 
     ``text`` is null for elements; their ``size`` is the characters of text in them
-    that is neither linked nor set aside.
+    that is not linked.  Text in an element that is set aside for its name counts up
+    to that element only.
     """
-    names = ["host", "page_id", "path", "text", "occurrences", "size"]
-    kinds = [pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int64()]
+    names = ["host", "page_id", "path", "text", "occurrences", "size", "aside"]
+    kinds = [pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.bool_()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "html"):
@@ -132,25 +141,27 @@ def _page_tokens(pages: DataFrame) -> DataFrame:
                 elements: Counter = Counter()
                 texts: Counter = Counter()
                 sizes: Counter = Counter()
+                aside: dict[str, bool] = {}
                 for element, _, text, linked in text_runs(page or ""):
-                    if element.aside:
+                    if element.out:
                         continue
                     if not text:
                         elements[element.path] += 1
+                        aside[element.path] = element.aside
                     elif text := " ".join(text.split()):
                         if not element.article:
                             texts[element.path, _text_token(element.path, text)] += 1
                         path = element.path
                         while path and not linked:
                             sizes[path] += len(text)
-                            path = path.rpartition("/")[0]
-                rows += [(host, page_id, path, None, n, sizes[path]) for path, n in elements.items()]
-                rows += [(host, page_id, path, text, n, 0) for (path, text), n in texts.items()]
+                            path = path.rpartition("/")[0] if path != element.named else ""
+                rows += [(host, page_id, path, None, n, sizes[path], aside[path]) for path, n in elements.items()]
+                rows += [(host, page_id, path, text, n, 0, aside.get(path, False)) for (path, text), n in texts.items()]
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names)
 
     return pages.select("host", "page_id", "html").mapInArrow(
-        run, "host string, page_id long, path string, text long, occurrences long, size long")
+        run, "host string, page_id long, path string, text long, occurrences long, size long, aside boolean")
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
@@ -158,31 +169,46 @@ def host_templates(pages: DataFrame) -> DataFrame:
 
     ``pages`` has ``host``, ``page_id`` and ``html``.  The main element is the one of
     the host's template that is an article or, if there is none, the innermost that
-    holds most of the text.
+    holds most of the text.  An element that is set aside for its name can be or hold
+    it if it has more text than all that isn't set aside.
     """
     tokens = materialise(_page_tokens(pages).groupBy("host", "path", "text").agg(
-        F.count("*").alias("pages"), F.sum("size").alias("size"),
+        F.count("*").alias("pages"), F.sum("size").alias("size"), F.max("aside").alias("aside"),
         F.sum(F.xxhash64("page_id", "occurrences").cast("decimal(38,0)")).alias("vector")))
     classes = tokens.groupBy("host", "vector").agg(F.count("*").alias("tokens"), F.max("pages").alias("pages"))
-    hosts = tokens.groupBy("host").agg(F.max("pages").alias("all_pages"), F.max("size").alias("most"))
+    hosts = tokens.groupBy("host").agg(F.max("pages").alias("all_pages"), F.coalesce(F.max(F.when(~F.col("aside"), F.col("size"))), F.lit(0)).alias("plain"),
+        F.coalesce(F.max(F.when(F.col("aside"), F.col("size"))), F.lit(0)).alias("named"))
     valid = classes.join(hosts, "host").where(
         (F.col("tokens") >= CLASS_TOKENS) & (F.col("pages") * 2 >= F.col("all_pages"))).drop("tokens", "pages")
     template = tokens.join(valid, ["host", "vector"])
     is_article = F.col("path").rlike(r"/(article|main)[^/]*$|\.(main|articleBody)$") & (F.col("size") > 0)
-    large = F.col("size") * 5 >= F.col("most") * 3
-    best = F.struct(is_article, large, F.when(large, F.size(F.split("path", "/"))).otherwise(0), "size", "path")
-    return template.groupBy("host").agg(
+    within = F.col("named") > F.col("plain")
+    large = (F.col("aside") == within) & (F.col("size") * 5 >= F.greatest("named", "plain") * 3)
+    best = F.struct(is_article & ~F.col("aside"), is_article & large, large, ~F.col("aside"), F.when(large, F.size(F.split("path", "/"))).otherwise(0), "size", "path")
+    found = template.groupBy("host").agg(
         F.max_by("path", F.when(F.col("text").isNull(), best)).alias("main"),
-        F.collect_set(F.when(F.col("all_pages") >= REPEATING_PAGES, F.col("text"))).alias("repeated"))
+        F.collect_set(F.when((F.col("all_pages") >= REPEATING_PAGES) & F.col("text").isNotNull(),
+                             F.struct("path", "text", "aside"))).alias("repeated"))
+    used = F.filter("repeated", lambda t: ~t["aside"] | F.coalesce(t["path"].startswith(F.col("main")), F.lit(False)))
+    return found.select("host", "main", F.transform(used, lambda t: t["text"]).alias("repeated"))
 
 
 def main_text(page: str, main: str | None, repeated: frozenset[int] = frozenset()) -> str:
     """The text of the main element in blocks, two line breaks apart.
 
     A page without that element gives the text of its own article or, without one,
-    all text that isn't set aside.
+    all text that isn't set aside, unless an element that is set aside for its name
+    has more.
     """
-    runs = [run for run in text_runs(page, main) if not run[0].aside]
+    every = list(text_runs(page, main))
+    runs = [run for run in every if not run[0].aside]
+    if not any(run[0].main or run[0].article for run in runs):
+        sizes: Counter = Counter()
+        for element, _, text, linked in every:
+            if not element.out and not linked:
+                sizes[element.named] += len(text.strip())
+        if sizes and (largest := max(sizes, key=sizes.__getitem__)) and sizes[largest] > sizes[""]:
+            return main_text(page, largest, repeated)
     runs = ([r for r in runs if r[0].main] or [r for r in runs if r[0].article] or runs)
     blocks: dict[int, list[str]] = {}
     for element, block, text, _ in runs:

@@ -31,6 +31,17 @@ def test_articles_are_extracted_whole(spark):
     assert extract_main_text(pages.where("false")).count() == 0
 
 
+def test_layout_wrappers_with_names_of_side_elements_keep_their_article(spark):
+    rows = [(i, f"https://{site}.example.com/{i}", PAGE.format(
+        i=i, text=document(i, 40), open=f'<div class="layout right-sidebar"><div class="related">more</div>{opening}',
+        close=f"{closing}</div>")) for site, opening, closing in (
+            ("a", "<article>", "</article>"), ("b", '<div class="story">', "</div>")) for i in range(8)]
+    found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert len(found) == 16
+    for row in found:
+        assert row.text == f"Title {row.page_id}\n\n{document(row.page_id, 40)} a <b> é!\n\nleft open paragraph"
+
+
 def test_alignment_recurses_between_anchors():
     text, notice = [9, 1, 2, 2, 3, 8, 4, 5], [1, 2, 7, 2, 3, 4, 6, 5]
     pairs = align(text, notice)
