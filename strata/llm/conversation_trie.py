@@ -53,8 +53,9 @@ def with_shared_openings(turns: DataFrame, group: int = 100, most: int = 5) -> D
 
     ``turns`` comes from :func:`numbered_turns`.  Conversation ``c`` gets the first
     ``crc32(c) % (most + 1)`` turns of conversation ``c - c % group`` in place of as
-    many of its own.  Returns ``conv_id, depth, key, chars, last`` for each turn;
-    a conversation without any turn gives one row of depth 0.
+    many of its own.  Returns ``conv_id, depth, length, key, chars`` for each turn,
+    where ``length`` is the conversation's number of turns; one without any gives a
+    row of depth 0.
     """
     conversations = turns.where("place = 1").select(
         "conv_id", "n_turns", (F.col("conv_id") - F.col("conv_id") % group).alias("opening"),
@@ -62,17 +63,17 @@ def with_shared_openings(turns: DataFrame, group: int = 100, most: int = 5) -> D
     sources = conversations.where("conv_id = opening").select("opening", F.col("n_turns").alias("available"))
     plans = materialise(conversations.join(sources, "opening", "left").select(
         "conv_id", "opening", "taken", F.least("taken", F.coalesce("available", F.lit(0))).alias("given"),
-        (F.col("n_turns") > F.col("taken")).alias("goes_on")))
+        F.greatest(F.col("n_turns") - F.col("taken"), F.lit(0)).alias("kept"))).withColumn(
+        "length", F.col("given") + F.col("kept"))
     own = turns.join(plans, "conv_id").where("place > taken").select(
-        "conv_id", (F.col("place") - F.col("taken") + F.col("given")).alias("depth"), "key", "chars",
-        (F.col("place") == F.col("n_turns")).alias("last"))
+        "conv_id", (F.col("place") - F.col("taken") + F.col("given")).alias("depth"), "length", "key", "chars")
     openings = turns.where((F.col("conv_id") % group == 0) & (F.col("place") <= most)).select(
         F.col("conv_id").alias("opening"), F.col("place").alias("depth"), "key", "chars")
     taken = openings.join(plans, "opening").where("depth <= given").select(
-        "conv_id", "depth", "key", "chars", (~F.col("goes_on") & (F.col("depth") == F.col("given"))).alias("last"))
-    empty = plans.where("given = 0 and not goes_on").select(
-        "conv_id", F.lit(0).cast("long").alias("depth"), F.lit(None).cast("binary").alias("key"),
-        F.lit(0).cast("long").alias("chars"), F.lit(True).alias("last"))
+        "conv_id", "depth", "length", "key", "chars")
+    empty = plans.where("length = 0").select(
+        "conv_id", F.lit(0).cast("long").alias("depth"), "length", F.lit(None).cast("binary").alias("key"),
+        F.lit(0).cast("long").alias("chars"))
     return own.unionByName(taken).unionByName(empty)
 
 
@@ -92,15 +93,23 @@ def named_prefixes(turns: DataFrame, block_turns: int = BLOCK_TURNS) -> DataFram
         ends = ends.select("conv_id", "block", *(F.bit_xor(n).over(earlier).alias(f"earlier_{n}") for n in NAME))
         rows = rows.join(ends, ["conv_id", "block"], "left").withColumns(
             {n: F.col(n).bitwiseXOR(F.coalesce(f"earlier_{n}", F.lit(0))) for n in NAME})
-    return rows.select("conv_id", "depth", "chars", "last", *NAME,
+    return rows.select("conv_id", "depth", "length", "chars", *NAME,
                        *(F.col(f"name_{i}").bitwiseXOR(F.col(f"own_{i}")).alias(f"above_{i}") for i in (1, 2)))
 
 
-def _cuts(levels: int, lower: bool) -> Column:
-    """The cuts that depth ``depth`` hangs from (``lower``), or those that it leads to, one for each level."""
+def _cuts_above(levels: int) -> Column:
+    """The cuts that depth ``depth`` hangs from, at most one for each level."""
     parts = [F.shiftright(F.col("depth") - 1, k) for k in range(levels)]
     return F.explode(F.array_compact(F.array(*(
-        F.when(part % 2 == int(lower), F.shiftleft(part if lower else part + 1, k)) for k, part in enumerate(parts)))))
+        F.when(part % 2 == 1, F.shiftleft(part, k)) for k, part in enumerate(parts)))))
+
+
+def _cuts_below(levels: int) -> Column:
+    """The cuts that depth ``depth`` leads to in a conversation of ``length`` turns, at most one for each level."""
+    parts = [F.shiftright(F.col("depth") - 1, k) for k in range(levels)]
+    cuts = [(part, F.shiftleft(part + 1, k)) for k, part in enumerate(parts)]
+    return F.explode(F.array_compact(F.array(*(
+        F.when((part % 2 == 0) & (cut <= F.col("length")), cut) for part, cut in cuts))))
 
 
 def ending_digests(ends: DataFrame) -> DataFrame:
@@ -136,14 +145,14 @@ def ending_digests(ends: DataFrame) -> DataFrame:
 def prefix_trie(turns: DataFrame, block_turns: int = BLOCK_TURNS) -> DataFrame:
     """All distinct beginnings of conversations, with what their subtrees hold.
 
-    ``turns`` has ``conv_id, depth, key, chars, last`` as :func:`with_shared_openings`
+    ``turns`` has ``conv_id, depth, length, key, chars`` as :func:`with_shared_openings`
     returns it; depths count from 1 without gaps, and a conversation without turns
     has one row of depth 0.  The root stands for the empty beginning.  Returns
     ``conv_id`` (the smallest that begins so), ``depth, parent_conv_id, n_convs,
     n_children, n_leaves, saved_tokens, ends_sha256``.  An empty table gives no rows.
     """
     turns = materialise(turns)
-    every = turns.where("last").agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs"),
+    every = turns.where("depth = length").agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs"),
                                     F.max("depth").alias("deepest")).first()
     if not every.n_convs:
         return turns.sparkSession.createDataFrame(
@@ -162,14 +171,14 @@ def prefix_trie(turns: DataFrame, block_turns: int = BLOCK_TURNS) -> DataFrame:
 
     levels = max(1, int(every.deepest).bit_length())
     sums = [F.sum("leaves").alias("leaves"), F.sum("saved").alias("saved")]
-    at_cuts = nodes.select("conv_id", "leaves", "saved", _cuts(levels, lower=True).alias("cut")).groupBy(
+    at_cuts = nodes.select("conv_id", "leaves", "saved", _cuts_above(levels).alias("cut")).groupBy(
         "conv_id", "cut").agg(*sums)
     hanging = at_cuts.join(paths.select("conv_id", F.col("depth").alias("cut"), *NAME), ["conv_id", "cut"]).groupBy(
         F.col("cut").alias("depth"), *NAME).agg(*sums)
     # a cut is known by its smallest conversation, whose path leads through the upper trie
     hanging = hanging.join(nodes.select("depth", *NAME, "conv_id"), ["depth", *NAME]).select(
         "conv_id", F.col("depth").alias("cut"), "leaves", "saved")
-    leading = paths.select("conv_id", "depth", *NAME, _cuts(levels, lower=False).alias("cut"))
+    leading = paths.select("conv_id", "depth", *NAME, _cuts_below(levels).alias("cut"))
     grafted = leading.join(hanging, ["conv_id", "cut"]).groupBy("depth", *NAME).agg(
         F.sum("leaves").alias("leaves_below"), F.sum("saved").alias("saved_below"))
 
@@ -187,7 +196,7 @@ def prefix_trie(turns: DataFrame, block_turns: int = BLOCK_TURNS) -> DataFrame:
         "depth", *NAME, "conv_id", F.coalesce("holder", F.lit(every.conv_id)).alias("parent_conv_id"), "n_convs",
         "n_children", (F.col("leaves") + F.coalesce("leaves_below", zero)).alias("n_leaves"),
         (F.col("saved") + F.coalesce("saved_below", zero)).alias("saved_tokens"))
-    ends = paths.where("last").select("depth", *NAME, "conv_id").unionByName(
+    ends = paths.where("depth = length").select("depth", *NAME, "conv_id").unionByName(
         turns.where("depth = 0").select("depth", *(zero.alias(n) for n in NAME), "conv_id"))
     return inner.unionByName(root).join(ending_digests(ends), ["depth", *NAME], "left").select(
         "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
