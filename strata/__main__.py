@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from strata.session import OUTPUT_ROOT_CONF, build_session
 
 PLAN_MODULES = ["store", "library", "apps", "names", "people", "text", "sales_files", "titles",
-                "dashboard", "rentals"]
+                "dashboard", "rentals", "rental_migration", "api_pages", "profile_history"]
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -84,10 +84,11 @@ def nan_to_null(c: str) -> Column:
 
 
 def conform(df: DataFrame, renames: dict[str, str] | None = None, types: dict[str, str] | None = None,
-            null_tokens: Sequence[str] = (), fills: dict[str, object] | None = None) -> DataFrame:
+            null_tokens: Sequence[str] = (), fills: dict[str, object] | None = None,
+            trimmed: bool = True) -> DataFrame:
     """Raw to trusted in one projection: rename, treat null tokens, type, fill.
 
-    Text equal to any of ``null_tokens`` (after trimming) becomes NULL;
+    Text equal to any of ``null_tokens`` (after trimming, unless ``trimmed`` is off) becomes NULL;
     ``types`` casts leniently (unreadable values become NULL, never errors);
     ``fills`` replaces the remaining NULLs.
     """
@@ -97,7 +98,7 @@ def conform(df: DataFrame, renames: dict[str, str] | None = None, types: dict[st
         name = renames.get(c, c)
         col = F.col(c)
         if null_tokens and dict(df.dtypes)[c] == "string":
-            col = F.when(F.trim(col).isin(*null_tokens), F.lit(None)).otherwise(col)
+            col = F.when((F.trim(col) if trimmed else col).isin(*null_tokens), F.lit(None)).otherwise(col)
         if name in types:
             col = col.try_cast(types[name])
         if name in fills:

@@ -66,3 +66,15 @@ def constraint_violations(tables: dict[str, DataFrame], specs: list[KeySpec]) ->
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.where(F.col("violations") > 0)
+
+
+def _fingerprint(df: DataFrame) -> tuple[int, int]:
+    """Number of rows and the sum of their hashes."""
+    return tuple(df.agg(F.count("*"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first())
+
+
+def check_agree(one: DataFrame, other: DataFrame) -> None:
+    """Raise unless two results hold the same rows, in any order (count and checksum)."""
+    a, b = _fingerprint(one), _fingerprint(other)
+    if a != b:
+        raise AssertionError(f"two ways to the same answer differ: {a} != {b}")

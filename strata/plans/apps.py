@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from strata.operators.aggregates import first_non_null, share_with_other
 from strata.operators.cleaning import NumericRule, coerce_numeric, dedupe_ignoring, nan_to_null, rejected_values
 from strata.operators.ranking import first_row, top_k
-from strata.session import output_path
+from strata.session import run_path
 from strata.sources.files import write_report
 from strata.sources.tables import read_table
 
@@ -112,10 +112,11 @@ def _clean(spark: SparkSession, root: str) -> DataFrame:
 
 
 def apps_clean_job(spark: SparkSession, root: str) -> DataFrame:
-    """Write the reject report and the cleaned table; return the cleaned table."""
+    """Write the reject report and the cleaned table in a folder for each run; return the cleaned table."""
+    folder = run_path(spark, "apps")
     listings = read_table(spark, root, "app_listings")
-    write_report(apps_rejected_values(listings), output_path(spark, "apps", "rejected_values"))
-    return write_report(apps_clean(listings), output_path(spark, "apps", "clean"))
+    write_report(apps_rejected_values(listings), f"{folder}/rejected_values")
+    return write_report(apps_clean(listings), f"{folder}/clean")
 
 
 def apps_rejected_values_job(spark: SparkSession, root: str) -> DataFrame:

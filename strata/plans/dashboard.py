@@ -71,6 +71,14 @@ def titles_by_year(m: ChildModel) -> DataFrame:
     return _distinct_titles(m.fact, ["release_year"])
 
 
+def child_actors_by_year(m: ChildModel) -> DataFrame:
+    """Distinct child actors per release year, and those whose first year it is."""
+    years = m.fact.groupBy("person_id").agg(F.collect_set("release_year").alias("years"))
+    active = years.select(F.explode("years").alias("release_year"), F.array_min("years").alias("first_year"))
+    return active.groupBy("release_year").agg(
+        F.count("*").alias("children"), F.count_if(F.col("release_year") == F.col("first_year")).alias("newcomers"))
+
+
 def titles_by_type(m: ChildModel) -> DataFrame:
     """Distinct child titles per media type."""
     return _distinct_titles(m.fact, ["media_type"])
@@ -251,6 +259,7 @@ def _job(fn, *columns: str):
 
 titles_by_country_job = _job(titles_by_country, "countries")
 titles_by_year_job = _job(titles_by_year)
+child_actors_by_year_job = _job(child_actors_by_year)
 titles_by_type_job = _job(titles_by_type)
 keyword_frequency_job = _job(keyword_frequency, "keywords")
 cast_by_sex_job = _job(cast_by_sex)
@@ -297,6 +306,13 @@ TITLES_BY_YEAR_SQL = f"""WITH {CHILD_CTE}
 SELECT release_year, COUNT(DISTINCT (media_type, title_id)) AS titles FROM fact GROUP BY release_year
 """
 
+CHILD_ACTORS_BY_YEAR_SQL = f"""WITH {CHILD_CTE},
+firsts AS (SELECT person_id, MIN(release_year) AS release_year FROM fact GROUP BY person_id)
+SELECT release_year, COUNT(DISTINCT person_id) AS children,
+       (SELECT COUNT(*) FROM firsts WHERE firsts.release_year = fact.release_year) AS newcomers
+FROM fact GROUP BY release_year
+"""
+
 TITLES_BY_TYPE_SQL = f"""WITH {CHILD_CTE}
 SELECT media_type, COUNT(DISTINCT (media_type, title_id)) AS titles FROM fact GROUP BY media_type
 """

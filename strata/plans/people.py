@@ -13,10 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.operators.quality import check_agree
 from strata.operators.ranking import top_k
 from strata.operators.synthetic import draw_from_pool, random_choice, uniform_int, weighted_label
-from strata.session import output_path
-from strata.sources.files import write_lines, write_report
+from strata.session import run_path
+from strata.sources.files import read_lines, write_lines, write_report
 from strata.sources.tables import read_table
 
 POPULATION_SIZE = 10_000_000
@@ -67,19 +68,6 @@ def generation(year: F.Column) -> F.Column:
     return expr.otherwise(F.lit(GENERATION_DEFAULT))
 
 
-def _fingerprint(df: DataFrame) -> tuple[int, int]:
-    row = df.agg(F.count(F.lit(1)).alias("n"),
-                 F.coalesce(F.sum(F.xxhash64(*df.columns) % 1_000_003), F.lit(0)).alias("h")).first()
-    return row["n"], row["h"]
-
-
-def check_agree(api: DataFrame, sql: DataFrame) -> None:
-    """Raise unless both results hold the same rows (count and order-free checksum)."""
-    a, b = _fingerprint(api), _fingerprint(sql)
-    if a != b:
-        raise AssertionError(f"DataFrame and SQL answers differ: {a} != {b}")
-
-
 def people_born_since(spark: SparkSession, people: DataFrame, year: int = 2000,
                       view: str = "people") -> DataFrame:
     """People born in ``year`` or later, checked against the same SQL query."""
@@ -108,6 +96,23 @@ def generations_by_country(people: DataFrame) -> DataFrame:
             .orderBy("country", "generation"))
 
 
+def write_population(people: DataFrame, path: str) -> DataFrame:
+    """Write ``people`` under ``path`` as the table ``population`` and its names as ``names_txt``; return the table.
+
+    The names are taken from the written table, so people are drawn once.
+    """
+    written = write_report(people, f"{path}/population")
+    write_lines(written, f"{path}/names_txt", "name", ["person_id"], single_file=False)
+    return written
+
+
+def population_name_counts(names: DataFrame, people: DataFrame) -> DataFrame:
+    """People per name, counted from the exported lines (column ``value``) and checked against the table."""
+    counts = names.groupBy(F.col("value").alias("name")).agg(F.count("*").alias("people"))
+    check_agree(counts, people.groupBy("name").agg(F.count("*").alias("people")))
+    return counts
+
+
 # ---- jobs over a folder of raw tables --------------------------------------
 
 def _people(spark: SparkSession, root: str) -> DataFrame:
@@ -115,11 +120,15 @@ def _people(spark: SparkSession, root: str) -> DataFrame:
 
 
 def people_enriched_job(spark: SparkSession, root: str) -> DataFrame:
-    """Write the population as one name per text line, then as a Parquet table."""
-    people = _people(spark, root)
-    write_lines(people, output_path(spark, "people", "names_txt"), "name", ["person_id"],
-                single_file=False)
-    return write_report(people, output_path(spark, "people", "population"))
+    """Write the population as a Parquet table, and its names as text with one on each line."""
+    return write_population(_people(spark, root), run_path(spark, "people"))
+
+
+def population_name_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Export a population, read its names back from the text file and count the people of each name."""
+    folder = run_path(spark, "people")
+    people = write_population(_people(spark, root), folder)
+    return population_name_counts(read_lines(spark, f"{folder}/names_txt", line_sep="\n"), people)
 
 
 def people_born_since_job(spark: SparkSession, root: str) -> DataFrame:

@@ -21,7 +21,7 @@ from strata.operators.ranking import first_row, top_k
 from strata.sources.files import write_report
 from strata.sources.tables import read_table
 from strata.operators.quality import constraint_violations, KeySpec
-from strata.session import output_path
+from strata.session import run_path
 
 COMPLETED = "Concluído"
 
@@ -286,7 +286,7 @@ def state_product_mean_qty_job(spark: SparkSession, root: str) -> DataFrame:
 def customers_masked_job(spark: SparkSession, root: str) -> DataFrame:
     """Write the masked customer export (Parquet) and return it as written."""
     masked = customers_masked(_tx(spark, root))
-    return write_report(masked, output_path(spark, "store", "customers_masked"))
+    return write_report(masked, run_path(spark, "store", "customers_masked"))
 
 
 def store_distinct_customers_approx_job(spark: SparkSession, root: str) -> DataFrame:
@@ -304,7 +304,7 @@ def store_constraint_violations_job(spark: SparkSession, root: str) -> DataFrame
     tables = {name: read_table(spark, root, name)
               for name in ("store_transactions", "store_sellers", "store_dependants")}
     report = store_constraint_violations(tables)
-    return write_report(report, output_path(spark, "store", "constraint_violations"))
+    return write_report(report, run_path(spark, "store", "constraint_violations"))
 
 
 # ---- the same questions in SQL, used as an independent check ----------------

@@ -19,6 +19,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.functions.arrays import zip_to_rows
 from strata.session import output_path, run_path
 from strata.sources.files import register_dataset, write_delimited, write_report, write_value_folders, write_zone
 from strata.sources.tables import read_table
@@ -174,6 +175,35 @@ def child_cast_fact(titles: DataFrame, people: DataFrame, max_order: int = MAIN_
                        F.col("name").alias("person_name"), "gender", "popularity", *also)
 
 
+def main_cast_exclusions(titles: DataFrame, people: DataFrame, max_order: int = MAIN_CAST_MAX_ORDER,
+                         ages: tuple[int, int] = CHILD_AGE) -> DataFrame:
+    """The main-cast credits that :func:`child_cast_fact` doesn't hold, each with the first reason that applies."""
+    joined = credits(titles, max_order).join(
+        people.select("person_id", "name", "birth_date", F.lit(True).alias("known")), "person_id", "left")
+    age = (F.col("release_year") - F.year("birth_date")).cast("int")
+    reason = (F.when(F.col("release_year").isNull(), "no_release_date").when(F.col("known").isNull(), "no_profile")
+              .when(F.col("birth_date").isNull(), "no_birth_date").when(age < ages[0], "born_later")
+              .when(age > ages[1], f"over_{ages[1]}"))
+    return joined.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(
+        *TITLE_KEY, "person_id", F.col("billing_order").cast("int"), "title", F.col("name").alias("person_name"),
+        age.alias("age"), "reason")
+
+
+def cast_credits(titles: DataFrame, people: DataFrame) -> DataFrame:
+    """One row for each place in the cast of each title, whoever holds it, with the age at release.
+
+    ``titles`` has ``CREDIT_COLUMNS``.  The cast is taken as three parallel lists;
+    repeated and empty entries keep their places.
+    """
+    cast = F.col("cast")
+    entries = zip_to_rows(person_id=cast["person_id"], character=cast["character"], billing_order=cast["order"])
+    rows = titles.select(*TITLE_KEY, "release_year", F.posexplode(entries).alias("position", "entry"))
+    return rows.select(*TITLE_KEY, "release_year", "position", "entry.*").join(
+        people.select("person_id", F.col("name").alias("person_name"), "birth_date"), "person_id", "left").select(
+        *TITLE_KEY, "position", "person_id", "character", F.col("billing_order").cast("int"), "person_name",
+        (F.col("release_year") - F.year("birth_date")).cast("int").alias("age"))
+
+
 def genre_bridge(trusted: DataFrame) -> DataFrame:
     """Distinct (title, genre) pairs."""
     return trusted.select(*TITLE_KEY, F.explode("genres").alias("genre")).where(
@@ -287,6 +317,18 @@ def child_cast_fact_job(spark: SparkSession, root: str) -> DataFrame:
     return write_report(fact, run_path(spark, "lake", "refined", "child_cast_fact"))
 
 
+def child_cast_exclusions_job(spark: SparkSession, root: str) -> DataFrame:
+    """Say of every main-cast credit outside the child cast fact why it isn't in there."""
+    return main_cast_exclusions(trusted_titles(_pages(spark, root), CREDIT_COLUMNS),
+                                people_trusted(_profiles(spark, root)))
+
+
+def title_cast_credits_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write the whole cast of the studied titles to the refined zone."""
+    rows = cast_credits(trusted_titles(_pages(spark, root), CREDIT_COLUMNS), people_trusted(_profiles(spark, root)))
+    return write_report(rows, run_path(spark, "lake", "refined", "bridge_title_cast"))
+
+
 def title_genre_bridge_job(spark: SparkSession, root: str) -> DataFrame:
     """Run ``title_genre_bridge`` over the raw tables in ``root``."""
     return genre_bridge(trusted_titles(_pages(spark, root), ["genres"]))
@@ -416,6 +458,25 @@ PEOPLE_TRUSTED_SQL = f"""WITH {CHILD_FACT_CTE} SELECT * FROM people"""
 
 CHILD_CAST_FACT_SQL = f"""WITH {CHILD_FACT_CTE} SELECT * FROM fact"""
 
+CHILD_CAST_EXCLUSIONS_SQL = f"""WITH {CHILD_FACT_CTE}
+SELECT media_type, title_id, person_id, CAST(billing_order AS INTEGER) AS billing_order, title,
+       p.name AS person_name, CAST(release_year - year(p.birth_date) AS INTEGER) AS age,
+       CASE WHEN release_year IS NULL THEN 'no_release_date' WHEN p.person_id IS NULL THEN 'no_profile'
+            WHEN p.birth_date IS NULL THEN 'no_birth_date' WHEN year(p.birth_date) > release_year THEN 'born_later'
+            ELSE 'over_12' END AS reason
+FROM main_credit m LEFT JOIN people p USING (person_id)
+WHERE (media_type, title_id, person_id) NOT IN (SELECT (media_type, title_id, person_id) FROM fact)
+"""
+
+TITLE_CAST_CREDITS_SQL = f"""WITH {CHILD_FACT_CTE},
+places AS (SELECT media_type, title_id, release_year, unnest(cast_list) AS c,
+                  generate_subscripts(cast_list, 1) - 1 AS position FROM trusted)
+SELECT media_type, title_id, CAST(position AS INTEGER) AS position, c.person_id AS person_id,
+       c.character AS character, CAST(c['order'] AS INTEGER) AS billing_order, p.name AS person_name,
+       CAST(release_year - year(p.birth_date) AS INTEGER) AS age
+FROM places LEFT JOIN people p ON p.person_id = c.person_id
+"""
+
 TITLE_GENRE_BRIDGE_SQL = f"""WITH {CHILD_FACT_CTE}
 SELECT DISTINCT media_type, title_id, genre FROM (SELECT media_type, title_id, unnest(genres) AS genre FROM trusted)
 WHERE genre IS NOT NULL

@@ -20,9 +20,14 @@ BOM = "﻿"
 # ---- readers ----------------------------------------------------------------
 
 def read_delimited(spark: SparkSession, path: str, schema: StructType | str, sep: str = ",",
-                   header: bool = True) -> DataFrame:
-    """CSV with an explicit schema: quoted separators, doubled quotes, CR line ends."""
-    return (spark.read.schema(schema)
+                   header: bool = True, multiline: bool = False) -> DataFrame:
+    """CSV with an explicit schema: quoted separators, doubled quotes, CR line ends.
+
+    With ``multiline``, quoted values may hold line breaks of any kind; lines then
+    end with a line feed, and each file is read by one task.
+    """
+    reader = spark.read.option("multiLine", True).option("lineSep", "\n") if multiline else spark.read
+    return (reader.schema(schema)
             .option("header", header).option("sep", sep)
             .option("quote", '"').option("escape", '"')
             .option("mode", "PERMISSIVE")
@@ -37,9 +42,12 @@ def read_headerless(spark: SparkSession, path: str, names: Sequence[str],
     return df.toDF(*names)
 
 
-def read_lines(spark: SparkSession, path: str, dtype: str = "string") -> DataFrame:
-    """One value per text line, cast leniently (unreadable values become NULL)."""
-    df = spark.read.text(path)
+def read_lines(spark: SparkSession, path: str, dtype: str = "string", line_sep: str | None = None) -> DataFrame:
+    """One value per text line, cast leniently (unreadable values become NULL).
+
+    Lines end with a line feed, a carriage return or both, unless ``line_sep`` names their end.
+    """
+    df = spark.read.text(path, lineSep=line_sep)
     return df.select(F.expr(f"try_cast(value as {dtype})").alias("value"))
 
 
@@ -174,13 +182,15 @@ def land_raw(df: DataFrame, root: str, origin: str, fmt: str, dataset: str, run_
 
     ``run_date`` is the run's local date (``yyyy-MM-dd``), taken by the caller
     from its wall clock so a late-evening run is filed under its own day.
-    CSV columns are kept as text.  Returns the folder written.
+    CSV values are quoted, so that :func:`read_delimited` with ``multiline`` reads
+    back every text as it was.  Returns the folder written.
     """
     yyyy, mm, dd = run_date.split("-")
     path = f"{root.rstrip('/')}/raw/{origin}/{fmt}/{dataset}/{yyyy}/{mm}/{dd}"
     writer = df.write.mode("overwrite")
     if fmt == "csv":
-        writer = (writer.option("header", True).option("quote", '"').option("escape", '"')
+        writer = (writer.option("header", True).option("quote", '"').option("escape", '"').option("quoteAll", True)
+                  .option("lineSep", "\n").option("emptyValue", "")
                   .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     writer.format(fmt).save(path)
     return path

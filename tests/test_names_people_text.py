@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from strata.plans import names, people, text
+from strata.sources.files import read_lines
 from tests.conftest import assert_same, duck
 
 NAME_CASES = [
@@ -70,3 +72,20 @@ def test_word_profile_brute_force(spark):
         vowels = sum(ch in "aeiouAEIOU" for ch in t)
         pals = sum(w == w[::-1] for w in regex.findall(r"\p{L}+", t))
         assert got[doc_id] == (vowels, pals)
+
+
+def test_names_read_back_from_lines_are_those_of_the_table(spark, scratch):
+    names = ["MARY, ANN", 'SAY "HI"', "007", " X ", "", "É", "A\rB"]
+    population = spark.createDataFrame([(i, names[i * i % 7]) for i in range(100)], "person_id long, name string")
+    written = people.write_population(population, f"{scratch}/some_people")
+    lines = read_lines(spark, f"{scratch}/some_people/names_txt", line_sep="\n")
+    counts = {r.name: r.people for r in people.population_name_counts(lines, written).collect()}
+    assert counts == Counter(names[i * i % 7] for i in range(100))
+    with pytest.raises(AssertionError):
+        people.population_name_counts(lines.where("value <> '007'"), written)
+
+
+def test_an_earlier_population_stays_readable(spark, scratch, monkeypatch):
+    monkeypatch.setattr(people, "_people", lambda s, root: s.range(5).selectExpr("id AS person_id", "'A' AS name"))
+    first = people.people_enriched_job(spark, "")
+    assert people.people_enriched_job(spark, "").count() == first.count() == 5

@@ -16,6 +16,9 @@ CASES = [
     (T.titles_trusted_job, T.TITLES_TRUSTED_SQL),
     (T.people_trusted_job, T.PEOPLE_TRUSTED_SQL),
     (T.child_cast_fact_job, T.CHILD_CAST_FACT_SQL),
+    (T.child_cast_exclusions_job, T.CHILD_CAST_EXCLUSIONS_SQL),
+    (T.title_cast_credits_job, T.TITLE_CAST_CREDITS_SQL),
+    (D.child_actors_by_year_job, D.CHILD_ACTORS_BY_YEAR_SQL),
     (T.title_genre_bridge_job, T.TITLE_GENRE_BRIDGE_SQL),
     (T.title_keyword_bridge_job, T.TITLE_KEYWORD_BRIDGE_SQL),
     (T.title_country_bridge_job, T.TITLE_COUNTRY_BRIDGE_SQL),
