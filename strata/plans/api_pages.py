@@ -7,6 +7,8 @@ ones may differ, and the one asked last counts.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,12 +22,19 @@ LOCAL_ZONE = "-03:00"
 RESULTS_PER_FILE = 100
 
 
+# Closes the array around a parsed body; no body can hold it, as it is drawn anew for each run.
+END = uuid.uuid4().hex
+# A page number is an int.
+LAST_PAGE = 2**31 - 1
+PAGES_PER_LIST = 50_000
+
+
 def parsed_body(body: Column) -> Column:
-    """``body`` as the first element of a JSON array, NULL unless it is one complete value.
+    """``body`` as the first element of a JSON array, followed by ``END`` alone if it is one complete value.
 
-    The parser stops after the first complete value; the closing element shows that nothing followed it.
+    The parser stops after the first complete value, so ``END`` is missing or comes later if anything follows that.
     """
-    return F.try_parse_json(F.concat(F.lit("["), body, F.lit(', "end"]')))
+    return F.try_parse_json(F.concat(F.lit("["), body, F.lit(f', "{END}"]')))
 
 
 def attempts(responses: DataFrame) -> DataFrame:
@@ -36,8 +45,8 @@ def attempts(responses: DataFrame) -> DataFrame:
     doc = F.col("__doc")
     total = F.try_variant_get(doc, "$[0].total_pages", "variant")
     number = F.try_variant_get(doc, "$[0].total_pages", "double")
-    whole = F.schema_of_variant(total).rlike("^(BIGINT|DECIMAL|DOUBLE)") & (number == F.floor(number))
-    complete = F.try_variant_get(doc, "$[1]", "string") == "end"
+    whole = F.schema_of_variant(total).rlike("^(BIGINT|DECIMAL|DOUBLE)") & (number == F.floor(number)) & (number <= LAST_PAGE)
+    complete = F.try_variant_get(doc, "$[1]", "string") == END
     read = responses.withColumn("__doc", parsed_body(F.col("body"))).withColumn(
         "__results", F.try_variant_get(doc, "$[0].results", "array<variant>"))
     return read.withColumn(
@@ -60,6 +69,7 @@ def fetch_gaps(responses: DataFrame) -> DataFrame:
     """Expected pages without a good response in their run.
 
     A run expects the pages up to the size that its latest good response names, and all that it asked for.
+    Sizes that aren't whole numbers or exceed the largest page number are passed over.
     """
     tried = attempts(responses).select(*REQUEST, "status", "good", "total_pages",
                                        F.struct("requested_at", "response_id").alias("at"))
@@ -67,7 +77,10 @@ def fetch_gaps(responses: DataFrame) -> DataFrame:
                                         F.max_by("status", "at").alias("last_status"))
     sizes = tried.where("good and total_pages is not null").groupBy("run_id", "endpoint").agg(
         F.max_by("total_pages", "at").alias("size")).where("size > 0")
-    expected = sizes.select("run_id", "endpoint", F.explode(F.sequence(F.lit(1), F.col("size").cast("int"))).alias("page"),
+    # two steps, so that no list grows with the size
+    first = F.explode(F.sequence(F.lit(1).cast("long"), "size", F.lit(PAGES_PER_LIST).cast("long"))).alias("first")
+    expected = sizes.select("run_id", "endpoint", "size", first).select("run_id", "endpoint", F.explode(F.sequence(
+        F.col("first").cast("int"), F.least("size", F.col("first") + (PAGES_PER_LIST - 1)).cast("int"))).alias("page"),
                             F.lit(0).cast("long").alias("attempts"), F.lit(False).alias("good"),
                             F.lit(None).cast("int").alias("last_status"))
     return asked.unionByName(expected).groupBy(*REQUEST).agg(

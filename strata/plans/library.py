@@ -116,7 +116,7 @@ def book_price_summary(books: DataFrame) -> DataFrame:
     priced = books.where(F.col("publisher_id").isNotNull() & F.col("price").isNotNull())
     basic = priced.groupBy("publisher_id").agg(
         F.min("price").alias("min_price"), F.max("price").alias("max_price"),
-        F.avg("price").cast("double").alias("mean_price"))
+        (F.sum("price").cast("double") / F.count("price")).alias("mean_price"))
     median = exact_quantiles(priced, ["publisher_id"], "price", {"median_price": 0.5})
     return basic.join(median, "publisher_id").select(
         "publisher_id", "min_price", "max_price", "mean_price", "median_price")

@@ -161,6 +161,8 @@ def daily_report_lines(rows: DataFrame, head: int = 10, reports: DataFrame | Non
             .where(F.col("__k") <= head)
             .select("file_name", (F.col("__k") + 4).alias("pos"), "line"))
     blocks = summary.unionByName(header).unionByName(body)
+    # at most head + 5 lines a file; a file without a header leaves no gap
+    blocks = blocks.withColumn("pos", F.row_number().over(Window.partitionBy("file_name").orderBy("pos")) - 1)
     sizes = blocks.groupBy("file_name").agg(F.count(F.lit(1)).alias("__n"))
     trailer = sizes.select("file_name", F.col("__n").alias("pos"), F.lit("").alias("line"))
     ordered = reports.select("file_name", "report_time").join(sizes, "file_name")

@@ -107,11 +107,11 @@ def product_most_sold(transactions: DataFrame, start: str = "2020-02-03",
 
 
 def customer_top_spender(transactions: DataFrame) -> DataFrame:
-    """The customer with the largest completed spend."""
+    """The customer with the largest completed spend, under the largest name on any of their lines."""
     lines = completed_lines(transactions, ["customer_id", "customer_name", "quantity", "unit_price"])
     spend = lines.groupBy("customer_id").agg(F.sum(amount()).cast("decimal(18,2)").alias("spend"))
     best = first_row(spend, [F.col("spend").desc(), F.col("customer_id")])
-    return _names_for(best, lines, "customer_id", "customer_name").select("customer_id", "customer_name", "spend")
+    return _names_for(best, transactions, "customer_id", "customer_name").select("customer_id", "customer_name", "spend")
 
 
 def dependant_of_lowest_seller(transactions: DataFrame, sellers: DataFrame,
@@ -191,16 +191,21 @@ def customers_masked(transactions: DataFrame) -> DataFrame:
     return pairs.select("customer_id", F.sha1(F.col("customer_name")).alias("name_sha1"))
 
 
+#: Binary logarithm of the number of customers that a sketch counts exactly.
+SKETCH_SIZE = 14
+
+
 def distinct_customers(transactions: DataFrame) -> DataFrame:
     """Distinct customers per seller and month, and lines.
 
-    Lines are first counted per customer, so a seller with most of all sales is
-    spread over its customers.
+    Each scan task keeps a sketch for each seller and month, and only sketches are
+    moved and merged.  A sketch counts exactly until it holds ``2 ** SKETCH_SIZE``
+    customers; beyond that, its standard error is 0.8 %.
     """
-    keys = ["seller_id", "month"]
-    per_customer = transactions.groupBy(
-        "seller_id", F.trunc("sale_date", "month").alias("month"), "customer_id").agg(F.count(F.lit(1)).alias("lines"))
-    return per_customer.groupBy(*keys).agg(F.count("customer_id").alias("customers"), F.sum("lines").alias("lines"))
+    months = transactions.groupBy("seller_id", F.trunc("sale_date", "month").alias("month")).agg(
+        F.theta_sketch_agg("customer_id", SKETCH_SIZE).alias("sketch"), F.count(F.lit(1)).alias("lines"))
+    return months.select("seller_id", "month", F.coalesce(F.theta_sketch_estimate("sketch"), F.lit(0)).alias("customers"),
+                         "lines")
 
 
 def monthly_revenue(transactions: DataFrame) -> DataFrame:
@@ -341,7 +346,8 @@ GROUP BY product_id ORDER BY sales DESC, product_id LIMIT 1
 
 CUSTOMER_TOP_SPENDER_SQL = f"""
 WITH {_DISTINCT_COMPLETED}
-SELECT customer_id, MAX(customer_name) AS customer_name,
+SELECT customer_id,
+       (SELECT MAX(customer_name) FROM store_transactions t WHERE t.customer_id = completed.customer_id) AS customer_name,
        CAST(SUM(quantity * unit_price) AS DECIMAL(18,2)) AS spend
 FROM completed GROUP BY customer_id ORDER BY spend DESC, customer_id LIMIT 1
 """

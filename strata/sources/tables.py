@@ -23,3 +23,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     """Several raw tables from ``root``."""
     return [read_table(spark, root, n) for n in names]
+
+
+def spread_if_narrow(df: DataFrame) -> DataFrame:
+    """Spread the rows of a scan over all cores if it has fewer parts than those.
+
+    Parsing a few large row groups would otherwise keep most cores idle.  Inputs
+    with enough parts are left as they are, so they need no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

@@ -8,6 +8,7 @@ import os
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from strata.plans import api_pages
 
@@ -58,15 +59,25 @@ def test_pages_and_gaps_match_a_plain_reading(spark, scale):
 def test_incomplete_bodies_are_not_good(spark):
     # bodies made up for the test
     bodies = ['{"results": [], "total_pages": 3}', '{"results": [1]', '{"results": []} x', '{"results": {}}', "[]", "", None,
-              '{"results": []}{"results": []}', ' {"total_pages": "4", "results": [{"id": 1}, null]}\n']
+              '{"results": []}{"results": []}', '{"results": []}, "end"', '{"results": []}, "end"]', ' {"total_pages": "4", "results": [{"id": 1}, null]}\n']
     now = dt.datetime(2024, 5, 1, 1, 0)
     df = spark.createDataFrame([(i, 1, "/a", i, now, 200, b) for i, b in enumerate(bodies)], SCHEMA)
     found = {r["response_id"]: r for r in api_pages.attempts(df).collect()}
-    assert [i for i in found if found[i]["good"]] == [0, 8]
-    assert (found[8]["records"], found[8]["total_pages"], found[0]["total_pages"]) == (2, None, 3)
+    assert [i for i in found if found[i]["good"]] == [0, 10]
+    assert (found[10]["records"], found[10]["total_pages"], found[0]["total_pages"]) == (2, None, 3)
     assert api_pages.fetched_pages(df).where("page = 0").first()["landing_date"] == dt.date(2024, 4, 30)
 
 
+def test_sizes_beyond_any_page_are_passed_over(spark):
+    now = dt.datetime(2024, 5, 1, 12)
+    sizes = [(1, 3), (2, 3_000_000_000), (3, 60_001)]  # run 1 also names a size of nonsense later
+    rows = [(run, run, "/a", 1, now, 200, json.dumps({"results": [], "total_pages": size})) for run, size in sizes]
+    rows.append((9, 1, "/a", 2, now + dt.timedelta(hours=1), 200, '{"results": [], "total_pages": 1e300}'))
+    gaps = api_pages.fetch_gaps(spark.createDataFrame(rows, SCHEMA)).groupBy("run_id").agg(
+        F.count("*"), F.min("page"), F.max("page")).collect()
+    assert sorted(map(tuple, gaps)) == [(1, 1, 3, 3), (3, 60_000, 2, 60_001)]
+
+
 def test_results_land_in_small_files(spark, scratch):
     body = json.dumps({"results": [{"id": i} for i in range(250)]})
     df = spark.createDataFrame([(1, 1, "/a/b", 1, dt.datetime(2024, 5, 1, 12), 200, body)], SCHEMA)

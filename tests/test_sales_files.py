@@ -90,3 +90,13 @@ def test_a_file_that_lands_again_changes_nothing(spark):
     assert reports[0] == reports[1] == reports[2]
     assert reports[0][0].sales_lines == 1  # of two carriage returns only one is dropped
     assert sf.sale_lines_parsed(spark.createDataFrame(first + again, schema)).count() == 1
+
+
+def test_report_lines_of_a_file_without_a_header_have_no_gap(spark):
+    import datetime
+    at = datetime.datetime(2024, 1, 2)
+    rows = spark.createDataFrame([("a", 1, "1,x,1,2.00,01/01/2024", at), ("b", 0, "id", at), ("b", 1, "?", at)],
+                                 "file_name string, line_no int, line string, landed_at timestamp_ntz")
+    lines = sf.daily_report_lines(rows).orderBy("seq").collect()
+    assert [r.seq for r in lines] == list(range(1, 14))
+    assert [r.line for r in lines[4:6]] == ["1,x,1,2.00,01/01/2024", ""] and [r.line for r in lines[10:]] == ["id", "?", ""]

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
+from pyspark.sql import functions as F
 
 from strata.plans import store
 from tests.conftest import assert_same, duck
@@ -57,3 +60,19 @@ def test_constraint_report(spark, odd):
     nulls = con.execute("SELECT COUNT(*) FROM store_transactions WHERE state IS NULL").fetchone()[0]
     assert got.get(("store_transactions", "null", "state"), 0) == nulls
     assert all(v > 0 for v in got.values())
+
+
+def test_distinct_customers_are_exact_in_small_groups_and_near_in_large_ones(spark):
+    sales = spark.range(200_000).selectExpr(
+        "if(id < 150, 1, 2) AS seller_id", "DATE'2024-01-05' AS sale_date",
+        "CASE WHEN id < 150 THEN nullif(id % 100, 7) ELSE id % 60000 END AS customer_id")
+    found = {r.seller_id: r for r in store.distinct_customers(sales.repartition(5)).collect()}
+    assert found[1].customers == 99 and found[1].lines == 150 and found[2].lines == 199_850
+    assert abs(found[2].customers / 60_000 - 1) < 0.05
+
+
+def test_the_top_spender_goes_by_the_largest_name_on_any_line(spark, sf001):
+    lines = spark.read.parquet(os.path.join(sf001, "store_transactions.parquet")).limit(1)
+    done, open_ = (lines.withColumns({"status": F.lit(status), "customer_name": F.lit(name), "sale_id": F.lit(i)})
+                   for i, (status, name) in enumerate([("Concluído", "Ana"), ("Em aberto", "Zoe")]))
+    assert store.customer_top_spender(done.unionByName(open_)).first()["customer_name"] == "Zoe"
