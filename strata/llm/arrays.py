@@ -16,9 +16,13 @@ import pyarrow.compute as pc
 #: Bytes of text handled at once: small enough for the processor's caches.
 CHUNK_BYTES = 1 << 20
 
-_BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 1 << 64)
-_BYTE_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
+# Spans are hashed as polynomials in a fixed base modulo a prime.  Two different spans of n bytes
+# have the same hash for at most n of all 2 ** 61 bases, whatever they consist of.
+_PRIME = np.uint64((1 << 61) - 1)
+_BASE = 0x0D1CE5B7A3F9642B
+_INVERSE = pow(_BASE, -1, int(_PRIME))
+_LOW_31, _LOW_30 = np.uint64((1 << 31) - 1), np.uint64((1 << 30) - 1)
+_30, _31, _61 = np.uint64(30), np.uint64(31), np.uint64(61)
 _powers = {_BASE: np.ones(1, np.uint64), _INVERSE: np.ones(1, np.uint64)}
 
 
@@ -47,12 +51,31 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return values[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
+def _reduced(x: np.ndarray) -> np.ndarray:
+    """64-bit numbers modulo the prime."""
+    x = (x & _PRIME) + (x >> _61)
+    return np.where(x >= _PRIME, x - _PRIME, x)
+
+
+def _times_2_31(x: np.ndarray) -> np.ndarray:
+    """A number below 2 ** 62 equal to ``x * 2 ** 31`` modulo the prime, for ``x`` below 2 ** 62."""
+    return ((x & _LOW_30) << _31) + (x >> _30)
+
+
+def _product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The products of two arrays modulo the prime, from halves of 31 bits."""
+    a_high, a_low, b_high, b_low = a >> _31, a & _LOW_31, b >> _31, b & _LOW_31
+    return _reduced(np.uint64(2) * (a_high * b_high) + _times_2_31(a_high * b_low + a_low * b_high) + a_low * b_low)
+
+
 def _power(base: int, n: int) -> np.ndarray:
-    if len(_powers[base]) < n:
-        steps = np.full(max(n, CHUNK_BYTES + 1), base, np.uint64)
-        steps[0] = 1
-        _powers[base] = np.cumprod(steps)
-    return _powers[base][:n]
+    """The first ``n`` powers of ``base`` modulo the prime."""
+    known = _powers[base]
+    while len(known) < n:
+        step = np.array([pow(base, len(known), int(_PRIME))], np.uint64)
+        known = np.concatenate([known, _product(known, step)])
+    _powers[base] = known
+    return known[:n]
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -63,10 +86,13 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the bytes of each span, from running sums over all bytes."""
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * _power(_BASE, len(data)), out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _power(_INVERSE, len(data) + 1)[starts])
+    """A hash of the bytes of each span, from running sums over all bytes."""
+    sums, powers = np.zeros(len(data) + 1, np.uint64), _power(_BASE, len(data))
+    for at in range(0, len(data), CHUNK_BYTES):  # longer sums could exceed 64 bits
+        value, power = data[at:at + CHUNK_BYTES].astype(np.uint64) + np.uint64(1), powers[at:at + CHUNK_BYTES]
+        high, low = np.cumsum(value * (power >> _31)), np.cumsum(value * (power & _LOW_31))
+        sums[at + 1:at + 1 + len(value)] = _reduced(_times_2_31(high) + low + sums[at])
+    return mix(_product(_reduced(sums[ends] + (_PRIME - sums[starts])), _power(_INVERSE, len(data) + 1)[starts]))
 
 
 def lower_ascii(data: np.ndarray) -> np.ndarray:

@@ -9,10 +9,11 @@ from tokenizers import Tokenizer
 from strata.llm.bpe import encode_and_decode, vocabulary_path
 from strata.llm.packing import balanced_windows, pack_documents
 from tests.llm.helpers import document, documents
+from tests.llm.test_arrays import ALTERNATING, COMPLEMENT
 
 ODD_TEXTS = [None, "", " ", "  two  spaces ", "it's we'll I'D ' 's", "a\r\n\n b\t\tc", "été ÅNGSTRÖM straße", "日本語 テキスト",
              "👩‍👩‍👧 emoji  space", "1234567890 3.14", "<|endoftext|>x<|endoftext|>", "=" * 5000, "ab" * 3000,
-             "\x00\x01​﻿", document(5, 4000)]
+             "\x00\x01​﻿", document(5, 4000), ALTERNATING, COMPLEMENT]
 
 
 @pytest.fixture(scope="module")
