@@ -4,8 +4,10 @@ A page's tokens are its elements, told apart by the path of elements around them
 and its runs of text outside articles.  Tokens of a host that occur equally often
 on each of its pages share an occurrence vector and form an equivalence class.
 Classes of several tokens that most of the host's pages have are valid and make up
-its template, nested by their paths.  The template's element that holds the article
-is the slot to extract, without the text that belongs to the template itself.
+its template, nested by their paths.  Text that differs from page to page fills the
+template's slots.  The slot to extract is the innermost element of the template that
+holds most of that text, without the text that belongs to the template itself; names
+and tags decide between elements that hold about as much.
 Occurrence vectors are summed up as hashes, so even a host with most of all pages
 is no task of its own.
 """
@@ -30,7 +32,8 @@ from strata.sources.tables import read_table
 
 #: Tokens that a valid equivalence class has at least.
 CLASS_TOKENS = 3
-#: Hosts need this many pages before repeated text counts as template text.
+#: Hosts need this many pages before repeated text counts as template text.  On smaller ones, where
+#: two copies of an article would look like a template, text that is repeated outside side elements stays.
 REPEATING_PAGES = 5
 #: Templates of hosts that are sent to all executors, at most.
 TEMPLATE_ROWS = 200_000
@@ -46,7 +49,11 @@ _CLOSED_BY_SIBLING = {"p": ("p",), "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt
                       "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 _CLOSES_PARAGRAPH = frozenset("""address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header
     hr main nav ol p pre section table ul""".split())
-_ASIDE_TAGS = frozenset("head nav footer aside form button select iframe object dialog menu".split())
+_ASIDE_TAGS = frozenset("head nav button select iframe object dialog menu".split())
+# Side elements that on some sites are around the whole page, as are those with the names below.
+_MOSTLY_ASIDE_TAGS = frozenset("aside footer form header".split())
+# Elements that hold one part of a text each, so none of them is a slot for all of it.
+_TEXT_PARTS = _INLINE | frozenset("blockquote dd dl dt figure h1 h2 h3 h4 h5 h6 li ol p pre table tbody td th tr ul".split())
 _ASIDE_NAMES = re.compile(r"""(?<![a-z])(?<!with-)(?<!has-)(?<!no-)(ads?|advert\w*|banner|sidebar|comments?|cookies?|consent|
     notice|footer|masthead|menu|nav|navbar|navigation|promo|popup|modal|share|sharing|social|related|newsletter|subscribe|
     sponsor\w*|breadcrumbs?|widget|disqus|search|contentinfo|complementary|alert)(?![a-z])""", re.I | re.X)
@@ -56,8 +63,8 @@ _ASIDE_NAMES = re.compile(r"""(?<![a-z])(?<!with-)(?<!has-)(?<!no-)(ads?|advert\
 class Element:
     """An open element: its path, whether it is set aside, and whether the main element is around it.
 
-    ``named`` is the path of the innermost element around it that is set aside for its
-    name, and ``out`` says whether one is set aside for its tag.
+    ``named`` is the path of the innermost element around it that is set aside but could
+    be around the article, and ``out`` says whether one that can't is around it.
     """
     tag: str
     path: str
@@ -109,8 +116,10 @@ def text_runs(page: str, main: str | None = None) -> Iterator[tuple[Element, int
         article = tag in ("article", "main") or names.lower() in ("main", "articlebody")
         is_main = path == main
         free = is_main or tag in ("html", "body")
-        by_tag = not free and (tag in _ASIDE_TAGS or (tag == "header" and not above.article))
-        by_name = not free and not article and _ASIDE_NAMES.search(names) is not None
+        by_tag = not free and tag in _ASIDE_TAGS
+        by_name = not free and not article and (
+            _ASIDE_NAMES.search(names) is not None
+            or tag in _MOSTLY_ASIDE_TAGS and not (tag == "header" and above.article))
         aside = not free and (above.aside or by_tag or by_name)
         stack.append(Element(tag, path, aside, above.main or is_main, above.article or is_main or (article and not aside),
                              path if by_name else above.named, above.out or by_tag))
@@ -127,12 +136,12 @@ def _text_token(path: str, text: str) -> int:
 def _page_tokens(pages: DataFrame) -> DataFrame:
     """``host, page_id, path, text, occurrences, size, aside`` of each token of each page.
 
-    ``text`` is null for elements; their ``size`` is the characters of text in them
-    that is not linked.  Text in an element that is set aside for its name counts up
-    to that element only.
+    ``text`` is null for elements.  ``size`` is the characters of text that is not
+    linked.  Text in an element that is set aside counts up to that element only,
+    whose path is ``top``.
     """
-    names = ["host", "page_id", "path", "text", "occurrences", "size", "aside"]
-    kinds = [pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.bool_()]
+    names = ["host", "page_id", "path", "text", "occurrences", "size", "aside", "top"]
+    kinds = [pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.string()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "html"):
@@ -140,6 +149,7 @@ def _page_tokens(pages: DataFrame) -> DataFrame:
             for host, page_id, page in zip(*(batch.column(c).to_pylist() for c in ("host", "page_id", "html"))):
                 elements: Counter = Counter()
                 texts: Counter = Counter()
+                lengths: dict[tuple[str, int], tuple[int, str]] = {}
                 sizes: Counter = Counter()
                 aside: dict[str, bool] = {}
                 for element, _, text, linked in text_runs(page or ""):
@@ -150,45 +160,62 @@ def _page_tokens(pages: DataFrame) -> DataFrame:
                         aside[element.path] = element.aside
                     elif text := " ".join(text.split()):
                         if not element.article:
-                            texts[element.path, _text_token(element.path, text)] += 1
+                            token = element.path, _text_token(element.path, text)
+                            texts[token] += 1
+                            lengths[token] = 0 if linked else len(text), element.named
                         path = element.path
                         while path and not linked:
                             sizes[path] += len(text)
                             path = path.rpartition("/")[0] if path != element.named else ""
-                rows += [(host, page_id, path, None, n, sizes[path], aside[path]) for path, n in elements.items()]
-                rows += [(host, page_id, path, text, n, 0, aside.get(path, False)) for (path, text), n in texts.items()]
+                rows += [(host, page_id, path, None, n, sizes[path], aside[path], "") for path, n in elements.items()]
+                rows += [(host, page_id, path, text, n, n * lengths[path, text][0], aside.get(path, False),
+                          lengths[path, text][1]) for (path, text), n in texts.items()]
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names)
 
     return pages.select("host", "page_id", "html").mapInArrow(
-        run, "host string, page_id long, path string, text long, occurrences long, size long, aside boolean")
+        run, "host string, page_id long, path string, text long, occurrences long, size long, aside boolean, top string")
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
     """``host, main, repeated``: the path of the main element and the template's own texts.
 
-    ``pages`` has ``host``, ``page_id`` and ``html``.  The main element is the one of
-    the host's template that is an article or, if there is none, the innermost that
-    holds most of the text.  An element that is set aside for its name can be or hold
-    it if it has more text than all that isn't set aside.
+    ``pages`` has ``host``, ``page_id`` and ``html``.  The main element is one of the
+    host's template that holds most of the text that isn't the template's own: an
+    article or, if there is none, the innermost that isn't a part of a text, such as
+    a paragraph.  An element that is set aside can be or hold it if it has more text
+    than all that isn't set aside.
     """
     tokens = materialise(_page_tokens(pages).groupBy("host", "path", "text").agg(
-        F.count("*").alias("pages"), F.sum("size").alias("size"), F.max("aside").alias("aside"),
+        F.count("*").alias("pages"), F.sum("size").alias("size"), F.max("aside").alias("aside"), F.max("top").alias("top"),
         F.sum(F.xxhash64("page_id", "occurrences").cast("decimal(38,0)")).alias("vector")))
     classes = tokens.groupBy("host", "vector").agg(F.count("*").alias("tokens"), F.max("pages").alias("pages"))
-    hosts = tokens.groupBy("host").agg(F.max("pages").alias("all_pages"), F.coalesce(F.max(F.when(~F.col("aside"), F.col("size"))), F.lit(0)).alias("plain"),
-        F.coalesce(F.max(F.when(F.col("aside"), F.col("size"))), F.lit(0)).alias("named"))
-    valid = classes.join(hosts, "host").where(
+    pages_of = tokens.groupBy("host").agg(F.max("pages").alias("all_pages"))
+    valid = classes.join(pages_of, "host").where(
         (F.col("tokens") >= CLASS_TOKENS) & (F.col("pages") * 2 >= F.col("all_pages"))).drop("tokens", "pages")
-    template = tokens.join(valid, ["host", "vector"])
-    is_article = F.col("path").rlike(r"/(article|main)[^/]*$|\.(main|articleBody)$") & (F.col("size") > 0)
-    within = F.col("named") > F.col("plain")
-    large = (F.col("aside") == within) & (F.col("size") * 5 >= F.greatest("named", "plain") * 3)
-    best = F.struct(is_article & ~F.col("aside"), is_article & large, large, ~F.col("aside"), F.when(large, F.size(F.split("path", "/"))).otherwise(0), "size", "path")
-    found = template.groupBy("host").agg(
-        F.max_by("path", F.when(F.col("text").isNull(), best)).alias("main"),
-        F.collect_set(F.when((F.col("all_pages") >= REPEATING_PAGES) & F.col("text").isNotNull(),
-                             F.struct("path", "text", "aside"))).alias("repeated"))
+    template = materialise(tokens.join(valid, ["host", "vector"]))
+    # what is left of each element's text without the template's own
+    steps = F.split("path", "/")
+    around = F.transform(F.sequence(F.greatest(F.lit(2), F.size(F.split("top", "/"))), F.size(steps)),
+                         lambda n: F.array_join(F.slice(steps, 1, n), "/"))
+    own = template.where((F.col("all_pages") >= REPEATING_PAGES) & F.col("text").isNotNull() & (F.col("size") > 0)).select(
+        "host", F.explode(around).alias("path"), "size").groupBy("host", "path").agg(F.sum("size").alias("own"))
+    elements = tokens.where("text is null").join(own, ["host", "path"], "left").withColumn(
+        "size", F.col("size") - F.coalesce("own", F.lit(0))).drop("own")
+    largest = elements.groupBy("host").agg(*(
+        F.coalesce(F.max(F.when(F.col("aside") == aside, F.col("size"))), F.lit(0)).alias(name)
+        for name, aside in (("plain", False), ("named", True))))
+    slots = elements.join(valid, ["host", "vector"]).join(largest, "host")
+    tag = F.regexp_extract("path", r"/([^/.]*)[^/]*$", 1)
+    is_article = F.col("path").rlike(r"/(article|main)[^/]*$|\.(main|articleBody)$")
+    large = ((F.col("aside") == (F.col("named") > F.col("plain"))) & (F.col("size") > 0) & ~tag.isin(*sorted(_TEXT_PARTS))
+             & (F.col("size") * 5 >= F.greatest("named", "plain") * 3))
+    main = slots.where(large | is_article & (F.col("size") > 0)).groupBy("host").agg(F.max_by("path", F.struct(
+        large, is_article, F.size(F.split("path", "/")), "size", "path")).alias("main"))
+    repeated = template.groupBy("host").agg(F.collect_set(
+        F.when((F.col("all_pages") >= REPEATING_PAGES) & F.col("text").isNotNull(), F.struct("path", "text", "aside")))
+        .alias("repeated"))
+    found = repeated.join(main, "host", "left")
     used = F.filter("repeated", lambda t: ~t["aside"] | F.coalesce(t["path"].startswith(F.col("main")), F.lit(False)))
     return found.select("host", "main", F.transform(used, lambda t: t["text"]).alias("repeated"))
 

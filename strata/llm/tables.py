@@ -12,17 +12,19 @@ from pyspark.sql.types import StructType
 from strata.llm.arrays import text_slices
 from strata.session import materialise
 
-#: Rows of a few numbers that every executor can hold: about 100 MB.
+#: Rows of a few numbers that every executor can hold, about 100 MB, and the size of their files.
 BROADCAST_ROWS = 2_000_000
+BROADCAST_BYTES = 64 << 20
 
 
 def sent_whole(narrow: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
-    """A written table of numbers, marked to be sent to all executors if it has few rows.
+    """A written table, marked to be sent to all executors if it is small.
 
-    Beyond ``rows`` it is returned unmarked, and Spark joins by a shuffle with the
-    same result.  The count reads the files' footers only.
+    Beyond ``rows`` or ``BROADCAST_BYTES`` it is returned unmarked, and Spark joins by
+    a shuffle with the same result.  The count reads the files' footers only.
     """
-    return F.broadcast(narrow) if narrow.count() <= rows else narrow
+    size = int(narrow._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    return F.broadcast(narrow) if size <= BROADCAST_BYTES and narrow.count() <= rows else narrow
 
 
 def connected_components(links: DataFrame) -> DataFrame:

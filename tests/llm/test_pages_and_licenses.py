@@ -42,6 +42,30 @@ def test_layout_wrappers_with_names_of_side_elements_keep_their_article(spark):
         assert row.text == f"Title {row.page_id}\n\n{document(row.page_id, 40)} a <b> é!\n\nleft open paragraph"
 
 
+def page_rows(spark, layout, words=30, notice=""):
+    rows = [(i, "https://a.example.com", layout.format(i=i, text=document(i, words), notice=notice)) for i in range(8)]
+    return spark.createDataFrame(rows, "page_id long, url string, html string")
+
+
+def test_pages_of_one_paragraph_keep_their_headline(spark):
+    layout = "<body><div class=a>menu</div><div class=b><h1>Title {i}</h1><p>{text}</p></div><div class=c>end</div></body>"
+    for row in extract_main_text(page_rows(spark, layout)).collect():
+        assert row.text == f"Title {row.page_id}\n\n{document(row.page_id, 30)}"
+
+
+def test_a_form_around_the_page_keeps_its_text(spark):
+    layout = ('<body><form id="aspnetForm"><div class=a>menu</div><div class=b><h1>Title {i}</h1><p>{text}</p></div>'
+              '<div class=c>end</div></form></body>')
+    for row in extract_main_text(page_rows(spark, layout)).collect():
+        assert row.text == f"Title {row.page_id}\n\n{document(row.page_id, 30)}"
+
+
+def test_repeated_text_is_no_slot_however_long(spark):
+    layout = "<body><div class=a><p>{notice}</p></div><div class=b><h1>Title {i}</h1><p>{text}</p></div></body>"
+    for row in extract_main_text(page_rows(spark, layout, notice=document(99, 300))).collect():
+        assert row.text == f"Title {row.page_id}\n\n{document(row.page_id, 30)}"
+
+
 def test_alignment_recurses_between_anchors():
     text, notice = [9, 1, 2, 2, 3, 8, 4, 5], [1, 2, 7, 2, 3, 4, 6, 5]
     pairs = align(text, notice)
