@@ -21,6 +21,13 @@ from strata.session import materialise
 from strata.sources.tables import read_table
 
 
+#: How far the score of a text's likeliest language must be from 1 / L, which is a guess among L languages, to 1.  Of
+#: documents in a learned language, 1 in 1,000 is nearer to a guess; of those in another language, over 19 in 20 are.
+LEAST_FIT = 1 / 3
+#: Shorter texts hold too few letters to be rejected by their score.
+JUDGED_CHARS = 200
+
+
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a model of the labelled ones finds likelier good than bad."""
     model = learn_quality(docs, read_table(spark, sf_dir, "labels"))
@@ -28,8 +35,18 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language that the corpus names; a missing ``lang`` is filled in."""
-    told = tell_languages(docs, learn_languages(docs)).where(F.col("lang_pred") != UNKNOWN)
+    """Documents in a language that the corpus names; a missing ``lang`` is filled in.
+
+    In a corpus that names no language, all documents with a letter stay as they are.
+    If it names only one, no document is taken for one in another.
+    """
+    model = learn_languages(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    guess = 1 / len(model.languages)
+    least = guess + LEAST_FIT * (1 - guess) if guess < 1 else 0.0
+    fits = (F.col("score") >= least) | (F.length("text") < JUDGED_CHARS)
+    told = tell_languages(docs, model).where((F.col("lang_pred") != UNKNOWN) & fits)
     return told.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
