@@ -23,7 +23,7 @@ def sent_whole(narrow: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     Beyond ``rows`` or ``BROADCAST_BYTES`` it is returned unmarked, and Spark joins by
     a shuffle with the same result.  The count reads the files' footers only.
     """
-    size = int(narrow._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    size = int(narrow._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     return F.broadcast(narrow) if size <= BROADCAST_BYTES and narrow.count() <= rows else narrow
 
 
