@@ -68,14 +68,17 @@ def _product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return _reduced(np.uint64(2) * (a_high * b_high) + _times_2_31(a_high * b_low + a_low * b_high) + a_low * b_low)
 
 
-def _power(base: int, n: int) -> np.ndarray:
-    """The first ``n`` powers of ``base`` modulo the prime."""
+def _power(base: int, n: int, start: int = 0) -> np.ndarray:
+    """``n`` powers of ``base`` modulo the prime, from that of ``start`` on; the first ones are kept."""
     known = _powers[base]
     while len(known) < n:
-        step = np.array([pow(base, len(known), int(_PRIME))], np.uint64)
-        known = np.concatenate([known, _product(known, step)])
+        known = np.concatenate([known, _product(known, _single_power(base, len(known)))])
     _powers[base] = known
-    return known[:n]
+    return _product(known[:n], _single_power(base, start)) if start else known[:n]
+
+
+def _single_power(base: int, exponent: int) -> np.ndarray:
+    return np.array([pow(base, exponent, int(_PRIME))], np.uint64)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -87,12 +90,18 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A hash of the bytes of each span, from running sums over all bytes."""
-    sums, powers = np.zeros(len(data) + 1, np.uint64), _power(_BASE, len(data))
+    sums = np.zeros(len(data) + 1, np.uint64)
     for at in range(0, len(data), CHUNK_BYTES):  # longer sums could exceed 64 bits
-        value, power = data[at:at + CHUNK_BYTES].astype(np.uint64) + np.uint64(1), powers[at:at + CHUNK_BYTES]
+        value = data[at:at + CHUNK_BYTES].astype(np.uint64) + np.uint64(1)
+        power = _power(_BASE, len(value), at)
         high, low = np.cumsum(value * (power >> _31)), np.cumsum(value * (power & _LOW_31))
         sums[at + 1:at + 1 + len(value)] = _reduced(_times_2_31(high) + low + sums[at])
-    return mix(_product(_reduced(sums[ends] + (_PRIME - sums[starts])), _power(_INVERSE, len(data) + 1)[starts]))
+    chunk, place = np.divmod(starts, CHUNK_BYTES)
+    back = _power(_INVERSE, min(len(data) + 1, CHUNK_BYTES))[place]
+    if len(data) >= CHUNK_BYTES:
+        steps = [_single_power(_INVERSE, at) for at in range(0, len(data) + 1, CHUNK_BYTES)]
+        back = _product(back, np.concatenate(steps)[chunk])
+    return mix(_product(_reduced(sums[ends] + (_PRIME - sums[starts])), back))
 
 
 def lower_ascii(data: np.ndarray) -> np.ndarray:

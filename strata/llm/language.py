@@ -69,10 +69,10 @@ class LanguageModel:
 def learn_languages(documents: DataFrame, ridge: float = 1e-3, training_rows: int = TRAINING_ROWS) -> LanguageModel | None:
     """A model from at most ``training_rows`` texts of each language that are not held out.
 
-    Rows without text or ``lang`` are left out; if none are left there is no model.
+    Rows without a letter or ``lang`` are left out; if none are left there is no model.
     The landmarks and the rest of the sample are the rows with the smallest hashes.
     """
-    usable = documents.where(~held_out() & F.col("lang").isNotNull() & (F.length("text") > 0))
+    usable = documents.where(~held_out() & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     chosen = usable.select("doc_id", "lang").withColumn("place", F.row_number().over(
         Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))).where(F.col("place") <= training_rows)
     sample = usable.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
