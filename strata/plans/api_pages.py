@@ -55,14 +55,17 @@ def attempts(responses: DataFrame) -> DataFrame:
         "total_pages", F.when(whole, number.cast("long"))).drop("__doc", "__results")
 
 
-def fetched_pages(responses: DataFrame) -> DataFrame:
-    """One row per request with its number of attempts and its latest good response, if any."""
+PAGE_COLUMNS = ["response_id", "landing_date", "records", "body"]
+
+
+def fetched_pages(responses: DataFrame, columns: list[str] = PAGE_COLUMNS) -> DataFrame:
+    """One row per request with its number of attempts and ``columns`` of its latest good response, if any."""
     landing = F.make_date(*local_date_parts(F.col("requested_at"), LOCAL_ZONE))
     latest = F.when(F.col("good"), F.struct("requested_at", "response_id"))
     found = attempts(responses).withColumn("landing_date", landing).groupBy(*REQUEST).agg(
         F.count(F.lit(1)).alias("attempts"),
-        F.max_by(F.struct("response_id", "landing_date", "records", "body"), latest).alias("r"))
-    return found.select(*REQUEST, "attempts", "r.response_id", "r.landing_date", "r.records", "r.body")
+        F.max_by(F.struct("response_id", "requested_at", "landing_date", "records", "body"), latest).alias("r"))
+    return found.select(*REQUEST, "attempts", "r.*").select(*REQUEST, "attempts", *columns)
 
 
 def fetch_gaps(responses: DataFrame) -> DataFrame:

@@ -57,6 +57,12 @@ def read_json(spark: SparkSession, path: str, schema: StructType | str,
     return spark.read.schema(schema).option("multiLine", multiline).json(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True if a file or folder is at ``path``, in whatever store that names."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 # ---- writers ----------------------------------------------------------------
 
 def write_report(df: DataFrame, path: str) -> DataFrame:
@@ -177,6 +183,15 @@ def register_dataset(spark: SparkSession, name: str, path: str, fmt: str = "parq
     return spark.table(name)
 
 
+def publish_view(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """Point the SQL name ``name`` to the Parquet dataset at ``path`` in one statement.
+
+    Readers find the dataset published before or the new one, each whole, and never none.
+    """
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{path}`")
+    return spark.table(name)
+
+
 def land_raw(df: DataFrame, root: str, origin: str, fmt: str, dataset: str, run_date: str) -> str:
     """Land ``df`` unfiltered under ``raw/<origin>/<fmt>/<dataset>/yyyy/MM/dd``.
 

@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from strata.plans import titles as T
+from strata.sources.files import path_exists
 
 MERGE_COLUMNS = ["media_type", "title_id", "title", "release_date", "vote_count", "vote_average", "ingest_date"]
 
@@ -37,22 +38,16 @@ def _winners(rows: DataFrame) -> DataFrame:
                        F.col("c.r").alias("r"))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def _current_rows(spark: SparkSession, store: str, upto_epoch: int | None = None) -> DataFrame | None:
     """Newest snapshot (at or before ``upto_epoch``) plus the candidates after it."""
     snap_root, cand_root = f"{store}/snapshot", f"{store}/candidates"
-    if not _exists(spark, cand_root):
+    if not path_exists(spark, cand_root):
         return None
     cands = spark.read.parquet(cand_root)
     if upto_epoch is not None:
         cands = cands.where(F.col("epoch") <= upto_epoch)
     rows = cands.drop("epoch")
-    if _exists(spark, snap_root):
+    if path_exists(spark, snap_root):
         snaps = spark.read.parquet(snap_root)
         if upto_epoch is not None:
             snaps = snaps.where(F.col("upto") < upto_epoch)

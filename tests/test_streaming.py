@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from strata.plans import sales_files, titles
 from strata.streaming.sales_reports import current_reports, start_incremental_reports
+from strata.streaming.shop_sales import current_shop_sales, start_shop_sales
 from strata.streaming.titles_merge import MERGE_COLUMNS, merged_titles, start_title_merge
 from tests.conftest import assert_same
 
@@ -41,3 +44,22 @@ def test_title_merge(spark, odd, scratch):
                           start_title_merge, compact_every=2)
     want = titles.titles_trusted(pages).select(*MERGE_COLUMNS)
     assert_same(merged_titles(spark, store), want.toPandas())
+
+
+def test_shop_sales_follow_the_earliest_text(spark, scratch):
+    # lines made up for the test; line 1 of a file is sold anew by an earlier landing that arrives late
+    landing, store, checkpoint = (os.path.join(scratch, "shop-stream", p) for p in ("landing", "store", "checkpoint"))
+    schema = "file_name string, line_no int, line string, landed_at timestamp_ntz"
+    day = [dt.datetime(2024, 5, d) for d in range(1, 5)]
+    drops = [[("s1/a.csv", 0, "header", day[1]), ("s1/a.csv", 1, "1,Tea,2,1.50,01/05/2024", day[1]),
+              ("s1/a.csv", 2, "2, TEA,1,1.50,01/05/2024", day[1]), ("s1/a.csv", 3, "broken", day[1])],
+             [("s1/a.csv", 1, "1,Milk,9,9.00,01/05/2024", day[2]), ("s1/b.csv", 1, "3,Milk,1,0.10,01/05/2024", day[2])],
+             [("s1/a.csv", 1, "1,Rice,1,4.00,02/05/2024", day[0]), ("c.csv", 1, "1,Rice,1,4.00,02/05/2024", day[3])]]
+    for drop in drops:
+        df = spark.createDataFrame(drop, schema)
+        df.write.mode("append").parquet(landing)
+        start_shop_sales(spark, landing, df.schema, store, checkpoint).awaitTermination()
+    first, second = dt.date(2024, 5, 1), dt.date(2024, 5, 2)
+    assert {tuple(r) for r in current_shop_sales(spark, store).collect()} == {
+        ("s1", first, 2, 2, Decimal("1.60"), 2), ("s1", second, 1, 1, Decimal("4.00"), 1),
+        ("c.csv", second, 1, 1, Decimal("4.00"), 1)}
