sale_files_archive: lay out and de-duplicate archived lines in one shuffle

Symptom: archiving sales files moved every line over the network five times, about eleven times the size of the table.
Evidence: the day of each file came from a second de-duplication of all lines, was joined by a shuffle of all lines, and the sorted layout shuffled them once more; the returned listing de-duplicated them again.
Fix: the listing is written first and gives each file's day, and the range partitioning that orders the archive also brings copies of a line together. Spark broadcasts the listing only while its size is under the session's limit; beyond it, lines are shuffled once more for the join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 568 -> 500 s, shuffle 1.26 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 34 -> 37 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 2006 -> 1893 s, shuffle 7.69 -> 3.37 GB, spill 0.00 -> 0.00 GB, read 2.07 -> 2.02 GB, longest task 76 -> 102 s, peak JVM execution memory of a task 772 -> 839 MB; with hot keys, at 1 GB of input CPU 562 -> 482 s, shuffle 1.25 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 28 -> 39 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -181,24 +181,33 @@ def archive_listing(rows: DataFrame) -> DataFrame:
         F.count_distinct("line_no", "line").alias("lines"))
 
 
-def write_archive(rows: DataFrame, path: str) -> None:
+def archive_layout(rows: DataFrame, listing: DataFrame) -> DataFrame:
+    """The distinct lines of each file with their ``day``, laid out and sorted for the archive.
+
+    Rows are range-partitioned by (file, line_no, line), so a very large file is
+    spread over several tasks as consecutive parts.  Copies of a line share a
+    range, so the same shuffle serves to remove them.
+    """
+    landed = listing.select("file_name", F.col("archive_date").alias("landed_at"))
+    lines = rows.select("file_name", "line_no", "line").join(landed, "file_name")
+    distinct = distinct_rows(lines.repartitionByRange("file_name", "line_no", "line"))
+    return distinct.select(
+        F.date_format("landed_at", "yyyyMMdd").alias("day"), F.col("file_name").alias("file"), "line_no", "line",
+    ).sortWithinPartitions("day", "file", "line_no", "line")
+
+
+def write_archive(rows: DataFrame, path: str, listing: DataFrame | None = None) -> None:
     """Gzip text copy of each file under ``day=yyyyMMdd/file=<name>``, lines in order.
 
-    Rows are range-partitioned by (day, file, line_no), so a very large file is
-    written by several tasks as consecutive parts; reading a file's parts in
-    name order gives its lines in order (concatenated gzip members are one
-    valid stream).  Only the partitions of the files written are replaced, so
-    a rerun rewrites the same copy and other days' archives stay untouched.
+    Reading a file's parts in name order gives its lines in order (concatenated
+    gzip members are one valid stream).  Only the partitions of the files written
+    are replaced, so a rerun rewrites the same copy and other days' archives stay
+    untouched.  ``listing`` is the :func:`archive_listing` of ``rows``, if it is
+    written already; its size then tells Spark how to join it.
     """
-    distinct = distinct_rows(rows)
-    # the archive day per file comes from a small per-file aggregate, joined
-    # back, so no task gathers all rows of one file
-    days = distinct.groupBy("file_name").agg(F.date_format(F.min("landed_at"), "yyyyMMdd").alias("day"))
-    keyed = distinct.join(days, "file_name").select("day", F.col("file_name").alias("file"), "line_no", "line")
-    keyed = keyed.dropDuplicates(["file", "line_no", "line"])
-    order = ["day", "file", "line_no", "line"]
-    laid = keyed.repartitionByRange(*order).sortWithinPartitions(*order)
-    (laid.select("day", "file", F.col("line").alias("value"))
+    if listing is None:
+        listing = rows.groupBy("file_name").agg(F.to_date(F.min("landed_at")).alias("archive_date"))
+    (archive_layout(rows, listing).select("day", "file", F.col("line").alias("value"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .option("compression", "gzip").partitionBy("day", "file").text(path))
 
@@ -242,8 +251,9 @@ def daily_report_lines_job(spark: SparkSession, root: str) -> DataFrame:
 def sale_files_archive_job(spark: SparkSession, root: str) -> DataFrame:
     """Run ``sale_files_archive`` over the raw tables in ``root``."""
     rows = _rows(spark, root)
-    write_archive(rows, output_path(spark, "sales_files", "archive"))
-    return archive_listing(rows)
+    listing = write_report(archive_listing(rows), run_path(spark, "sales_files", "archive_listing"))
+    write_archive(rows, output_path(spark, "sales_files", "archive"), listing)
+    return listing
 
 
 DISTINCT_LINES_CTE = "d AS (SELECT DISTINCT file_name, line_no, line FROM sale_file_rows WHERE line_no >= 1)"

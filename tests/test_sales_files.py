@@ -78,6 +78,47 @@ def test_archive_copies_are_exact(spark, odd):
     assert text.split("\n")[:-1] == lines
 
 
+def test_archive_lays_out_and_deduplicates_lines_in_one_shuffle(spark):
+    day = datetime.datetime(2024, 1, 2)
+    schema = "file_name string, line_no int, line string, landed_at timestamp_ntz"
+    rows = spark.createDataFrame([("a.csv", 1, "x", day), ("a.csv", 1, "x", day)], schema)
+    listing = spark.sql("SELECT 'a.csv' AS file_name, DATE'2024-01-02' AS archive_date, 1L AS lines")
+    layout = sf.archive_layout(rows, listing)
+    plan = layout._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange rangepartitioning") == 1 and "Exchange hashpartitioning" not in plan
+    assert [tuple(r) for r in layout.collect()] == [("20240102", "a.csv", 1, "x")]
+
+
+@pytest.mark.parametrize("broadcast", ["10m", "-1"])
+def test_archive_of_repeated_and_missing_values(spark, scratch, broadcast):
+    # lines made up for the test: copies that landed later, two texts of one line, and nulls in each column
+    early, late = datetime.datetime(2024, 1, 2), datetime.datetime(2024, 1, 5)
+    rows = [("a", n, f"line {n}", at) for n in range(300) for at in (late, early)]
+    rows += [("a", 7, "another 7", late), ("a", 8, None, late), ("a", None, "no number", None),
+             (None, 1, "no file", early), ("b", 1, "no time", None)]
+    df = spark.createDataFrame(rows, "file_name string, line_no int, line string, landed_at timestamp_ntz").repartition(5)
+    path = os.path.join(scratch, f"archive{broadcast}")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # the file gets several parts
+    try:
+        sf.write_archive(df, path)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", adaptive)
+    texts = {}
+    for part in sorted(glob.glob(os.path.join(path, "day=*", "file=*", "*.gz"))):
+        folder = os.path.relpath(os.path.dirname(part), path)
+        texts[folder] = texts.get(folder, "") + gzip.open(part, "rt", encoding="utf-8").read()
+    lines = [f"line {n}" for n in range(300)]
+    lines[7:9] = ["another 7", "line 7", "", "line 8"]
+    assert texts == {"day=20240102/file=a": "\n".join(["no number", *lines, ""]),
+                     "day=__HIVE_DEFAULT_PARTITION__/file=b": "no time\n"}
+    assert {tuple(r) for r in sf.archive_listing(df).collect()} == {
+        ("a", early.date(), 301), (None, early.date(), 1), ("b", None, 1)}
+
+
 def test_a_file_that_lands_again_changes_nothing(spark):
     day = datetime.datetime(2024, 1, 2)
     first = [("a.csv", 0, "id,product,quantity,price,date", day), ("a.csv", 1, "1,pen,2,1.50,02/01/2024\r", day),
