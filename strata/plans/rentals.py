rental_car_dimension: shuffle whole rental rows once, and only for the fact

Symptom: building the rental star moved every whole rental row over the network twice, about eleven times the size of the table.
Evidence: one shuffle removed repeated rows for a stored copy; the fact then shuffled that copy again by rental, with two copies of each row in its aggregate.
Fix: fact and dimensions start from the raw rows. They choose the latest values with max instead of max_by; Spark knows that repeated rows don't change a maximum and leaves out the shuffle that removed them. The fact no longer carries columns that can't decide anything. The single-entity tables share this code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 567 -> 504 s, shuffle 1.24 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.24 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 176 -> 109 MB; at 6 GB of input CPU 1830 -> 1678 s, shuffle 7.38 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 2.37 -> 1.44 GB, longest task 33 -> 35 s, peak JVM execution memory of a task 503 -> 268 MB; with hot keys, at 1 GB of input CPU 554 -> 512 s, shuffle 1.22 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.24 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 176 -> 109 MB.

@@ -3,9 +3,11 @@
 Each wide row carries a rental plus its customer, car, fuel and seller.  The
 split keeps one row per entity id; where an id carries differing attributes
 the values of its latest rental (by start, then rental id) win, chosen with a
-``max_by`` aggregate so popular cars or customers are reduced map-side.  The
-constraint report lists what blocks a clean split: repeated rows, ids with
-conflicting attributes and unreadable dates.
+``max`` aggregate so popular cars or customers are reduced map-side.  Repeated
+rows don't change a maximum, which Spark knows (not so of ``max_by``): it then
+leaves out the shuffle that would remove them first.  The constraint report
+lists what blocks a clean split: repeated rows, ids with conflicting attributes
+and unreadable dates.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ ENTITIES = {
     "fuel": ("fuel_id", ["fuel_type"]),
     "seller": ("seller_id", ["seller_name", "seller_sex", "seller_state"]),
 }
+FACT_COLUMNS = ["rental_id", "customer_id", "car_id", "seller_id", "car_km", "rental_date", "rental_time",
+                "return_date", "return_time", "daily_count", "daily_rate"]
 
 
 def parse_date(text: Column) -> Column:
@@ -62,24 +66,25 @@ def entity_table(rentals: DataFrame, entity: str, deduplicated: bool = False) ->
     """One row per id of ``entity`` with the attributes of its latest rental.
 
     ``deduplicated`` says the rows are already distinct (e.g. a written
-    distinct copy), which saves the de-duplication shuffle.
+    distinct copy).
     """
     key, attrs = ENTITIES[entity]
     rows = rentals if deduplicated else distinct_rentals(rentals)
-    rows = rows.select(key, *attrs, _latest_key().alias("__o"))
-    latest = rows.groupBy(key).agg(F.max_by(F.struct(*attrs), F.col("__o")).alias("a"))
-    return latest.select(key, *[F.col(f"a.{c}").alias(c) for c in attrs])
+    latest = rows.groupBy(key).agg(F.max(F.struct(_latest_key().alias("o"), F.struct(*attrs).alias("a"))).alias("r"))
+    return latest.select(key, *[F.col(f"r.a.{c}").alias(c) for c in attrs])
 
 
 def rental_facts(rentals: DataFrame, deduplicated: bool = False) -> DataFrame:
     """One row per rental with keys, parsed times, mileage and exact amount."""
-    # Copies share rental_id, so partitioning by it once serves both the
-    # de-duplication and the per-rental choice: one shuffle, not two.
+    # Rows are compared column by column: those behind the last one kept decide nothing.
+    last = max(rentals.columns.index(c) for c in FACT_COLUMNS)
+    rentals = rentals.select(rentals.columns[:last + 1])
+    # Copies share rental_id, so one shuffle serves both to remove them and to choose.
     distinct = rentals if deduplicated else distinct_rentals(rentals.repartition("rental_id"))
     others = [c for c in distinct.columns if c != "rental_id"]
-    order = F.struct(_latest_key().alias("o"), F.struct(*others).alias("rest"))
-    latest = distinct.groupBy("rental_id").agg(F.max_by(F.struct(*others), order).alias("r"))
-    r = latest.select("rental_id", "r.*")
+    latest = distinct.groupBy("rental_id").agg(
+        F.max(F.struct(_latest_key().alias("o"), F.struct(*others).alias("rest"))).alias("r"))
+    r = latest.select("rental_id", "r.rest.*")
     return r.select(
         "rental_id", "customer_id", "car_id", "seller_id", "car_km",
         date_time(F.col("rental_date"), F.col("rental_time")).alias("rental_start"),
@@ -175,12 +180,11 @@ def rental_constraint_violations_job(spark: SparkSession, root: str) -> DataFram
 def rental_car_dimension_job(spark: SparkSession, root: str) -> DataFrame:
     """Write the star (fact plus customer, car and seller dimensions); return the car dimension."""
     star = run_path(spark, "rentals", "star")
-    # de-duplicate once and build the fact and every dimension from that copy
-    distinct = write_report(distinct_rentals(_rentals(spark, root)), f"{star}/_distinct_rows")
-    write_report(rental_facts(distinct, deduplicated=True), f"{star}/fact_rental")
-    write_report(entity_table(distinct, "customer", deduplicated=True), f"{star}/dim_customer")
-    write_report(entity_table(distinct, "seller", deduplicated=True), f"{star}/dim_seller")
-    return write_report(rental_car_dimension(distinct, deduplicated=True), f"{star}/dim_car")
+    rentals = _rentals(spark, root)
+    write_report(rental_facts(rentals), f"{star}/fact_rental")
+    write_report(entity_table(rentals, "customer"), f"{star}/dim_customer")
+    write_report(entity_table(rentals, "seller"), f"{star}/dim_seller")
+    return write_report(rental_car_dimension(rentals), f"{star}/dim_car")
 
 
 def rental_seller_revenue_job(spark: SparkSession, root: str) -> DataFrame:

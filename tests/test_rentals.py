@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from decimal import Decimal
 
 import pytest
 
@@ -36,6 +37,41 @@ def test_split_joins_back_where_consistent(spark, sf001):
     assert joined.count() == facts.count() == rentals.select("rental_id").distinct().count()
 
 
+def _rentals(spark, *changes):
+    """Rentals made up for the test: one row for each dict of values that differ from the first rental."""
+    first = {
+        "rental_id": 1, "car_km": 10, "rental_date": "20240105", "rental_time": "9:30", "daily_count": 2,
+        "daily_rate": Decimal("10.50"), "return_date": "20240107", "return_time": "10:00", "customer_id": 1,
+        "customer_name": "Ana", "customer_city": "Rio", "customer_state": "RJ", "customer_country": "BR", "car_id": 1,
+        "car_class": "A", "car_brand": "B", "car_model": "C", "car_year": 2020, "fuel_id": 1, "fuel_type": "Gas",
+        "seller_id": 1, "seller_name": "Rui", "seller_sex": 0, "seller_state": "SP"}
+    types = {int: "bigint", str: "string", Decimal: "decimal(18,2)"}
+    schema = ", ".join(f"{c} {types[type(v)]}" for c, v in first.items())
+    return spark.createDataFrame([tuple((first | change).values()) for change in changes], schema)
+
+
+def test_whole_rows_are_shuffled_once_at_most(spark):
+    rentals = _rentals(spark, {}, {})
+    for table in (R.entity_table(rentals, "customer"), R.entity_table(rentals, "fuel"), R.rental_facts(rentals)):
+        plan = table._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_latest_values_of_repeated_conflicting_and_missing_ids(spark):
+    rentals = _rentals(
+        spark, {}, {}, {"rental_id": 2, "rental_date": "20240106", "customer_name": "Eva", "customer_city": None},
+        {"rental_id": 3, "rental_date": "soon", "customer_name": "Zoe"}, {"rental_id": 4, "customer_id": None},
+        # one rental with two texts: the greater name decides, not the greater seller
+        {"rental_id": 5, "customer_id": 2, "customer_name": "A", "seller_id": 9},
+        {"rental_id": 5, "customer_id": 2, "customer_name": "B", "seller_id": 3},
+        {"rental_id": None, "customer_id": 3, "rental_time": None})
+    customers = {r.customer_id: (r.customer_name, r.customer_city) for r in R.entity_table(rentals, "customer").collect()}
+    assert customers[1] == ("Eva", None) and customers[None] == ("Ana", "Rio") and customers.keys() == {1, 2, 3, None}
+    facts = {r.rental_id: r for r in R.rental_facts(rentals).collect()}
+    assert facts.keys() == {1, 2, 3, 4, 5, None} and facts[5].seller_id == 3
+    assert facts[3].rental_start is None and facts[None].rental_start is None and facts[1].total_amount == Decimal("21.00")
+
+
 def test_constraint_report(spark, odd):
     got = {(r[0], r[1]): r[2] for r in R.rental_constraint_violations_job(spark, odd).collect()}
     con = duck(odd)
