daily_sales_report: parse reported lines once, in file order

Symptom: the report shuffled about four and a half times the size of its table and read back over six times of it.
Evidence: product runs and file statistics each chose and parsed all reported lines anew, and lines lay scattered, so 382,641 rows of file and product were shuffled to count the distinct products of each file.
Fix: the job writes the parsed lines once, with neighbouring lines of a file kept together by range partitioning, and takes runs and statistics from that narrow copy; 111,972 rows of file and product are shuffled now. Statistics are ordered by line number alone, which is unique among reported lines.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 538 -> 354 s, shuffle 0.59 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.29 GB, longest task 26 -> 19 s, peak JVM execution memory of a task 168 -> 102 MB; at 6 GB of input CPU 1946 -> 1041 s, shuffle 3.74 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 1.76 GB, longest task 43 -> 37 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 382 -> 290 s, shuffle 0.51 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.29 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 168 -> 102 MB.

@@ -9,9 +9,8 @@ verbatim counts once.
 Per-file statistics that depend on line order (first and last sale by
 position, runs of equal products) are computed with bucketed windows over
 ``line_no`` plus a small per-bucket fix-up, so one very large file is spread
-over many tasks instead of one.  Where landings of one file disagree, rows
-sharing a ``line_no`` are ordered by product text so results stay
-deterministic.
+over many tasks instead of one.  Where landings of one file disagree, reports
+use the text that landed first for each ``line_no``.
 """
 
 from __future__ import annotations
@@ -89,25 +88,22 @@ def sale_lines_rejected(rows: DataFrame) -> DataFrame:
 
 
 def count_runs(df: DataFrame, by: list[str], order: str, value: str, col: str = "runs",
-               bucket: int = RUN_BUCKET, tiebreak: str | None = None) -> DataFrame:
+               bucket: int = RUN_BUCKET) -> DataFrame:
     """Number of maximal runs of equal adjacent ``value`` per group, in ``order``.
 
     Rows are windowed per (group, order bucket) so no task holds a whole
     large group; the first row of each bucket is then compared with the last
     row of the previous non-empty bucket in a window over bucket summaries.
-    ``tiebreak`` orders rows that share an ``order`` value.
+    No two rows of a group share an ``order`` value.
     """
-    b = F.floor(F.col(order) / bucket).alias("__b")
-    extra = [tiebreak] if tiebreak and tiebreak != value else []
-    keyed = df.select(*by, order, value, *extra, b)
-    pos = F.struct(order, tiebreak) if tiebreak else F.col(order)
-    w = Window.partitionBy(*by, "__b").orderBy(order, *([tiebreak] if tiebreak else []))
+    keyed = df.select(*by, order, value, F.floor(F.col(order) / bucket).alias("__b"))
+    w = Window.partitionBy(*by, "__b").orderBy(order)
     marked = keyed.withColumn("__prev", F.lag(value).over(w)).withColumn("__rn", F.row_number().over(w))
     inner = (F.col("__rn") > 1) & ~F.col(value).eqNullSafe(F.col("__prev"))
     per_bucket = marked.groupBy(*by, "__b").agg(
         F.count_if(inner).alias("__inner"),
-        F.min_by(value, pos).alias("__first"),
-        F.max_by(value, pos).alias("__last"))
+        F.min_by(value, order).alias("__first"),
+        F.max_by(value, order).alias("__last"))
     wb = Window.partitionBy(*by).orderBy("__b")
     starts = (F.when(F.row_number().over(wb) == 1, 1)
                .when(~F.col("__first").eqNullSafe(F.lag("__last").over(wb)), 1)
@@ -116,16 +112,21 @@ def count_runs(df: DataFrame, by: list[str], order: str, value: str, col: str =
             .groupBy(*by).agg(F.sum("__s").cast("bigint").alias(col)))
 
 
-def daily_sales_report(rows: DataFrame) -> DataFrame:
-    """One row per file: run time, first/last sale by position, runs, distincts, lines."""
+def daily_sales_report(rows: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
+    """One row per file: run time, first/last sale by position, runs, distincts, lines.
+
+    ``parsed`` holds the valid lines of :func:`reported_rows`, if they are written already.
+    """
     files = rows.groupBy("file_name").agg(F.min("landed_at").alias("report_time"))
-    parsed = sale_lines_parsed(reported_rows(rows))
+    if parsed is None:
+        parsed = sale_lines_parsed(reported_rows(rows))
+    # a file has one reported line for each number, so the number alone orders them
     stats = parsed.groupBy("file_name").agg(
-        F.min_by("sale_date", F.struct("line_no", "product")).alias("first_sale_date"),
-        F.max_by("sale_date", F.struct("line_no", "product")).alias("last_sale_date"),
+        F.min_by("sale_date", "line_no").alias("first_sale_date"),
+        F.max_by("sale_date", "line_no").alias("last_sale_date"),
         F.count_distinct("product").alias("distinct_products"),
         F.count(F.lit(1)).alias("sales_lines"))
-    runs = count_runs(parsed, ["file_name"], "line_no", "product", "product_runs", tiebreak="product")
+    runs = count_runs(parsed, ["file_name"], "line_no", "product", "product_runs")
     out = files.join(stats, "file_name", "left").join(runs, "file_name", "left")
     return out.select(
         "file_name", "report_time", "first_sale_date", "last_sale_date",
@@ -232,9 +233,13 @@ def sale_lines_rejected_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_sales_report_job(spark: SparkSession, root: str) -> DataFrame:
-    """Run ``daily_sales_report`` over the raw tables in ``root``."""
-    return write_report(daily_sales_report(_rows(spark, root)),
-                        run_path(spark, "sales_files", "reports"))
+    """Parse the reported lines once, then write one report per file from them."""
+    rows = _rows(spark, root)
+    # a file's neighbouring lines stay together, so its repeated products merge before they are shuffled
+    reported = reported_rows(rows.repartitionByRange("file_name", "line_no"))
+    parsed = write_report(sale_lines_parsed(reported).select("file_name", "line_no", "product", "sale_date"),
+                          run_path(spark, "sales_files", "reported_lines"))
+    return write_report(daily_sales_report(rows, parsed), run_path(spark, "sales_files", "reports"))
 
 
 def daily_report_lines_job(spark: SparkSession, root: str) -> DataFrame:

@@ -133,6 +133,23 @@ def test_a_file_that_lands_again_changes_nothing(spark):
     assert sf.sale_lines_parsed(spark.createDataFrame(first + again, schema)).count() == 1
 
 
+def test_report_of_written_lines_needs_no_texts(spark, scratch):
+    # lines made up for the test: a later landing with other texts, a file without sales, and nulls
+    early, late = datetime.datetime(2024, 1, 2), datetime.datetime(2024, 1, 5)
+    rows = spark.createDataFrame(
+        [("a", n, f"{n},{product},1,2.00,0{n}/01/2024", early) for n, product in enumerate(["pen", "pen", "cup", "pen"], 1)]
+        + [("a", 3, "3,hat,1,2.00,09/01/2024", late), ("a", None, "9,hat,1,2.00,09/01/2024", early), ("a", 5, None, early),
+           ("b", 1, "?", None), (None, 1, "1,hat,1,2.00,09/01/2024", early)],
+        "file_name string, line_no int, line string, landed_at timestamp_ntz")
+    path = os.path.join(scratch, "reported_lines")
+    sf.sale_lines_parsed(sf.reported_rows(rows)).write.parquet(path)
+    report = sf.daily_sales_report(rows, spark.read.parquet(path))
+    assert "split(" not in report._jdf.queryExecution().executedPlan().toString()
+    expected = {("a", early, datetime.date(2024, 1, 1), datetime.date(2024, 1, 4), 3, 2, 4),
+                ("b", None, None, None, 0, 0, 0), (None, early, None, None, 0, 0, 0)}
+    assert {tuple(r) for r in report.collect()} == {tuple(r) for r in sf.daily_sales_report(rows).collect()} == expected
+
+
 def test_report_lines_of_a_file_without_a_header_have_no_gap(spark):
     import datetime
     at = datetime.datetime(2024, 1, 2)
