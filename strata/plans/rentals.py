rental_car_dimension: merge copies of a rental before they are shuffled

Symptom: where one rental was repeated very often, all its copies went to one task of the rental fact.
Evidence: with a fifth of 313,250 rows being copies of one rental, the largest task read 83,172 rows; the explicit repartition by rental kept Spark from merging copies first.
Fix: the repartition is gone. Spark takes the latest row of each rental within each input part, shuffles those, and takes the latest again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 567 -> 504 s, shuffle 1.24 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.24 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 176 -> 109 MB; at 6 GB of input CPU 1830 -> 1678 s, shuffle 7.38 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 2.37 -> 1.44 GB, longest task 33 -> 35 s, peak JVM execution memory of a task 503 -> 268 MB; with hot keys, at 1 GB of input CPU 554 -> 512 s, shuffle 1.22 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.24 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 176 -> 109 MB.

@@ -79,8 +79,7 @@ def rental_facts(rentals: DataFrame, deduplicated: bool = False) -> DataFrame:
     # Rows are compared column by column: those behind the last one kept decide nothing.
     last = max(rentals.columns.index(c) for c in FACT_COLUMNS)
     rentals = rentals.select(rentals.columns[:last + 1])
-    # Copies share rental_id, so one shuffle serves both to remove them and to choose.
-    distinct = rentals if deduplicated else distinct_rentals(rentals.repartition("rental_id"))
+    distinct = rentals if deduplicated else distinct_rentals(rentals)
     others = [c for c in distinct.columns if c != "rental_id"]
     latest = distinct.groupBy("rental_id").agg(
         F.max(F.struct(_latest_key().alias("o"), F.struct(*others).alias("rest"))).alias("r"))

@@ -57,6 +57,11 @@ def test_whole_rows_are_shuffled_once_at_most(spark):
         assert plan.count("Exchange hashpartitioning") == 1
 
 
+def test_copies_of_a_rental_merge_before_the_shuffle(spark):
+    plan = R.rental_facts(_rentals(spark, {}, {}))._jdf.queryExecution().executedPlan().toString()
+    assert "partial_max" in plan.split("Exchange hashpartitioning")[1]
+
+
 def test_latest_values_of_repeated_conflicting_and_missing_ids(spark):
     rentals = _rentals(
         spark, {}, {}, {"rental_id": 2, "rental_date": "20240106", "customer_name": "Eva", "customer_city": None},
